@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 # Largest epoch value whose microseconds still fit a Spark timestamp.
 _MAX_MILLIS = 9223372036854775
 TWO_POW_63 = 9223372036854775808
-ZERO_TIME = "0001-01-01 00:00:00"
+# Microseconds from the epoch to 0001-01-01 00:00:00 UTC, the zero time.
+ZERO_TIME_MICROS = -62135596800000000
 
 
 def cut_to_millis(ts: Column) -> Column:
@@ -40,16 +42,51 @@ def bucket_start(ts: Column, seconds: int = 60) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp (sessions run in UTC)."""
-    return F.to_date(ts)
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_clock(ts: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """(date text, hour, minute, second, microsecond) of a timestamp in UTC,
+    by integer arithmetic, so no session time zone is involved."""
+    micros = F.unix_micros(ts)
+    rem = F.pmod(micros, F.lit(_DAY_MICROS))
+    return (utc_day(ts).cast("string"), (rem / 3_600_000_000).cast("int"),
+            F.pmod((rem / 60_000_000).cast("bigint"), F.lit(60)),
+            F.pmod((rem / 1_000_000).cast("bigint"), F.lit(60)),
+            F.pmod(rem, F.lit(1_000_000)))
 
 
 def is_zero_time(ts: Column) -> Column:
     """NULL or the zero time 0001-01-01 00:00:00."""
-    return ts.isNull() | (ts == F.to_timestamp(F.lit(ZERO_TIME)))
+    return ts.isNull() | (F.unix_micros(ts) == F.lit(ZERO_TIME_MICROS))
 
 
 def viewer_time_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS.mmm' in UTC."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+    day, h, m, s, us = utc_clock(ts)
+    return F.format_string("%s %02d:%02d:%02d.%03d", day, h, m, s, (us / 1000).cast("int"))
+
+
+def as_utc(value) -> dt.datetime:
+    """A time as an aware UTC datetime; naive values and ISO text are taken as UTC."""
+    if isinstance(value, dt.datetime):
+        out = value
+    elif isinstance(value, dt.date):
+        out = dt.datetime(value.year, value.month, value.day)
+    else:
+        out = dt.datetime.fromisoformat(str(value))
+    if out.tzinfo is None:
+        return out.replace(tzinfo=dt.timezone.utc)
+    return out.astimezone(dt.timezone.utc)
+
+
+def expires(ts: Column, as_of, days: int = 30) -> Column:
+    """Retention: a row expires when its time cut down to whole seconds,
+    plus ``days`` days, is at or before ``as_of``."""
+    limit = F.lit(as_utc(as_of) - dt.timedelta(days=days))
+    return F.date_trunc("second", ts) <= limit

@@ -31,8 +31,9 @@ def validation_error(message: Column, service: Column, log_level: Column,
             .when(is_zero_time(timestamp), F.lit(TIMESTAMP_REQUIRED)))
 
 
-def event_error(df: DataFrame) -> Column:
-    return validation_error(df["message"], df["service"], df["log_level"], df["timestamp"])
+def event_error(df: DataFrame | None = None) -> Column:
+    """The validation error of the event columns of the frame in scope."""
+    return validation_error(F.col("message"), F.col("service"), F.col("log_level"), F.col("timestamp"))
 
 
 def label_events(df: DataFrame, column: str = "error") -> DataFrame:

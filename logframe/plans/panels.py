@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logframe.functions.levels import is_error_level
-from logframe.functions.times import bucket_start, viewer_time_text
+from logframe.functions.times import bucket_start, utc_day, viewer_time_text
 
 QUANTILES = [0.5, 0.95, 0.99]
 # percentile_approx accuracy: rank error at most 1/accuracy of n.
@@ -59,6 +59,12 @@ def active_services(logs: DataFrame) -> DataFrame:
     return logs.agg(F.count_distinct("service").alias("services"))
 
 
+def overview_columns() -> list:
+    """The stat row's columns from aggregated total, errors, p95_ms, services."""
+    return ["total", "errors", _error_rate(F.col("errors"), F.col("total")).alias("error_rate_pct"),
+            F.col("p95_ms").cast("double").alias("p95_ms"), "services"]
+
+
 def dashboard_overview(logs: DataFrame) -> DataFrame:
     """Total, errors, error rate, p95 latency and services in one aggregate."""
     d = F.col("response_duration_ms")
@@ -68,8 +74,7 @@ def dashboard_overview(logs: DataFrame) -> DataFrame:
         F.percentile(F.when(d > 0, d), 0.95).alias("p95_ms"),
         F.count_distinct("service").alias("services"),
     )
-    return agg.select("total", "errors", _error_rate(F.col("errors"), F.col("total")).alias("error_rate_pct"),
-                      "p95_ms", "services")
+    return agg.select(*overview_columns())
 
 
 def volume_by_level(logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -195,3 +200,11 @@ def service_health(logs: DataFrame) -> DataFrame:
                       _error_rate(F.col("errors"), F.col("rows")).alias("error_rate_pct"),
                       F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
                       F.col("q")[2].alias("p99_ms"))
+
+
+def daily_volume(logs: DataFrame) -> DataFrame:
+    """Rows, errors and distinct services per UTC event day."""
+    return logs.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_error_level(F.col("log_level"))).alias("errors"),
+        F.count_distinct("service").alias("services"))

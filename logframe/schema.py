@@ -47,8 +47,14 @@ LOG_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Where a stored row came from, when the writer knows: the ingest request
+# and the record's position in it. NULL for rows appended without them.
+PROVENANCE_COLUMNS = ["request_key", "record_index"]
+
 # The stored table as laid out on disk: day and writer batch are folders.
 STORED_LOG_SCHEMA = T.StructType(LOG_SCHEMA.fields + [
+    T.StructField("request_key", T.StringType()),
+    T.StructField("record_index", T.IntegerType()),
     T.StructField("day", T.DateType()),
     T.StructField("batch", T.StringType()),
 ])

@@ -46,3 +46,6 @@ class Files:
     def delete(self, path: str) -> None:
         """Remove a folder this library created in the same run."""
         self._fs(path).delete(self._path(path), True)
+
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isFile())

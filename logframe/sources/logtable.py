@@ -19,9 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.functions.times import utc_day
+from logframe.functions.times import as_utc, expires, utc_day
 from logframe.operators.validate import event_error
-from logframe.schema import EVENT_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, STORED_LOG_SCHEMA
+from logframe.schema import (EVENT_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, PROVENANCE_COLUMNS,
+                             STORED_LOG_SCHEMA)
 from logframe.session import prepare
 from logframe.sources.fs import Files
 
@@ -38,13 +39,21 @@ def _is_partitioned(spark: SparkSession, path: str) -> bool:
     return any(d.startswith("day=") for d in Files(spark).list_dirs(path))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of a stored table, day and batch included. An absent or
+    empty table reads as no rows."""
+    prepare(spark)
+    if not _is_partitioned(spark, path):
+        return spark.createDataFrame([], STORED_LOG_SCHEMA)
+    return spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path).parquet(path)
+
+
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """The 16 log columns of a stored table, or of a plain Parquet file of
     log rows, read with an explicit schema."""
     prepare(spark)
-    if _is_partitioned(spark, path):
-        return (spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path).parquet(path)
-                .select(*LOG_COLUMNS))
+    if _is_partitioned(spark, path) or not Files(spark).exists(path):
+        return read_stored(spark, path).select(*LOG_COLUMNS)
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
 
 
@@ -63,17 +72,13 @@ def scan_logs(spark: SparkSession, path: str, start=None, end=None, as_of=None)
     in_range = (F.col("timestamp") >= start_c) & (F.col("timestamp") < end_c)
     if _is_partitioned(spark, path):
         table = spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path).parquet(path)
-        days = (F.col("day") >= F.to_date(start_c)) & (F.col("day") <= F.to_date(end_c))
+        days = (F.col("day") >= F.lit(_ts(start).date())) & (F.col("day") <= F.lit(_ts(end).date()))
         return table.filter(days & in_range).select(*LOG_COLUMNS)
     return spark.read.schema(LOG_SCHEMA).parquet(path).filter(in_range).select(*LOG_COLUMNS)
 
 
 def _ts(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value))
+    return as_utc(value)
 
 
 def _file_count(spark: SparkSession, approx_bytes: int) -> int:
@@ -102,12 +107,14 @@ def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
     batch_id = batch_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stage = f"{path.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:6]}"
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    rows = (events.select(*EVENT_COLUMNS)
+    kept = EVENT_COLUMNS + [c for c in PROVENANCE_COLUMNS if c in events.columns]
+    rows = (events.select(*kept)
             .observe(obs, F.count(F.lit(1)).alias("rows"),
-                     F.count_if(event_error(events.select(*EVENT_COLUMNS)).isNotNull()).alias("invalid"))
+                     F.count_if(event_error().isNotNull()).alias("invalid"))
             .withColumn("ingested_at", F.date_trunc("millisecond", F.current_timestamp()))
             .withColumn("day", utc_day(F.col("timestamp"))))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    created = not files.exists(path)
     try:
         _sorted_by_day(rows, n).write.mode("overwrite").partitionBy("day").parquet(stage)
         metrics = obs.get
@@ -118,12 +125,24 @@ def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
                 continue
             target = f"{path.rstrip('/')}/{day_dir}/batch={batch_id}"
             if files.exists(target):
-                files.delete(target)
+                _retire(files, path, f"{day_dir}/batch={batch_id}")
             files.rename(f"{stage}/{day_dir}", target)
         return int(metrics.get("rows", 0))
     finally:
         if files.exists(stage):
             files.delete(stage)
+        if created and not _is_partitioned(spark, path) and files.exists(path):
+            files.delete(path)
+
+
+def _retire(files: Files, path: str, relative: str) -> None:
+    """Move a folder of the table under its hidden ``_retired`` folder.
+
+    Readers skip folders whose names start with '_', so the rows vanish
+    from the table at once; the retired files themselves are left for the
+    storage's own clean-up rules (or an operator) to remove."""
+    base = path.rstrip("/")
+    files.rename(f"{base}/{relative}", f"{base}/{RETIRED}/{uuid.uuid4().hex[:10]}/{relative}")
 
 
 def _day_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -139,10 +158,8 @@ def _swap_day(spark: SparkSession, path: str, day_dir: str, rewritten: DataFrame
     (rewritten.repartitionByRange(files_out, "service", "timestamp")
      .sortWithinPartitions("service", "timestamp", "id")
      .write.mode("overwrite").parquet(f"{stage}/{day_dir}/batch=compacted-{run}"))
-    retired = f"{base}/{RETIRED}/{run}/{day_dir}"
-    files.rename(f"{base}/{day_dir}", retired)
+    _retire(files, path, day_dir)
     files.rename(f"{stage}/{day_dir}", f"{base}/{day_dir}")
-    files.delete(f"{base}/{RETIRED}/{run}")
     files.delete(stage)
 
 
@@ -151,12 +168,6 @@ def _read_day(spark: SparkSession, path: str, day_dir: str) -> DataFrame:
             .parquet(f"{path.rstrip('/')}/{day_dir}").select(*LOG_COLUMNS))
 
 
-def expires(ts_col, as_of: dt.datetime, days: int = 30):
-    """A row expires when its time cut to seconds plus ``days`` is at or
-    before ``as_of``."""
-    return (F.date_trunc("second", ts_col) + F.make_interval(days=F.lit(days))) <= F.lit(as_of)
-
-
 def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
     """Remove expired rows. Days wholly past retention are dropped as
     folders; the one day that straddles the cut is rewritten."""
@@ -167,10 +178,10 @@ def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
     dropped, rewritten = [], []
     for day_dir in _day_dirs(spark, path):
         day = dt.date.fromisoformat(day_dir[4:])
-        last_second = dt.datetime(day.year, day.month, day.day, 23, 59, 59)
-        first_second = dt.datetime(day.year, day.month, day.day)
+        last_second = dt.datetime(day.year, day.month, day.day, 23, 59, 59, tzinfo=dt.timezone.utc)
+        first_second = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         if last_second <= cut:
-            files.delete(f"{path.rstrip('/')}/{day_dir}")
+            _retire(files, path, day_dir)
             dropped.append(day_dir)
         elif first_second <= cut:
             kept = _read_day(spark, path, day_dir).filter(~expires(F.col("timestamp"), as_of, days))
@@ -194,3 +205,18 @@ def compact_logs(spark: SparkSession, path: str, days=None) -> list[str]:
         _swap_day(spark, path, day_dir, _read_day(spark, path, day_dir), _file_count(spark, size))
         done.append(day_dir)
     return done
+
+
+def swap_in_days(spark: SparkSession, path: str, staged: str) -> None:
+    """Make the stored table at ``staged`` the content of ``path``: each of
+    its days replaces that day whole, and days it lacks are retired."""
+    files = Files(spark)
+    base = path.rstrip("/")
+    new_days = set(_day_dirs(spark, staged))
+    for day_dir in _day_dirs(spark, path):
+        if day_dir not in new_days:
+            _retire(files, path, day_dir)
+    for day_dir in sorted(new_days):
+        if files.exists(f"{base}/{day_dir}"):
+            _retire(files, path, day_dir)
+        files.rename(f"{staged.rstrip('/')}/{day_dir}", f"{base}/{day_dir}")

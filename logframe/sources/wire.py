@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logframe.functions import jsonvalue as J
 from logframe.functions.levels import normalize_level
+from logframe.functions.times import utc_clock
 from logframe.operators.validate import event_error, validation_error
 from logframe.schema import EVENT_COLUMNS, EVENT_STRING_COLUMNS
 
@@ -111,8 +112,9 @@ def decode_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rfc3339_text(ts: Column) -> Column:
     """UTC RFC 3339 with a 'Z' suffix and fractional seconds only as needed."""
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+    day, h, m, s, us = utc_clock(ts)
+    frac = F.regexp_replace(F.format_string("%06d", us), "0+$", "")
+    return F.concat(F.format_string("%sT%02d:%02d:%02d", day, h, m, s),
                     F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
                     F.lit("Z"))
 
@@ -164,3 +166,9 @@ def export_rest(events: DataFrame) -> DataFrame:
 def rest_json(payloads: DataFrame) -> DataFrame:
     """The JSON text of export_rest rows, as a REST client would send it."""
     return payloads.select(F.to_json(F.struct(*payloads.columns)).alias("body"))
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Rejected topic messages per (topic, reason), each position once."""
+    return rejects.groupBy("topic", "reason").agg(
+        F.count_distinct("partition", "offset").alias("messages"))
