@@ -287,9 +287,9 @@ def writer_health(spark, tables):
 # The stored table: scan, append, retention, compaction, rebuild.
 
 def _stored_copy(spark, tables) -> str:
-    """The logs table appended, as one batch, to a new stored table."""
+    """The logs table loaded, rows unchanged, into a new stored table."""
     path = work_path(spark, "logs")
-    logtable.append_logs(_logs(spark, tables).select(*schema.EVENT_COLUMNS), path)
+    logtable.import_logs(_logs(spark, tables), path)
     return path
 
 
@@ -305,7 +305,9 @@ def scan_logs(spark, tables):
 
 def append_logs(spark, tables):
     """Append every stored event, as one batch, to a new table."""
-    return logtable.read_logs(spark, _stored_copy(spark, tables))
+    path = work_path(spark, "appended_logs")
+    logtable.append_logs(_logs(spark, tables).select(*schema.EVENT_COLUMNS), path)
+    return logtable.read_logs(spark, path)
 
 
 def logs_retention(spark, tables):

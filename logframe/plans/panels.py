@@ -164,28 +164,32 @@ def path_latency_approx(logs: DataFrame) -> DataFrame:
         F.max(d).alias("max_ms"))
 
 
-_NEWEST = [F.desc("timestamp"), F.desc("id")]
+def _newest() -> list:
+    """Newest first: timestamp, then id, both descending."""
+    return [F.desc("timestamp"), F.desc("id")]
 
 
 def recent_errors(logs: DataFrame, k: int = 100) -> DataFrame:
-    order = _NEWEST + [F.asc(c) for c in ("service", "message", "host", "request_path", "response_status")]
+    order = _newest() + [F.asc(c) for c in ("service", "message", "host", "request_path", "response_status")]
     errors = logs.filter(is_error_level(F.col("log_level")))
     return _rank_top(errors, order, k).select(
         "rank", "timestamp", "id", "log_level", "service", "host", "message", "request_path", "response_status")
 
 
-VIEWER_ORDER = _NEWEST + [F.asc(c) for c in ("service", "message", "host", "request_path")]
+def viewer_order() -> list:
+    """The log viewer's order: newest first, then text columns ascending."""
+    return _newest() + [F.asc(c) for c in ("service", "message", "host", "request_path")]
 
 
 def log_viewer(logs: DataFrame, k: int = 500) -> DataFrame:
     """Newest k rows of an already scanned, filtered and searched frame."""
-    return _rank_top(logs, VIEWER_ORDER, k).select(
+    return _rank_top(logs, viewer_order(), k).select(
         "rank", viewer_time_text(F.col("timestamp")).alias("time"), "service", "log_level", "host",
         "message", "request_method", "request_path", "response_status", "response_duration_ms")
 
 
 def tail_logs(logs: DataFrame, k: int = 10) -> DataFrame:
-    order = _NEWEST + [F.asc("service"), F.asc("message")]
+    order = _newest() + [F.asc("service"), F.asc("message")]
     return _rank_top(logs, order, k).select("rank", "timestamp", "service", "log_level", "message")
 
 

@@ -2,7 +2,158 @@
 same tables registered as views under their own names.
 
 These are independent restatements used to test the Spark jobs, not the
-code that runs them. Times are bucketed from the 1970 epoch in UTC.
+code that runs them. Time buckets and days are computed from epoch
+microseconds, so no session time zone is involved; text comparisons and
+orderings are by code point in both engines.
 """
 
-QUERIES: dict[str, str] = {}
+# Minute bucket of the event time, from the 1970 epoch, as TIMESTAMPTZ.
+_MINUTE = "to_timestamp(floor(epoch_us(timestamp) / 60000000.0) * 60)"
+# UTC calendar day of the event time.
+_DAY = "CAST(to_timestamp(floor(epoch_us(timestamp) / 86400000000.0) * 86400) AT TIME ZONE 'UTC' AS DATE)"
+_ERROR = "log_level IN ('ERROR', 'FATAL')"
+# Retention cut used by the sample jobs: as_of 2026-11-20 00:00:00 UTC, 30 days.
+_EXPIRED = ("floor(epoch_us(timestamp) / 1000000.0) * 1000000 + 30 * 86400000000 "
+            "<= epoch_us(TIMESTAMPTZ '2026-11-20 00:00:00+00')")
+_VIEWER_TIME = "strftime(timezone('UTC', timestamp), '%Y-%m-%d %H:%M:%S.%g')"
+# The log columns but attrs: some stored maps repeat a key, which DuckDB
+# refuses to read, so row-returning queries are stated without it.
+_LOG_COLUMNS = ("timestamp, id, log_level, message, service, host, environment, request_id, client_ip, "
+                "user_agent, request_method, request_path, response_status, response_duration_ms, "
+                "ingested_at")
+
+# Rows a saved view selects: its range, filters and search.
+_VIEW_MATCH = """
+  FROM logs l JOIN dashboard_views v
+    ON l.timestamp >= v.range_start AND l.timestamp < v.range_end
+   AND (v.services IS NULL OR list_contains(v.services, l.service))
+   AND (v.service_regex IS NULL OR regexp_matches(l.service, v.service_regex))
+   AND (v.environments IS NULL OR list_contains(v.environments, l.environment))
+   AND (v.log_levels IS NULL OR list_contains(v.log_levels, l.log_level))
+   AND (v.hosts IS NULL OR list_contains(v.hosts, l.host))
+   AND (v.host_regex IS NULL OR regexp_matches(l.host, v.host_regex))
+   AND (v.search IS NULL OR v.search = '' OR contains(lower(l.message), lower(v.search)))
+"""
+
+QUERIES: dict[str, str] = {
+    "total_logs": "SELECT CAST(count(*) AS BIGINT) AS total FROM logs",
+    "error_count": f"SELECT CAST(count_if({_ERROR}) AS BIGINT) AS errors FROM logs",
+    "error_rate": f"""SELECT coalesce(100.0 * count_if({_ERROR}) / nullif(count(*), 0), 0.0) AS error_rate_pct
+                      FROM logs""",
+    "active_services": "SELECT CAST(count(DISTINCT service) AS BIGINT) AS services FROM logs",
+    "volume_by_level": f"""SELECT {_MINUTE} AS bucket_start, log_level, CAST(count(*) AS BIGINT) AS rows
+                           FROM logs GROUP BY 1, 2""",
+    "errors_over_time": f"""SELECT {_MINUTE} AS bucket_start, CAST(count(*) AS BIGINT) AS errors
+                            FROM logs WHERE {_ERROR} GROUP BY 1""",
+    "http_status_counts": """SELECT response_status, CAST(count(*) AS BIGINT) AS rows
+                             FROM logs WHERE response_status > 0 GROUP BY 1""",
+    "latency_percentiles": f"""SELECT {_MINUTE} AS bucket_start,
+                                      quantile_cont(response_duration_ms, 0.5) AS p50_ms,
+                                      quantile_cont(response_duration_ms, 0.95) AS p95_ms,
+                                      quantile_cont(response_duration_ms, 0.99) AS p99_ms
+                               FROM logs WHERE response_duration_ms > 0 GROUP BY 1""",
+    "level_counts": """SELECT log_level, CAST(count(*) AS BIGINT) AS rows FROM logs
+                       GROUP BY 1 ORDER BY rows DESC, log_level""",
+    "distinct_statuses": """SELECT CAST(count(DISTINCT response_status) FILTER (WHERE response_status > 0)
+                                   AS BIGINT) AS statuses FROM logs""",
+    "top_services": """SELECT CAST(row_number() OVER (ORDER BY rows DESC, service) AS INTEGER) AS rank,
+                              service, rows
+                       FROM (SELECT service, CAST(count(*) AS BIGINT) AS rows FROM logs GROUP BY 1)
+                       ORDER BY rank LIMIT 10""",
+    "slowest_paths": """SELECT CAST(row_number() OVER (ORDER BY p95_ms DESC, request_path) AS INTEGER) AS rank, *
+                        FROM (SELECT request_path, CAST(count(*) AS BIGINT) AS requests,
+                                     quantile_cont(response_duration_ms, 0.95) AS p95_ms,
+                                     avg(response_duration_ms) AS avg_ms, max(response_duration_ms) AS max_ms
+                              FROM logs WHERE request_path <> '' AND response_duration_ms > 0 GROUP BY 1)
+                        ORDER BY rank LIMIT 10""",
+    "recent_errors": f"""SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id DESC, service, message, host,
+                                                        request_path, response_status) AS INTEGER) AS rank,
+                                timestamp, id, log_level, service, host, message, request_path, response_status
+                         FROM logs WHERE {_ERROR} ORDER BY rank LIMIT 100""",
+    "tail_logs": """SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id DESC, service, message)
+                               AS INTEGER) AS rank, timestamp, service, log_level, message
+                    FROM logs ORDER BY rank LIMIT 10""",
+    "log_viewer": f"""SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id DESC, service, message, host,
+                                                     request_path) AS INTEGER) AS rank,
+                             {_VIEWER_TIME} AS time, service, log_level, host, message, request_method,
+                             request_path, response_status, response_duration_ms
+                      FROM logs ORDER BY rank LIMIT 500""",
+    "dashboard_overview": f"""SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if({_ERROR}) AS BIGINT) AS errors,
+                                     coalesce(100.0 * count_if({_ERROR}) / nullif(count(*), 0), 0.0)
+                                         AS error_rate_pct,
+                                     quantile_cont(response_duration_ms, 0.95)
+                                         FILTER (WHERE response_duration_ms > 0) AS p95_ms,
+                                     CAST(count(DISTINCT service) AS BIGINT) AS services
+                              FROM logs""",
+    "service_health": f"""SELECT service, CAST(count(*) AS BIGINT) AS rows, CAST(count_if({_ERROR}) AS BIGINT) AS errors,
+                                 100.0 * count_if({_ERROR}) / count(*) AS error_rate_pct,
+                                 quantile_cont(response_duration_ms, 0.5) FILTER (WHERE response_duration_ms > 0)
+                                     AS p50_ms,
+                                 quantile_cont(response_duration_ms, 0.95) FILTER (WHERE response_duration_ms > 0)
+                                     AS p95_ms,
+                                 quantile_cont(response_duration_ms, 0.99) FILTER (WHERE response_duration_ms > 0)
+                                     AS p99_ms
+                          FROM logs GROUP BY 1""",
+    "status_by_service": """SELECT service, response_status, CAST(count(*) AS BIGINT) AS rows
+                            FROM logs WHERE response_status > 0 GROUP BY 1, 2""",
+    "daily_volume": f"""SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
+                               CAST(count_if({_ERROR}) AS BIGINT) AS errors,
+                               CAST(count(DISTINCT service) AS BIGINT) AS services
+                        FROM logs GROUP BY 1""",
+    "retention_preview": f"""SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
+                                    CAST(count_if({_EXPIRED}) AS BIGINT) AS expired
+                             FROM logs GROUP BY 1""",
+    "filter_options": """SELECT DISTINCT dimension, value FROM (
+                             SELECT 'service' AS dimension, service AS value FROM logs
+                             UNION ALL SELECT 'environment', environment FROM logs
+                             UNION ALL SELECT 'log_level', log_level FROM logs
+                             UNION ALL SELECT 'host', host FROM logs)""",
+    "count_messages": "SELECT CAST(count_if(message LIKE '%signed in%') AS BIGINT) AS rows FROM logs",
+    "view_overview": f"""SELECT v.view_id, coalesce(s.total, 0) AS total, coalesce(s.errors, 0) AS errors,
+                                coalesce(100.0 * s.errors / nullif(s.total, 0), 0.0) AS error_rate_pct,
+                                s.p95_ms, coalesce(s.services, 0) AS services
+                         FROM dashboard_views v LEFT JOIN (
+                             SELECT v.view_id, CAST(count(*) AS BIGINT) AS total,
+                                    CAST(count_if(l.{_ERROR}) AS BIGINT) AS errors,
+                                    quantile_cont(l.response_duration_ms, 0.95)
+                                        FILTER (WHERE l.response_duration_ms > 0) AS p95_ms,
+                                    CAST(count(DISTINCT l.service) AS BIGINT) AS services
+                             {_VIEW_MATCH} GROUP BY 1) s ON s.view_id = v.view_id""",
+    "view_log_viewer": f"""SELECT * FROM (
+                               SELECT v.view_id,
+                                      CAST(row_number() OVER (PARTITION BY v.view_id
+                                          ORDER BY l.timestamp DESC, l.id DESC, l.service, l.message, l.host,
+                                                   l.request_path) AS INTEGER) AS rank,
+                                      strftime(timezone('UTC', l.timestamp), '%Y-%m-%d %H:%M:%S.%g') AS time,
+                                      l.service, l.log_level, l.host, l.message, l.request_path, l.response_status
+                               {_VIEW_MATCH}) WHERE rank <= 500""",
+    "writer_counters": """SELECT CAST(coalesce(sum(events_written) FILTER (WHERE NOT write_failed), 0) AS BIGINT)
+                                     AS events_written,
+                                 CAST(count_if(NOT write_failed AND events_in > 0) AS BIGINT) AS batches_flushed,
+                                 CAST(coalesce(sum(decode_errors), 0) AS BIGINT) AS decode_errors,
+                                 CAST(count_if(write_failed) AS BIGINT) AS write_errors
+                          FROM write_audit""",
+    "writer_health": """SELECT writer, CAST(count(*) AS BIGINT) AS batches,
+                               CAST(count_if(write_failed) AS BIGINT) AS failed_batches,
+                               CAST(count_if(NOT write_failed AND attempts > 1) AS BIGINT) AS retried_batches,
+                               CAST(coalesce(sum(events_written) FILTER (WHERE NOT write_failed), 0) AS BIGINT)
+                                   AS events_written,
+                               CAST(coalesce(sum(decode_errors), 0) AS BIGINT) AS decode_errors,
+                               max(flushed_at) AS last_flushed_at
+                        FROM write_audit GROUP BY 1""",
+}
+
+
+# Queries that return whole log rows, stated without attrs (see above);
+# the tests compare them with the job's rows minus that column.
+ROWS_WITHOUT_ATTRS: dict[str, str] = {
+    "logs_retention": f"SELECT {_LOG_COLUMNS} FROM logs WHERE NOT ({_EXPIRED})",
+
+    "filter_logs": f"""SELECT {_LOG_COLUMNS} FROM logs
+                       WHERE environment IN ('production', 'staging') AND log_level IN ('WARN', 'ERROR', 'FATAL')
+                         AND regexp_matches(host, '-[0-9a-f]{{6}}-')""",
+
+    "search_messages": f"SELECT {_LOG_COLUMNS} FROM logs WHERE contains(lower(message), lower('Timeout'))",
+
+    "scan_logs": f"SELECT {_LOG_COLUMNS} FROM logs",
+}

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OK = ~F.col("write_failed")
+def _ok():
+    """Flushes whose write succeeded."""
+    return ~F.col("write_failed")
 
 
 def _sum(col) -> F.Column:
@@ -20,8 +22,8 @@ def _sum(col) -> F.Column:
 def writer_counters(audit: DataFrame) -> DataFrame:
     """One row: events written, batches flushed, decode errors, failed writes."""
     return audit.agg(
-        _sum(F.when(_OK, F.col("events_written"))).alias("events_written"),
-        F.count_if(_OK & (F.col("events_in") > 0)).alias("batches_flushed"),
+        _sum(F.when(_ok(), F.col("events_written"))).alias("events_written"),
+        F.count_if(_ok() & (F.col("events_in") > 0)).alias("batches_flushed"),
         _sum(F.col("decode_errors")).alias("decode_errors"),
         F.count_if(F.col("write_failed")).alias("write_errors"))
 
@@ -32,7 +34,7 @@ def writer_health(audit: DataFrame) -> DataFrame:
     return audit.groupBy("writer").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("write_failed")).alias("failed_batches"),
-        F.count_if(_OK & (F.col("attempts") > 1)).alias("retried_batches"),
-        _sum(F.when(_OK, F.col("events_written"))).alias("events_written"),
+        F.count_if(_ok() & (F.col("attempts") > 1)).alias("retried_batches"),
+        _sum(F.when(_ok(), F.col("events_written"))).alias("events_written"),
         _sum(F.col("decode_errors")).alias("decode_errors"),
         F.max("flushed_at").alias("last_flushed_at"))

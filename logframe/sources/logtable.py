@@ -92,34 +92,26 @@ def _sorted_by_day(df: DataFrame, partitions: int) -> DataFrame:
             .sortWithinPartitions("day", "service", "timestamp", "id"))
 
 
-def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
-                partitions: int | None = None) -> int:
-    """Append one batch of events (the 15 event columns) to the table.
-
-    The batch is validated while it is written to staging; if any row fails,
-    the staged files are removed and :class:`InvalidBatch` is raised, leaving
-    the table unchanged. An empty batch writes nothing. Returns the number of
-    rows appended. ``ingested_at`` is one write time for the whole batch.
-    """
-    spark = events.sparkSession
+def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | None,
+                 invalid: bool) -> int:
+    """Stage ``rows`` (log columns, provenance optional) by day, check them,
+    then move each day's folder into place as ``batch=<batch_id>``."""
+    spark = rows.sparkSession
     prepare(spark)
     files = Files(spark)
-    batch_id = batch_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stage = f"{path.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:6]}"
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    kept = EVENT_COLUMNS + [c for c in PROVENANCE_COLUMNS if c in events.columns]
-    rows = (events.select(*kept)
-            .observe(obs, F.count(F.lit(1)).alias("rows"),
-                     F.count_if(event_error().isNotNull()).alias("invalid"))
-            .withColumn("ingested_at", F.date_trunc("millisecond", F.current_timestamp()))
-            .withColumn("day", utc_day(F.col("timestamp"))))
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if invalid:
+        metrics.append(F.count_if(event_error().isNotNull()).alias("invalid"))
+    staged = rows.observe(obs, *metrics).withColumn("day", utc_day(F.col("timestamp")))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     created = not files.exists(path)
     try:
-        _sorted_by_day(rows, n).write.mode("overwrite").partitionBy("day").parquet(stage)
-        metrics = obs.get
-        if metrics.get("invalid", 0):
-            raise InvalidBatch(f"{metrics['invalid']} invalid event(s); nothing written")
+        _sorted_by_day(staged, n).write.mode("overwrite").partitionBy("day").parquet(stage)
+        result = obs.get
+        if result.get("invalid", 0):
+            raise InvalidBatch(f"{result['invalid']} invalid event(s); nothing written")
         for day_dir in files.list_dirs(stage):
             if not day_dir.startswith("day="):
                 continue
@@ -127,7 +119,7 @@ def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
             if files.exists(target):
                 _retire(files, path, f"{day_dir}/batch={batch_id}")
             files.rename(f"{stage}/{day_dir}", target)
-        return int(metrics.get("rows", 0))
+        return int(result.get("rows", 0))
     finally:
         if files.exists(stage):
             files.delete(stage)
@@ -135,6 +127,35 @@ def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
             files.delete(path)
 
 
+def _new_batch_id() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
+                partitions: int | None = None) -> int:
+    """Append one batch of events (the 15 event columns) to the table.
+
+    The batch is validated while it is written to staging; if any row fails,
+    the staged files are removed and :class:`InvalidBatch` is raised, leaving
+    the table unchanged. An empty batch writes nothing. Returns the number of
+    rows appended. ``ingested_at`` is one write time for the whole batch.
+    Writing again under the same ``batch_id`` replaces that batch's rows.
+    """
+    kept = EVENT_COLUMNS + [c for c in PROVENANCE_COLUMNS if c in events.columns]
+    rows = (events.select(*kept)
+            .withColumn("ingested_at", F.date_trunc("millisecond", F.current_timestamp())))
+    return _write_batch(rows, path, batch_id or _new_batch_id(), partitions, invalid=True)
+
+
+def import_logs(logs: DataFrame, path: str, batch_id: str | None = None,
+                partitions: int | None = None) -> int:
+    """Load rows that were already stored elsewhere (all 16 columns, their
+    ``ingested_at`` kept) into the table as one batch, e.g. to move a table
+    into this layout. Rows are not validated again."""
+    return _write_batch(logs.select(*LOG_COLUMNS), path, batch_id or _new_batch_id(), partitions,
+                        invalid=False)
+
+
 def _retire(files: Files, path: str, relative: str) -> None:
     """Move a folder of the table under its hidden ``_retired`` folder.
 
