@@ -31,11 +31,26 @@ def as_object(v: Column) -> Column:
     return v.try_cast(OBJECT)
 
 
+def members(obj: Column, names: list[str]) -> Column:
+    """The members of an object whose names, ignoring case, are in
+    ``names``, as a map keyed by the lower-case name. Of members whose names
+    differ only in case, the last one wins. One pass over the object."""
+    wanted = [n.lower() for n in names]
+    entries = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]).isin(wanted))
+    return F.aggregate(
+        entries, F.create_map().cast(OBJECT),
+        lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, _v: k != F.lower(e["key"])),
+                                    F.create_map(F.lower(e["key"]), e["value"])))
+
+
+def get(found: Column, name: str) -> Column:
+    """A member from the map of :func:`members`; NULL when absent."""
+    return F.try_element_at(found, F.lit(name.lower()))
+
+
 def member(obj: Column, name: str) -> Column:
     """The member whose name equals ``name`` ignoring case; NULL if absent."""
-    lowered = name.lower()
-    matches = F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == lowered))
-    return F.try_element_at(matches, F.lit(-1))
+    return get(members(obj, [name]), name)
 
 
 def vtype(v: Column) -> Column:

@@ -21,7 +21,7 @@ from logframe import schema
 from logframe.operators import filters
 from logframe.operators.validate import label_events
 from logframe.plans import panels, upkeep, views, writer
-from logframe.session import prepare, work_path
+from logframe.session import prepare, spread, work_path
 from logframe.sources import gateway, logtable, otlp, rest, wire
 from logframe.streaming import gateway_stream, topic_stream, trends
 
@@ -41,11 +41,11 @@ def _logs(spark, tables):
 
 
 def _requests(spark, tables):
-    return table(spark, tables, "gateway_requests")
+    return spread(table(spark, tables, "gateway_requests"))
 
 
 def _messages(spark, tables):
-    return table(spark, tables, "topic_messages")
+    return spread(table(spark, tables, "topic_messages"))
 
 
 # Dashboard stats and panels over every stored row.

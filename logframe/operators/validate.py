@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logframe.functions.levels import is_valid_level
+from logframe.operators.rows import keep
 from logframe.functions.text import go_quote, is_blank
 from logframe.functions.times import is_zero_time
 
@@ -48,6 +49,6 @@ def validate_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     persist or write the labelled frame once (see :func:`label_events`).
     """
     labelled = label_events(df)
-    valid = labelled.filter(F.col("error").isNull()).drop("error")
-    rejects = labelled.filter(F.col("error").isNotNull())
+    valid = keep(labelled, F.col("error").isNull()).drop("error")
+    rejects = keep(labelled, F.col("error").isNotNull())
     return valid, rejects

@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logframe.operators.rows import keep
 from logframe.schema import EVENT_COLUMNS
+from logframe.session import spread
 from logframe.sources import logtable, otlp
 from logframe.sources.rest import decode_rest
 
@@ -58,9 +60,8 @@ def _outcomes(judged: DataFrame) -> DataFrame:
 
 
 def _rejects(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("error").isNotNull()).select(
-        "request_key", "protocol", "received_at", F.col("error").alias("reason"),
-        F.col("detail").alias("details"), "body")
+    return keep(judged.select("request_key", "protocol", "received_at", F.col("error").alias("reason"),
+                              F.col("detail").alias("details"), "body"), F.col("reason").isNotNull())
 
 
 @dataclass
@@ -71,9 +72,11 @@ class Ingest:
 
     @property
     def events(self) -> DataFrame:
-        rest_events = (self.rest.filter(F.col("error").isNull())
-                       .select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS))
-        otlp_events = otlp.accepted_events(self.otlp.filter(F.col("error").isNull()))
+        rest_events = keep(self.rest.select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS,
+                                            "error"), F.col("error").isNull()).drop("error")
+        otlp_events = otlp.accepted_events(keep(
+            self.otlp.select("request_key", "received_at", "records", "failed_index", "error"),
+            F.col("error").isNull()))
         return rest_events.unionByName(otlp_events)
 
     @property
@@ -149,7 +152,7 @@ def write_ingest(ingest: Ingest, out: str, batch_id: str) -> int:
 
 def run_ingest(requests: DataFrame, out: str, batch_id: str = "all") -> int:
     """Judge and write every request once (see :func:`write_ingest`)."""
-    ingest = ingest_requests(requests).persist()
+    ingest = ingest_requests(spread(requests)).persist()
     try:
         return write_ingest(ingest, out, batch_id)
     finally:

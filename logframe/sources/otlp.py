@@ -25,6 +25,7 @@ from logframe.functions.levels import otlp_level
 from logframe.functions.maps import entries_to_map, first_present, merge_maps
 from logframe.functions.numbers import leading_float, leading_status
 from logframe.functions.times import nanos_to_time
+from logframe.operators.rows import keep
 from logframe.operators.validate import validation_error
 from logframe.schema import EVENT_COLUMNS
 from logframe.sources import otlp_codec
@@ -185,7 +186,8 @@ def map_records(records: DataFrame) -> DataFrame:
 
 def accepted_events(judged: DataFrame) -> DataFrame:
     """Events of the requests whose records all pass."""
-    ok = judged.filter(F.col("failed_index").isNull()).drop("failed_index", "failed_error")
+    ok = keep(judged.select("request_key", "received_at", "records", "failed_index"),
+              F.col("failed_index").isNull())
     flat = ok.select("request_key", "received_at", F.posexplode("records").alias("record_index", "r"))
     flat = flat.select("request_key", "received_at", F.col("record_index").cast("int").alias("record_index"),
                        "r.time_unix_nano", "r.severity_number", "r.severity_text", "r.body",
@@ -212,10 +214,10 @@ def ingest_otlp_protobuf(requests: DataFrame) -> DataFrame:
 
 def reject_failed_requests(requests: DataFrame) -> DataFrame:
     """Decodable OTLP requests with a failing record, and the first one."""
-    judged = judge_requests(decode_otlp(requests))
-    return (judged.filter(F.col("failed_index").isNotNull())
-            .select("request_key", "protocol", "received_at",
-                    F.col("failed_index").alias("record_index"), F.col("failed_error").alias("error")))
+    judged = judge_requests(decode_otlp(requests)).select(
+        "request_key", "protocol", "received_at",
+        F.col("failed_index").alias("record_index"), F.col("failed_error").alias("error"))
+    return keep(judged, F.col("record_index").isNotNull())
 
 
 # The mapping steps one at a time, over flattened records.

@@ -19,6 +19,7 @@ from logframe.functions import jsonvalue as J
 from logframe.functions.levels import normalize_level
 from logframe.functions.maps import merge_maps
 from logframe.functions.times import millis_to_time
+from logframe.operators.rows import keep
 from logframe.operators.validate import validation_error
 from logframe.schema import EVENT_COLUMNS
 
@@ -31,6 +32,11 @@ _METADATA_STRINGS = {
 }
 _SOURCE_STRINGS = {"host": "host", "service": "service", "environment": "environment"}
 
+# The members each object of a body may have; others are ignored.
+_ROOT_NAMES = ["id", "timestamp", "logLevel", "message", "metadata", "source"]
+_META_NAMES = list(_METADATA_STRINGS.values()) + ["responseStatus", "responseDuration", "extra"]
+_SOURCE_NAMES = list(_SOURCE_STRINGS.values()) + ["extra"]
+
 
 def _all(conds: list[Column]) -> Column:
     out = F.lit(True)
@@ -50,35 +56,39 @@ def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_
     root = F.col("_root")
     top_ok = F.col("_v").isNotNull() & (root.isNotNull() | F.is_variant_null(F.col("_v")))
     root_map = F.coalesce(root, F.create_map().cast(J.OBJECT))
-
-    meta_ok, meta = J.obj(J.member(root_map, "metadata"))
-    src_ok, src = J.obj(J.member(root_map, "source"))
-    staged = staged.withColumn("_meta", meta).withColumn("_src", src)
+    # Each object's members are looked up once, into a small map keyed by
+    # lower-case name; every field below reads that map.
+    staged = staged.withColumn("_r", J.members(root_map, _ROOT_NAMES))
+    r = F.col("_r")
+    meta_ok, meta = J.obj(J.get(r, "metadata"))
+    src_ok, src = J.obj(J.get(r, "source"))
+    staged = staged.withColumns({"_meta_ok": meta_ok, "_src_ok": src_ok,
+                                 "_meta": J.members(meta, _META_NAMES), "_src": J.members(src, _SOURCE_NAMES)})
     meta, src = F.col("_meta"), F.col("_src")
 
-    checks = [top_ok, meta_ok, src_ok]
+    checks = [top_ok, F.col("_meta_ok"), F.col("_src_ok")]
     cols = {}
-    ok, cols["_id"] = J.unsigned64(J.member(root_map, "id"))
+    ok, cols["_id"] = J.unsigned64(J.get(r, "id"))
     checks.append(ok)
-    ok, cols["_ts"] = J.unsigned64(J.member(root_map, "timestamp"))
+    ok, cols["_ts"] = J.unsigned64(J.get(r, "timestamp"))
     checks.append(ok)
-    ok, cols["_level"] = J.string(J.member(root_map, "logLevel"))
+    ok, cols["_level"] = J.string(J.get(r, "logLevel"))
     checks.append(ok)
-    ok, cols["message"] = J.string(J.member(root_map, "message"))
+    ok, cols["message"] = J.string(J.get(r, "message"))
     checks.append(ok)
     for out, name in _METADATA_STRINGS.items():
-        ok, cols[out] = J.string(J.member(meta, name))
+        ok, cols[out] = J.string(J.get(meta, name))
         checks.append(ok)
     for out, name in _SOURCE_STRINGS.items():
-        ok, cols[out] = J.string(J.member(src, name))
+        ok, cols[out] = J.string(J.get(src, name))
         checks.append(ok)
-    ok, cols["_status"] = J.signed64(J.member(meta, "responseStatus"))
+    ok, cols["_status"] = J.signed64(J.get(meta, "responseStatus"))
     checks.append(ok)
-    ok, cols["response_duration_ms"] = J.number(J.member(meta, "responseDuration"))
+    ok, cols["response_duration_ms"] = J.number(J.get(meta, "responseDuration"))
     checks.append(ok)
-    ok, cols["_meta_extra"] = J.string_map(J.member(meta, "extra"))
+    ok, cols["_meta_extra"] = J.string_map(J.get(meta, "extra"))
     checks.append(ok)
-    ok, cols["_src_extra"] = J.string_map(J.member(src, "extra"))
+    ok, cols["_src_extra"] = J.string_map(J.get(src, "extra"))
     checks.append(ok)
 
     staged = staged.withColumns({**cols, "decoded": _all(checks)})
@@ -95,13 +105,12 @@ def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_
         "error",
         F.when(~F.col("decoded"), F.lit(INVALID_JSON))
         .when(F.col("details").isNotNull(), F.lit(VALIDATION_FAILED)))
-    return events.drop("_v", "_root", "_meta", "_src", "_id", "_ts", "_level", "_status",
-                       "_meta_extra", "_src_extra")
+    return events.drop("_v", "_root", "_r", "_meta_ok", "_src_ok", "_meta", "_src", "_id", "_ts", "_level",
+                       "_status", "_meta_extra", "_src_extra")
 
 
 def ingest_rest(requests: DataFrame) -> DataFrame:
     """Accepted REST events: request_key, record_index 0 and the 15 columns."""
     rest = requests.filter(F.col("protocol") == "rest")
-    decoded = decode_rest(rest)
-    return (decoded.filter(F.col("error").isNull())
-            .select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS))
+    decoded = decode_rest(rest).select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS, "error")
+    return keep(decoded, F.col("error").isNull()).drop("error")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logframe.functions import jsonvalue as J
 from logframe.functions.levels import normalize_level
 from logframe.functions.times import utc_clock
+from logframe.operators.rows import keep
 from logframe.operators.validate import event_error, validation_error
 from logframe.schema import EVENT_COLUMNS, EVENT_STRING_COLUMNS
 
@@ -65,21 +66,25 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     root = J.as_object(F.col("_v"))
     staged = staged.withColumn("_root", root)
     root_map = F.coalesce(F.col("_root"), F.create_map().cast(J.OBJECT))
+    # The message's members are looked up once, into a map keyed by
+    # lower-case name; every column below reads that map.
+    staged = staged.withColumn("_r", J.members(root_map, EVENT_COLUMNS))
+    root_map = F.col("_r")
     checks = [F.col(value).isNotNull(), F.col("_single"), F.col("_root").isNotNull()]
     cols = {}
     for name in EVENT_STRING_COLUMNS:
-        ok, cols[name] = J.string(J.member(root_map, name))
+        ok, cols[name] = J.string(J.get(root_map, name))
         checks.append(ok)
-    ok, cols["id"] = J.unsigned64(J.member(root_map, "id"))
+    ok, cols["id"] = J.unsigned64(J.get(root_map, "id"))
     checks.append(ok)
-    ok, status = J.bounded_int(J.member(root_map, "response_status"), 0, 65535)
+    ok, status = J.bounded_int(J.get(root_map, "response_status"), 0, 65535)
     cols["response_status"] = status.cast("int")
     checks.append(ok)
-    ok, cols["response_duration_ms"] = J.number(J.member(root_map, "response_duration_ms"))
+    ok, cols["response_duration_ms"] = J.number(J.get(root_map, "response_duration_ms"))
     checks.append(ok)
-    ok, cols["attrs"] = J.string_map(J.member(root_map, "attrs"))
+    ok, cols["attrs"] = J.string_map(J.get(root_map, "attrs"))
     checks.append(ok)
-    ts_member = J.member(root_map, "timestamp")
+    ts_member = J.get(root_map, "timestamp")
     ts_ok, ts_text = J.string(ts_member)
     parsed = rfc3339_to_time(ts_text)
     # Absent or null is the zero time (caught by validation); a string must
@@ -94,7 +99,7 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     check = validation_error(F.col("message"), F.col("service"), F.col("log_level"), F.col("timestamp"))
     staged = staged.withColumn(
         "reason", F.when(~F.col("_decoded"), F.lit(UNDECODABLE)).otherwise(check))
-    return staged.drop("_v", "_single", "_root", "_decoded")
+    return staged.drop("_v", "_single", "_root", "_r", "_decoded")
 
 
 def decode_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,10 +108,10 @@ def decode_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     events: topic, partition, offset and the 15 event columns.
     rejects: topic, partition, offset, reason and the raw value."""
     decoded = decode_wire(messages)
-    events = decoded.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", *EVENT_COLUMNS)
-    rejects = decoded.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", "value")
+    events = keep(decoded.select("topic", "partition", "offset", *EVENT_COLUMNS, "reason"),
+                  F.col("reason").isNull()).drop("reason")
+    rejects = keep(decoded.select("topic", "partition", "offset", "reason", "value"),
+                   F.col("reason").isNotNull())
     return events, rejects
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from logframe.functions.numbers import leading_float
 from logframe.functions.maps import merge_maps
 from logframe.schema import EVENT_COLUMNS, GATEWAY_REQUESTS_SCHEMA, INGEST_TOPIC
+from logframe.session import spread
 from logframe.sources import gateway, otlp, wire
 from logframe.streaming import parquet_stream, run_to_end
 
@@ -78,7 +79,7 @@ def publishable(ingest: gateway.Ingest) -> gateway.Ingest:
 def publish_batch(batch: DataFrame, batch_id: int, out: str, topic: str = INGEST_TOPIC) -> None:
     """Publish one micro-batch: messages to ``<out>/topic``, outcomes and
     rejects beside them, all under the batch id (a replay replaces them)."""
-    ingest = publishable(gateway.ingest_requests(batch)).persist()
+    ingest = publishable(gateway.ingest_requests(spread(batch))).persist()
     base = out.rstrip("/")
     try:
         events = ingest.events.select(*EVENT_COLUMNS)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.schema import BACKFILL_TOPIC, EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA, WRITE_AUDIT_SCHEMA
-from logframe.session import prepare
+from logframe.session import prepare, spread
 from logframe.sources import logtable, wire
 from logframe.sources.fs import Files
 from logframe.streaming import parquet_stream, run_to_end
@@ -66,7 +66,7 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
     """Decode one batch of messages and store it (see the module notes)."""
     spark = batch.sparkSession
     base = out.rstrip("/")
-    decoded = wire.decode_wire(batch).persist()
+    decoded = wire.decode_wire(spread(batch)).persist()
     try:
         (decoded.filter(F.col("reason").isNotNull())
          .select("topic", "partition", "offset", "reason", "value")
