@@ -16,7 +16,7 @@ import datetime as dt
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.functions.times import as_utc, expires, utc_day
@@ -100,16 +100,18 @@ def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | No
     prepare(spark)
     files = Files(spark)
     stage = f"{path.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:6]}"
-    obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if invalid:
-        metrics.append(F.count_if(event_error().isNotNull()).alias("invalid"))
-    staged = rows.observe(obs, *metrics).withColumn("day", utc_day(F.col("timestamp")))
+    staged = rows.withColumn("day", utc_day(F.col("timestamp")))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     created = not files.exists(path)
     try:
         _sorted_by_day(staged, n).write.mode("overwrite").partitionBy("day").parquet(stage)
-        result = obs.get
+        # Count and check what was staged (four columns of it), so the check
+        # covers exactly the rows that would be moved into the table.
+        written = spark.read.schema(STORED_LOG_SCHEMA).parquet(stage)
+        checks = [F.count(F.lit(1)).alias("rows")]
+        if invalid:
+            checks.append(F.count_if(event_error().isNotNull()).alias("invalid"))
+        result = written.agg(*checks).first().asDict()
         if result.get("invalid", 0):
             raise InvalidBatch(f"{result['invalid']} invalid event(s); nothing written")
         for day_dir in files.list_dirs(stage):
