@@ -34,9 +34,10 @@ def requests_stream(spark: SparkSession, source: str, files_per_trigger: int = F
     return parquet_stream(spark, GATEWAY_REQUESTS_SCHEMA, source, files_per_trigger)
 
 
-def run_ingest_stream(spark: SparkSession, source: str, out: str) -> None:
+def run_ingest_stream(spark: SparkSession, source: str, out: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Ingest every request present at start; resumable from ``<out>/_checkpoint``."""
-    writer = requests_stream(spark, source).writeStream.foreachBatch(
+    writer = requests_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
         lambda df, epoch: gateway.run_ingest(df, out, batch_id=f"stream-{epoch}"))
     run_to_end(writer, f"{out}/_checkpoint")
 
@@ -92,8 +93,10 @@ def publish_batch(batch: DataFrame, batch_id: int, out: str, topic: str = INGEST
         ingest.unpersist()
 
 
-def run_publish_stream(spark: SparkSession, source: str, out: str) -> None:
-    writer = requests_stream(spark, source).writeStream.foreachBatch(
+def run_publish_stream(spark: SparkSession, source: str, out: str,
+                       files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Publish every accepted request present at start; resumable."""
+    writer = requests_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
         lambda df, epoch: publish_batch(df, epoch, out))
     run_to_end(writer, f"{out}/_checkpoint")
 
@@ -109,10 +112,11 @@ def _publish_counters(counts: DataFrame, batch_id: int, out: str) -> None:
      .write.mode("overwrite").parquet(f"{out.rstrip('/')}/counter_history/batch={batch_id}"))
 
 
-def run_counters_stream(spark: SparkSession, source: str, out: str) -> None:
+def run_counters_stream(spark: SparkSession, source: str, out: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Running gateway counters: a one-row streaming aggregate whose state
     is checkpointed, so restarts neither lose nor double-count requests."""
-    outcomes = gateway.ingest_requests(requests_stream(spark, source)).outcomes
+    outcomes = gateway.ingest_requests(requests_stream(spark, source, files_per_trigger)).outcomes
     counts = gateway.counter_values(outcomes)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda df, epoch: _publish_counters(df, epoch, out))

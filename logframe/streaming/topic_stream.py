@@ -96,10 +96,10 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
 
 
 def run_topic_to_logs(spark: SparkSession, source: str, out: str, topics: list[str] | None = None,
-                      writer_name: str = "writer-0") -> None:
+                      writer_name: str = "writer-0", files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Consume the topics to the end of what is present and store them under
     ``<out>/logs`` (rejects and audit beside it)."""
-    stream = subscribe(spark, source, topics)
+    stream = subscribe(spark, source, topics, files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: store_batch(df, epoch, out, writer_name))
     run_to_end(writer, f"{out}/_checkpoint")

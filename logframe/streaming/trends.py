@@ -116,10 +116,11 @@ def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     files.delete(stage)
 
 
-def run_trends_stream(spark: SparkSession, source: str, out: str) -> None:
+def run_trends_stream(spark: SparkSession, source: str, out: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Follow the log rows at ``source`` (in arrival order) to the end of
     what is present and keep ``<out>/trends`` current."""
-    stream = parquet_stream(spark, LOG_SCHEMA, source, FILES_PER_TRIGGER)
+    stream = parquet_stream(spark, LOG_SCHEMA, source, files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: update_batch(df, epoch, out))
     run_to_end(writer, f"{out}/_checkpoint")
 
