@@ -107,7 +107,7 @@ def _record_array(otlp: Column) -> Column:
 def with_records(decoded: DataFrame, decodable_only: bool = True) -> DataFrame:
     """OTLP requests with their ``records`` array (empty when undecodable)."""
     if decodable_only:
-        decoded = decoded.filter(F.col("otlp.ok"))
+        decoded = keep(decoded, F.col("otlp.ok"))
     return decoded.withColumn(
         "records", F.when(F.col("otlp.ok"), F.coalesce(_record_array(F.col("otlp")), F.array()))
         .otherwise(F.array()))
@@ -259,24 +259,25 @@ def _surviving(entries: Column) -> Column:
 
 def attribute_rows(decoded: DataFrame) -> DataFrame:
     """One row per attribute list and surviving key of every decodable
-    request: resource lists, then record lists, with value text and kind."""
-    ok = decoded.filter(F.col("otlp.ok")).select(
-        "request_key", F.posexplode("otlp.resources").alias("resource_index", "res"))
-    resource_lists = ok.select(
-        "request_key", F.lit("resource").alias("list"), "resource_index",
-        F.lit(None).cast("int").alias("record_index"), F.explode(_surviving(F.col("res.attrs"))).alias("kv"))
-    records = with_records(decoded)
-    raw = records.select("request_key", F.col("otlp.resources").alias("resources"))
-    per_record = F.flatten(F.transform(
-        F.col("resources"),
-        lambda r, ri: F.flatten(F.transform(
-            r["scopes"], lambda s: F.transform(
-                s["records"], lambda rec: F.struct(ri.alias("resource_index"), rec["attrs"].alias("attrs")))))))
-    record_lists = raw.select("request_key", F.posexplode(per_record).alias("record_index", "rec")).select(
-        "request_key", F.lit("record").alias("list"), F.col("rec.resource_index").alias("resource_index"),
-        "record_index", F.explode(_surviving(F.col("rec.attrs"))).alias("kv"))
-    both = resource_lists.unionByName(record_lists)
-    return both.select(
-        "request_key", "list", F.col("resource_index").cast("int").alias("resource_index"),
-        F.col("record_index").cast("int").alias("record_index"),
-        F.col("kv.key").alias("key"), F.col("kv.text").alias("value"), F.col("kv.kind").alias("kind"))
+    request, resource lists first, then record lists in document order,
+    with value text and kind. Each request is decoded and exploded once."""
+    def item(list_name, resource_index, record_index, kv):
+        return F.struct(F.lit(list_name).alias("list"), resource_index.cast("int").alias("resource_index"),
+                        record_index.cast("int").alias("record_index"), kv.alias("kv"))
+
+    resources = F.col("otlp.resources")
+    resource_items = F.flatten(F.transform(
+        resources, lambda r, ri: F.transform(_surviving(r["attrs"]),
+                                             lambda kv: item("resource", ri, F.lit(None), kv))))
+    records = F.flatten(F.transform(
+        resources, lambda r, ri: F.flatten(F.transform(
+            r["scopes"], lambda sc: F.transform(
+                sc["records"], lambda rec: F.struct(ri.alias("ri"), rec["attrs"].alias("attrs")))))))
+    record_items = F.flatten(F.transform(
+        records, lambda x, i: F.transform(_surviving(x["attrs"]),
+                                          lambda kv: item("record", x["ri"], i, kv))))
+    ok = keep(decoded, F.col("otlp.ok"))
+    items = ok.select("request_key", F.explode(F.concat(resource_items, record_items)).alias("a"))
+    return items.select(
+        "request_key", "a.list", "a.resource_index", "a.record_index",
+        F.col("a.kv.key").alias("key"), F.col("a.kv.text").alias("value"), F.col("a.kv.kind").alias("kind"))
