@@ -4,9 +4,11 @@ Every panel is a hash aggregate with partial (map-side) and final phases,
 so only one row per group and partition crosses the shuffle. Rankings use
 ``orderBy(...).limit(k)``, which plans as a top-k per partition followed by
 a merge of k rows each (TakeOrderedAndProject); ranks are numbered after
-the limit over at most k rows. Exact percentiles are Spark's ``percentile``
-(linear interpolation at p*(n-1)); for large ranges the ``*_approx``
-variants use ``percentile_approx`` with a bounded sketch per group.
+the limit over at most k rows. Exact percentiles (linear interpolation at
+p*(n-1)) come from :mod:`logframe.plans.quantiles`, which keeps even a
+group holding most of the table out of any single task; for large ranges
+the ``*_approx`` variants use ``percentile_approx`` with a bounded sketch
+per group.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 
 from logframe.functions.levels import is_error_level
 from logframe.functions.times import bucket_start, utc_day, viewer_time_text
+from logframe.plans.quantiles import percentiles
 
 QUANTILES = [0.5, 0.95, 0.99]
+PERCENTILE_NAMES = ["p50_ms", "p95_ms", "p99_ms"]
 # percentile_approx accuracy: rank error at most 1/accuracy of n.
 APPROX_ACCURACY = 10000
 
@@ -52,7 +56,8 @@ def error_rate(logs: DataFrame) -> DataFrame:
 
 
 def p95_latency(logs: DataFrame) -> DataFrame:
-    return _with_duration(logs).agg(F.percentile("response_duration_ms", 0.95).alias("p95_ms"))
+    """The exact 95th percentile of durations > 0; NULL when there are none."""
+    return percentiles(logs, [], "response_duration_ms", [0.95], ["p95_ms"])
 
 
 def active_services(logs: DataFrame) -> DataFrame:
@@ -67,14 +72,12 @@ def overview_columns() -> list:
 
 def dashboard_overview(logs: DataFrame) -> DataFrame:
     """Total, errors, error rate, p95 latency and services in one aggregate."""
-    d = F.col("response_duration_ms")
     agg = logs.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_error_level(F.col("log_level"))).alias("errors"),
-        F.percentile(F.when(d > 0, d), 0.95).alias("p95_ms"),
         F.count_distinct("service").alias("services"),
     )
-    return agg.select(*overview_columns())
+    return agg.crossJoin(p95_latency(logs)).select(*overview_columns())
 
 
 def volume_by_level(logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -98,12 +101,9 @@ def status_by_service(logs: DataFrame) -> DataFrame:
             .groupBy("service", "response_status").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _quantile_columns(values, exact: bool):
-    if exact:
-        q = F.percentile(values, F.array(*[F.lit(p) for p in QUANTILES]))
-    else:
-        q = F.percentile_approx(values, F.array(*[F.lit(p) for p in QUANTILES]), APPROX_ACCURACY)
-    return q
+def _approx_quantiles(values):
+    """p50, p95 and p99 from a bounded sketch per group."""
+    return F.percentile_approx(values, F.array(*[F.lit(p) for p in QUANTILES]), APPROX_ACCURACY)
 
 
 def latency_percentiles(logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -117,7 +117,11 @@ def latency_percentiles_approx(logs: DataFrame, bucket_seconds: int = 60) -> Dat
 
 
 def _latency(logs: DataFrame, bucket_seconds: int, exact: bool) -> DataFrame:
-    q = _quantile_columns(F.col("response_duration_ms"), exact)
+    if exact:
+        keyed = logs.select(bucket_start(F.col("timestamp"), bucket_seconds).alias("bucket_start"),
+                            "response_duration_ms")
+        return percentiles(keyed, ["bucket_start"], "response_duration_ms", QUANTILES, PERCENTILE_NAMES)
+    q = _approx_quantiles(F.col("response_duration_ms"))
     agg = (_with_duration(logs)
            .groupBy(bucket_start(F.col("timestamp"), bucket_seconds).alias("bucket_start"))
            .agg(q.alias("q")))
@@ -146,11 +150,13 @@ def _path_rows(logs: DataFrame) -> DataFrame:
 
 def slowest_paths(logs: DataFrame, k: int = 10) -> DataFrame:
     d = F.col("response_duration_ms")
-    per_path = _path_rows(logs).groupBy("request_path").agg(
+    rows = _path_rows(logs)
+    stats = rows.groupBy("request_path").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.percentile(d, 0.95).alias("p95_ms"),
         F.avg(d).alias("avg_ms"),
         F.max(d).alias("max_ms"))
+    p95 = percentiles(rows, ["request_path"], "response_duration_ms", [0.95], ["p95_ms"])
+    per_path = stats.join(p95, "request_path")
     return _rank_top(per_path, [F.desc("p95_ms"), F.asc("request_path")], k).select(
         "rank", "request_path", "requests", "p95_ms", "avg_ms", "max_ms")
 
@@ -194,16 +200,13 @@ def tail_logs(logs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def service_health(logs: DataFrame) -> DataFrame:
-    d = F.col("response_duration_ms")
-    q = F.percentile(F.when(d > 0, d), F.array(*[F.lit(p) for p in QUANTILES]))
     agg = logs.groupBy("service").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(is_error_level(F.col("log_level"))).alias("errors"),
-        q.alias("q"))
-    return agg.select("service", "rows", "errors",
-                      _error_rate(F.col("errors"), F.col("rows")).alias("error_rate_pct"),
-                      F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
-                      F.col("q")[2].alias("p99_ms"))
+        F.count_if(is_error_level(F.col("log_level"))).alias("errors"))
+    pct = percentiles(logs, ["service"], "response_duration_ms", QUANTILES, PERCENTILE_NAMES)
+    return agg.join(pct, "service", "left").select(
+        "service", "rows", "errors", _error_rate(F.col("errors"), F.col("rows")).alias("error_rate_pct"),
+        *PERCENTILE_NAMES)
 
 
 def daily_volume(logs: DataFrame) -> DataFrame:
