@@ -134,6 +134,10 @@ def retention_preview(spark, tables):
     return upkeep.retention_preview(_logs(spark, tables), SAMPLE_AS_OF)
 
 
+def late_arrivals(spark, tables):
+    return upkeep.late_arrivals(_logs(spark, tables))
+
+
 def _full_span(logs: DataFrame) -> tuple:
     """[first, last] event time of a table, for jobs that cover all of it."""
     row = logs.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()

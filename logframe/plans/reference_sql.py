@@ -103,6 +103,15 @@ QUERIES: dict[str, str] = {
     "retention_preview": f"""SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
                                     CAST(count_if({_EXPIRED}) AS BIGINT) AS expired
                              FROM logs GROUP BY 1""",
+    "late_arrivals": f"""SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS rows,
+                               CAST(count_if(epoch_us(ingested_at) - epoch_us(timestamp) > 60000000) AS BIGINT)
+                                   AS late_minute,
+                               CAST(count_if(epoch_us(ingested_at) - epoch_us(timestamp) > 3600000000) AS BIGINT)
+                                   AS late_hour,
+                               CAST(count_if(epoch_us(ingested_at) - epoch_us(timestamp) > 86400000000) AS BIGINT)
+                                   AS late_day,
+                               CAST(count_if(epoch_us(ingested_at) < epoch_us(timestamp)) AS BIGINT) AS written_early
+                        FROM logs GROUP BY 1""",
     "filter_options": """SELECT DISTINCT dimension, value FROM (
                              SELECT 'service' AS dimension, service AS value FROM logs
                              UNION ALL SELECT 'environment', environment FROM logs

@@ -82,7 +82,8 @@ def trends_of(levels: DataFrame, durations: DataFrame) -> DataFrame:
 
 
 def _write_contribution(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite")
+    """One file per day touched: contributions are pre-aggregated and small."""
+    (df.withColumn("batch", F.lit(str(batch_id))).repartition("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
 
 
