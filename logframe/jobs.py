@@ -196,12 +196,19 @@ def filter_options(spark, tables):
 
 # Validation and wire formats.
 
+def _quarantine(spark, name: str, rejects: DataFrame) -> None:
+    """Write a job's rejects to a new folder of their own."""
+    rejects.write.mode("overwrite").parquet(work_path(spark, f"{name}_rejects"))
+
+
 def validate_events(spark, tables):
     return label_events(_logs(spark, tables))
 
 
 def encode_events(spark, tables):
-    return wire.encode_events(_logs(spark, tables))[0]
+    wire_rows, rejects = wire.encode_events(_logs(spark, tables))
+    _quarantine(spark, "encode_events", rejects)
+    return wire_rows
 
 
 def export_rest(spark, tables):
@@ -209,7 +216,9 @@ def export_rest(spark, tables):
 
 
 def decode_events(spark, tables):
-    return wire.decode_events(_messages(spark, tables))[0]
+    events, rejects = wire.decode_events(_messages(spark, tables))
+    _quarantine(spark, "decode_events", rejects)
+    return events
 
 
 def topic_rejects_by_reason(spark, tables):
@@ -219,15 +228,33 @@ def topic_rejects_by_reason(spark, tables):
 # Gateway ingest.
 
 def ingest_rest(spark, tables):
-    return rest.ingest_rest(_requests(spark, tables))
+    requests = _requests(spark, tables)
+    _quarantine(spark, "ingest_rest", gateway.rejects_of(gateway.judge_rest(requests)))
+    return rest.ingest_rest(requests)
+
+
+def _otlp_route(spark, tables, route: str):
+    requests = _requests(spark, tables)
+    routed = requests.filter(otlp.otlp_route(F.col("protocol"), F.col("content_type")) == route)
+    _quarantine(spark, f"ingest_otlp_{route}", gateway.rejects_of(gateway.judge_otlp(routed)))
+    return otlp.ingest_otlp(requests, route)
 
 
 def ingest_otlp_json(spark, tables):
-    return otlp.ingest_otlp_json(_requests(spark, tables))
+    return _otlp_route(spark, tables, "json")
 
 
 def ingest_otlp_protobuf(spark, tables):
-    return otlp.ingest_otlp_protobuf(_requests(spark, tables))
+    return _otlp_route(spark, tables, "protobuf")
+
+
+def ingest_requests(spark, tables):
+    """Every request routed and judged once; the accepted events of all three formats."""
+    return gateway.ingest_requests(_requests(spark, tables)).events
+
+
+def p95_latency(spark, tables):
+    return panels.p95_latency(_logs(spark, tables))
 
 
 def flatten_otlp(spark, tables):

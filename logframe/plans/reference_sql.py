@@ -40,6 +40,8 @@ QUERIES: dict[str, str] = {
     "error_count": f"SELECT CAST(count_if({_ERROR}) AS BIGINT) AS errors FROM logs",
     "error_rate": f"""SELECT coalesce(100.0 * count_if({_ERROR}) / nullif(count(*), 0), 0.0) AS error_rate_pct
                       FROM logs""",
+    "p95_latency": """SELECT quantile_cont(response_duration_ms, 0.95) FILTER (WHERE response_duration_ms > 0)
+                          AS p95_ms FROM logs""",
     "active_services": "SELECT CAST(count(DISTINCT service) AS BIGINT) AS services FROM logs",
     "volume_by_level": f"""SELECT {_MINUTE} AS bucket_start, log_level, CAST(count(*) AS BIGINT) AS rows
                            FROM logs GROUP BY 1, 2""",

@@ -59,7 +59,8 @@ def _outcomes(judged: DataFrame) -> DataFrame:
         F.col("accepted_records").cast("int").alias("accepted_records"))
 
 
-def _rejects(judged: DataFrame) -> DataFrame:
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """Rejected requests of a judged frame: key, protocol, time, reason, details, body."""
     return keep(judged.select("request_key", "protocol", "received_at", F.col("error").alias("reason"),
                               F.col("detail").alias("details"), "body"), F.col("reason").isNotNull())
 
@@ -85,7 +86,7 @@ class Ingest:
 
     @property
     def rejects(self) -> DataFrame:
-        return _rejects(self.rest).unionByName(_rejects(self.otlp))
+        return rejects_of(self.rest).unionByName(rejects_of(self.otlp))
 
     def persist(self) -> "Ingest":
         """Keep the judged requests for the three outputs of one run."""
