@@ -85,11 +85,19 @@ def _file_count(spark: SparkSession, approx_bytes: int) -> int:
     return max(1, math.ceil(approx_bytes / TARGET_FILE_BYTES))
 
 
-def _sorted_by_day(df: DataFrame, partitions: int) -> DataFrame:
-    """Range-partition by (day, service, timestamp) so a heavy day spreads
-    over several writers, then sort each file by (service, timestamp, id)."""
-    return (df.repartitionByRange(partitions, "day", "service", "timestamp")
-            .sortWithinPartitions("day", "service", "timestamp", "id"))
+def _sorted_by_day(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Group rows by day for writing, then sort each file by (service,
+    timestamp, id).
+
+    Without a partition count this is a rebalance by day: adaptive query
+    execution splits a heavy day over several writers and merges light days,
+    with no sampling pass over the batch. With a count, the batch is
+    range-partitioned by (day, service, timestamp) into that many parts."""
+    if partitions:
+        grouped = df.repartitionByRange(partitions, "day", "service", "timestamp")
+    else:
+        grouped = df.hint("rebalance", "day")
+    return grouped.sortWithinPartitions("day", "service", "timestamp", "id")
 
 
 def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | None,
@@ -101,10 +109,9 @@ def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | No
     files = Files(spark)
     stage = f"{path.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:6]}"
     staged = rows.withColumn("day", utc_day(F.col("timestamp")))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     created = not files.exists(path)
     try:
-        _sorted_by_day(staged, n).write.mode("overwrite").partitionBy("day").parquet(stage)
+        _sorted_by_day(staged, partitions).write.mode("overwrite").partitionBy("day").parquet(stage)
         # Count and check what was staged (four columns of it), so the check
         # covers exactly the rows that would be moved into the table.
         written = spark.read.schema(STORED_LOG_SCHEMA).parquet(stage)
