@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from logframe import jobs
 from logframe.plans import panels
-from logframe.sources import gateway, logtable
+from logframe.schema import EVENT_COLUMNS
+from logframe.sources import gateway, logtable, wire
 from logframe.streaming import gateway_stream, topic_stream, trends
 from tests.compare import rows_of_spark, same_rows
 
@@ -101,3 +102,36 @@ def test_live_trends_equal_batch_panels(spark, data_dir, scratch):
     counts = rows_of_spark(trends.read_trends(spark, out).select("bucket_start", "rows"))
     volume = rows_of_spark(panels.volume_by_level(logs).groupBy("bucket_start").agg(F.sum("rows").alias("rows")))
     assert counts == volume
+
+
+def test_published_messages_decode_to_the_ingested_events(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    parts = split_table(spark, tables, "gateway_requests", "received_at", 2, os.path.join(scratch, "parts"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    feed(parts, inbox, 1)
+    gateway_stream.run_publish_stream(spark, inbox, out, files_per_trigger=1)
+    feed(parts, inbox, 2)
+    gateway_stream.run_publish_stream(spark, inbox, out, files_per_trigger=1)
+    published = gateway_stream.read_published(spark, out)
+    assert published.filter(F.col("key").isNotNull()).count() == 0
+    messages = published.select("topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                                F.current_timestamp().alias("timestamp"), "key", "value")
+    decoded, rejects = wire.decode_events(messages)
+    assert rejects.count() == 0
+    got = rows_of_spark(decoded.select(*EVENT_COLUMNS).drop("attrs"))
+    want = rows_of_spark(jobs.gateway_ingest(spark, tables).select(*EVENT_COLUMNS).drop("attrs"))
+    ok, why = same_rows(got, want)
+    assert ok, why
+
+
+def test_subscribe_resumes_without_repeats(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    parts = split_table(spark, tables, "topic_messages", ["timestamp", "topic", "partition", "offset"], 3,
+                        os.path.join(scratch, "parts"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    feed(parts, inbox, 1)
+    topic_stream.run_subscribe(spark, inbox, None, out)
+    feed(parts, inbox, 3)
+    got = topic_stream.run_subscribe(spark, inbox, None, out)
+    assert got.count() == got.select("topic", "partition", "offset").distinct().count()
+    assert got.count() == jobs.table(spark, tables, "topic_messages").count()
