@@ -12,15 +12,22 @@ LEVELS = ["DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
 ERROR_LEVELS = ["ERROR", "FATAL"]
 
 
+def upper_each_char(text: Column) -> Column:
+    """Upper-case character by character: a character whose upper case is
+    more than one character (such as 'ß') is kept as it is."""
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.array_join(F.transform(chars, lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c)), "")
+
+
 def normalize_level(text: Column) -> Column:
     """Trim Unicode white space and upper-case; empty becomes INFO."""
     trimmed = trim_unicode(F.coalesce(text, F.lit("")))
-    return F.when(trimmed == "", F.lit("INFO")).otherwise(F.upper(trimmed))
+    return F.when(trimmed == "", F.lit("INFO")).otherwise(upper_each_char(trimmed))
 
 
 def is_valid_level(level: Column) -> Column:
     """True for DEBUG, INFO, WARN, ERROR and FATAL after trim and upper-case."""
-    return F.upper(trim_unicode(level)).isin(LEVELS)
+    return upper_each_char(trim_unicode(level)).isin(LEVELS)
 
 
 def level_from_severity_number(number: Column) -> Column:

@@ -123,3 +123,9 @@ def test_null_body_decodes_then_fails_validation(spark):
 def test_strings_are_stored_untrimmed(spark):
     r = one(spark, body(message="  padded  "))
     assert r["message"] == "  padded  "
+
+
+def test_levels_upper_case_one_character_at_a_time(spark):
+    got = decode(spark, body(logLevel="straße"), body(logLevel="ErRoR"))
+    assert got["k0"]["details"] == 'logLevel is invalid: "STRAßE"'
+    assert got["k1"]["log_level"] == "ERROR"
