@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logframe import schema
 from logframe.operators import filters
+from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
 from logframe.plans import panels, upkeep, views, writer
 from logframe.session import prepare, spread, work_path
@@ -196,9 +197,20 @@ def filter_options(spark, tables):
 
 # Validation and wire formats.
 
-def _quarantine(spark, name: str, rejects: DataFrame) -> None:
-    """Write a job's rejects to a new folder of their own."""
-    rejects.write.mode("overwrite").parquet(work_path(spark, f"{name}_rejects"))
+def _accept_and_quarantine(spark, name: str, judged: DataFrame, accepted, rejected) -> DataFrame:
+    """Write both outputs of one judgement and return the accepted rows.
+
+    The judged frame is kept for the two writes, so every row is decoded
+    once; the accepted rows are returned as written, which also cuts the
+    lineage back to the decode."""
+    out = work_path(spark, name)
+    judged = judged.persist()
+    try:
+        rejected(judged).write.mode("overwrite").parquet(f"{out}/rejects")
+        accepted(judged).write.mode("overwrite").parquet(f"{out}/accepted")
+    finally:
+        judged.unpersist()
+    return spark.read.parquet(f"{out}/accepted")
 
 
 def validate_events(spark, tables):
@@ -206,9 +218,11 @@ def validate_events(spark, tables):
 
 
 def encode_events(spark, tables):
-    wire_rows, rejects = wire.encode_events(_logs(spark, tables))
-    _quarantine(spark, "encode_events", rejects)
-    return wire_rows
+    logs = _logs(spark, tables)
+    return _accept_and_quarantine(
+        spark, "encode_events", logs.withColumn("error", wire.encode_error(logs)),
+        lambda j: keep(j, F.col("error").isNull()).select(wire.encode_value(j).alias("value")),
+        lambda j: keep(j, F.col("error").isNotNull()))
 
 
 def export_rest(spark, tables):
@@ -216,9 +230,11 @@ def export_rest(spark, tables):
 
 
 def decode_events(spark, tables):
-    events, rejects = wire.decode_events(_messages(spark, tables))
-    _quarantine(spark, "decode_events", rejects)
-    return events
+    return _accept_and_quarantine(
+        spark, "decode_events", wire.decode_wire(_messages(spark, tables)),
+        lambda j: keep(j.select("topic", "partition", "offset", *schema.EVENT_COLUMNS, "reason"),
+                       F.col("reason").isNull()).drop("reason"),
+        lambda j: keep(j.select("topic", "partition", "offset", "reason", "value"), F.col("reason").isNotNull()))
 
 
 def topic_rejects_by_reason(spark, tables):
@@ -228,16 +244,17 @@ def topic_rejects_by_reason(spark, tables):
 # Gateway ingest.
 
 def ingest_rest(spark, tables):
-    requests = _requests(spark, tables)
-    _quarantine(spark, "ingest_rest", gateway.rejects_of(gateway.judge_rest(requests)))
-    return rest.ingest_rest(requests)
+    return _accept_and_quarantine(
+        spark, "ingest_rest", gateway.judge_rest(_requests(spark, tables)),
+        lambda j: gateway.Ingest(j, None).rest_events(), gateway.rejects_of)
 
 
 def _otlp_route(spark, tables, route: str):
     requests = _requests(spark, tables)
     routed = requests.filter(otlp.otlp_route(F.col("protocol"), F.col("content_type")) == route)
-    _quarantine(spark, f"ingest_otlp_{route}", gateway.rejects_of(gateway.judge_otlp(routed)))
-    return otlp.ingest_otlp(requests, route)
+    return _accept_and_quarantine(
+        spark, f"ingest_otlp_{route}", gateway.judge_otlp(routed),
+        lambda j: gateway.Ingest(None, j).otlp_events(), gateway.rejects_of)
 
 
 def ingest_otlp_json(spark, tables):

@@ -71,14 +71,20 @@ class Ingest:
     rest: DataFrame
     otlp: DataFrame
 
-    @property
-    def events(self) -> DataFrame:
-        rest_events = keep(self.rest.select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS,
-                                            "error"), F.col("error").isNull()).drop("error")
-        otlp_events = otlp.accepted_events(keep(
+    def rest_events(self) -> DataFrame:
+        """Events of the accepted REST requests."""
+        return keep(self.rest.select("request_key", F.lit(0).alias("record_index"), *EVENT_COLUMNS, "error"),
+                    F.col("error").isNull()).drop("error")
+
+    def otlp_events(self) -> DataFrame:
+        """Events of the accepted OTLP requests."""
+        return otlp.accepted_events(keep(
             self.otlp.select("request_key", "received_at", "records", "failed_index", "error"),
             F.col("error").isNull()))
-        return rest_events.unionByName(otlp_events)
+
+    @property
+    def events(self) -> DataFrame:
+        return self.rest_events().unionByName(self.otlp_events())
 
     @property
     def outcomes(self) -> DataFrame:
