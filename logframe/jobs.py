@@ -37,6 +37,21 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLE_SCHEMAS[name]).parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def register_tables(spark: SparkSession, tables: str) -> list[str]:
+    """Register every raw table found in ``tables`` as a temporary view under
+    its own name, for ad-hoc ``spark.sql`` next to the jobs."""
+    names = []
+    for name in schema.TABLE_SCHEMAS:
+        try:
+            table(spark, tables, name).createOrReplaceTempView(name)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            continue
+        names.append(name)
+    return names
+
+
 def _logs(spark, tables):
     return table(spark, tables, "logs")
 
