@@ -1,7 +1,7 @@
 """Typed access to JSON parsed into Spark's VARIANT type.
 
 JSON text is parsed once per row with ``try_parse_json``. Members are found
-by name without regard to case, as Go's decoder does; a member's JSON type
+by name without regard to case; a member's JSON type
 is checked before its value is taken, so a wrong type can reject the row
 instead of being coerced. Each accessor returns ``(ok, value)``: ``ok`` is
 false when the member is present with the wrong type; ``value`` is the

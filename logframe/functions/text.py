@@ -1,22 +1,22 @@
-"""Text helpers: Unicode white-space trimming and Go-style quoting."""
+"""Text helpers: Unicode white-space trimming and escaped quoting."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters (the set Go's strings.TrimSpace removes).
+# Unicode White_Space characters, removed from both ends by trimming.
 WHITE_SPACE = (
     "\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 _TRIM = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 
-# Characters Go prints unescaped inside a quoted string: letters, marks,
+# Characters printed unescaped inside a quoted string: letters, marks,
 # numbers, punctuation, symbols and the ASCII space.
 _PRINTABLE = "^[\\p{L}\\p{M}\\p{N}\\p{P}\\p{S} ]$"
 
-# Escapes Go uses for control characters that have a short form.
+# Short escapes for the control characters that have one.
 _SHORT_ESCAPES = {
     "\u0007": "\\a", "\b": "\\b", "\f": "\\f", "\n": "\\n",
     "\r": "\\r", "\t": "\\t", "\u000b": "\\v",
@@ -47,8 +47,8 @@ def _quote_char(c: Column) -> Column:
             .otherwise(F.concat(F.lit("\\U"), hex8)))
 
 
-def go_quote(col: Column) -> Column:
-    """Quote text the way Go's %q verb does: double quotes, escapes for
+def quote_escaped(col: Column) -> Column:
+    """Quote text for messages: double quotes, escapes for
     quotes, backslashes and non-printable characters."""
     chars = F.regexp_extract_all(col, F.lit("(?s)."), 0)
     return F.concat(F.lit('"'), F.array_join(F.transform(chars, _quote_char), ""), F.lit('"'))

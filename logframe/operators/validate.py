@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logframe.functions.levels import is_valid_level
 from logframe.operators.rows import keep
-from logframe.functions.text import go_quote, is_blank
+from logframe.functions.text import quote_escaped, is_blank
 from logframe.functions.times import is_zero_time
 
 MESSAGE_REQUIRED = "message is required"
@@ -28,7 +28,7 @@ def validation_error(message: Column, service: Column, log_level: Column,
     return (F.when(is_blank(F.coalesce(message, F.lit(""))), F.lit(MESSAGE_REQUIRED))
             .when(is_blank(F.coalesce(service, F.lit(""))), F.lit(SERVICE_REQUIRED))
             .when((level != "") & ~is_valid_level(level),
-                  F.concat(F.lit(LEVEL_INVALID), go_quote(level)))
+                  F.concat(F.lit(LEVEL_INVALID), quote_escaped(level)))
             .when(is_zero_time(timestamp), F.lit(TIMESTAMP_REQUIRED)))
 
 

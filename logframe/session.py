@@ -1,6 +1,6 @@
 """Session settings and shared storage locations.
 
-Every job that parses JSON relies on Go-compatible object semantics, where a
+Every job that parses JSON relies on common object semantics, where a
 repeated member keeps its last value. Spark's JSON-to-variant parser refuses
 duplicate keys unless ``spark.sql.variant.allowDuplicateKeys`` is on, so
 :func:`prepare` turns it on. Nothing else about the session is changed.

@@ -2,7 +2,7 @@
 
 A REST body is one JSON object with ``id``, ``timestamp`` (epoch ms),
 ``logLevel``, ``message`` and nested ``metadata`` and ``source`` objects.
-Decoding follows Go's ``encoding/json`` rules: the first JSON value is read
+Decoding is lenient in the usual way of JSON object decoders: the first JSON value is read
 and trailing text ignored; member names match regardless of case; unknown
 members are ignored; null gives the zero value; a repeated member keeps its
 last value; a member of the wrong type fails the whole body. The parse is a

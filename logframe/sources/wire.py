@@ -1,6 +1,6 @@
 """Flat wire JSON: the one-event-per-message form carried on the topics.
 
-Decoding is strict where Go's ``json.Unmarshal`` is: the message must be
+Decoding is strict about the message as a whole: it must be
 exactly one JSON object (only white space may follow), members match the
 snake_case column names regardless of case, unknown members are ignored,
 null gives the zero value and a wrong type rejects the message. The level
