@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logframe import session
-from logframe.llm import byte_bpe, chat, repeats, simhash, texts, token_files
+from logframe.llm import (byte_bpe, chat, decontaminate, lattice, pages, repeats, simhash, texts, token_files, topk,
+                          toxicity)
 
 
 def token_files_written(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,6 +21,40 @@ def token_files_written(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.checksums(token_files.read(spark, path))
 
 
+def lattice_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents by a subword lattice learned from nine tenths of them."""
+    return lattice.score(texts.read_documents(spark, tables), texts.tokenizer_file("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    rows = texts.prepare(spark).read.parquet(f"{tables}/pages.parquet")
+    return pages.extract(rows, pages.train(rows)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents for toxicity with a model that a fifth of them never
+    takes part in training."""
+    docs = texts.read_documents(spark, tables)
+    model = toxicity.train_on_labels(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", (texts.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents that hold a benchmark text, with the text and its coverage."""
+    found = decontaminate.leaks(texts.read_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return found.withColumn("coverage", F.col("covered") / F.col("n_words"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every hundredth one."""
+    vectors = topk.integer_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents to byte-level BPE ids and decode them again."""
     ranks = texts.tokenizer_file("byte_bpe_multi_50k.tiktoken")
