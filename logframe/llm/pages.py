@@ -115,6 +115,8 @@ def parse(source: str | None) -> Page:
     return page
 
 
+#: What it costs to cut a section out of an article: one weak sign isn't enough.
+_CUT_COST = 2.0
 _TAG_NUMBER = {t: i for i, t in enumerate(["", *_BLOCKS])}
 _SHIFTS = np.arange(len(_HINTS))
 
@@ -160,12 +162,12 @@ def decode(page: Page, log_odds: np.ndarray) -> list[bool]:
         outside, inside, cut = cost[i]
         up = cost[page.parent[i]]
         up[0] += min(outside, inside)
-        up[1] += min(inside, cut)
+        up[1] += min(inside, cut + _CUT_COST)
         up[2] += cut
     state = [0] * len(cost)
     for i in range(1, len(cost)):
         now = state[page.parent[i]]
-        state[i] = now if now == 2 or cost[i][now] <= cost[i][now + 1] else now + 1
+        state[i] = now if now == 2 or cost[i][now] <= cost[i][now + 1] + _CUT_COST * now else now + 1
     return [s == 1 for s in state]
 
 
@@ -200,6 +202,8 @@ def _rewritten(source: str, others: list[str], rng: random.Random) -> str | None
     parts = re.split(r"(?=<(?:p|h[1-6]|ul|ol|table|blockquote)\b)", found[2])
     for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
         parts.insert(rng.randint(1, len(parts)), furniture())
+    for _ in range(rng.choice([0, 1, 2])):  # articles have very short paragraphs, too
+        parts.insert(rng.randint(1, len(parts)), f"<p>{' '.join(rng.choice(others).split()[:rng.randint(1, 4)])}</p>")
     kind = rng.choice(_CONTAINERS)
     around = ["".join(furniture() for _ in range(rng.choice([0, 1, 2]))) for _ in range(2)]
     article = f'{around[0]}<{kind} data-truth="yes">{"".join(parts)}</{kind.split()[0]}>{around[1]}'
