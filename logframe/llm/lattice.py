@@ -24,15 +24,16 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from logframe.llm import texts
 
 _WORD_END = "</w>"
 _END_SYMBOL = 256
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: The most frequent words, whose scores every task holds; the others are joined.
-FREQUENT_WORDS = 300_000
+#: So many of the most frequent words, at most, have their scores sent to every
+#: task; the others are joined.
+FREQUENT_WORDS = 150_000
 _LOG10 = np.log(10)
 
 
@@ -196,6 +197,15 @@ def learn(counts: DataFrame, tokenizer: bytes, rounds: int = 2) -> Lattice:
     return lattice
 
 
+def _frequent(rated: DataFrame) -> pa.Table:
+    """The words of the highest counts, FREQUENT_WORDS at most; the least count
+    taken comes from how many words have each count."""
+    sizes = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    least = (rated.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(sizes))
+             .where(F.col("words") <= FREQUENT_WORDS).agg(F.min("n")).first()[0])
+    return rated.where(F.col("n") >= F.lit(least)).select("word", "c", "base", "log10").toArrow()
+
+
 def score(docs: DataFrame, tokenizer: bytes, folds: int = 10) -> DataFrame:
     """Log10 probability of every row's text under the lattice model (``score``)
     and under word counts alone (``base_score``).
@@ -228,9 +238,10 @@ def score(docs: DataFrame, tokenizer: bytes, folds: int = 10) -> DataFrame:
             yield from table.append_column("base", pa.array(base)).append_column("log10", pa.array(log10)).combine_chunks().to_batches()
 
     rated = texts.save(counts.mapInArrow(rate, "word string, n long, c long, base double, log10 double"), "word-scores")
-    top = rated.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()  # a fixed number of words
+    top = _frequent(rated)
     table = docs.sparkSession.sparkContext.broadcast((
-        {w: i for i, w in enumerate(top["word"])}, np.stack([top["c"] > 0, top["base"], top["log10"]], axis=1).astype(float)))
+        {w: i for i, w in enumerate(top["word"].to_pylist())},
+        np.stack([top["c"].to_numpy() > 0, top["base"].to_numpy(), top["log10"].to_numpy()], axis=1).astype(float)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (index, values), row = table.value, TaskContext.get().partitionId() << 40

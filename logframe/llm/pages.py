@@ -200,6 +200,8 @@ def _rewritten(source: str, others: list[str], rng: random.Random) -> str | None
         return f'<{kind} data-truth="no">{inner}</{kind.split()[0]}>'
 
     parts = re.split(r"(?=<(?:p|h[1-6]|ul|ol|table|blockquote)\b)", found[2])
+    if rng.random() < 0.4:  # its heading may stand elsewhere, and it may be short
+        parts = [x for x in parts if not x.startswith("<h")][:rng.randint(2, 12)] or parts
     for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
         parts.insert(rng.randint(1, len(parts)), furniture())
     for _ in range(rng.choice([0, 1, 2])):  # articles have very short paragraphs, too
@@ -212,7 +214,7 @@ def _rewritten(source: str, others: list[str], rng: random.Random) -> str | None
     return source[:found.start()] + article + source[found.end():]
 
 
-def train(pages: DataFrame, sample: int = 300, copies: int = 4) -> boosting.Trees:
+def train(pages: DataFrame, sample: int = 300, copies: int = 6) -> boosting.Trees:
     """Trees from at most ``sample`` pages (by hash of their address and number)
     that mark their article, each rewritten ``copies`` times."""
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") < 50_000))

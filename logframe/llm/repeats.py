@@ -205,11 +205,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """The rows of ``docs`` with ``text`` less its repeated strings and ``n_chars``,
     where there is one, counted anew. A character of which only a part was
-    repeated goes; null texts stay null."""
-    found = remove_repeats(docs, length)
+    repeated goes (and with it any replacement character); null texts stay null."""
+    found = remove_repeats(texts.pack(docs), length)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.decode(F.col("kept"), F.lit("UTF-8")), F.lit("\ufffd"), F.lit("")))
-    rows = found.withColumn("text", text)
+        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    rows = texts.unpack(found.withColumn("text", text), docs.columns)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return rows

@@ -124,6 +124,11 @@ def allocate(fps: DataFrame, partitions: list[list[int]], distance: int) -> list
     return best[distance + 1][1]
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of bits in which signed fingerprints differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _links_in_bucket(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that join the members of a large bucket into the same groups as
     all its close pairs would: each found member is asked once for those left."""
@@ -132,7 +137,7 @@ def _links_in_bucket(values: np.ndarray, distance: int) -> list[tuple[int, int]]
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             one = queue.pop()
-            near = np.bitwise_count(left ^ one) <= distance
+            near = _apart(left, one) <= distance
             links += [(one, other) for other in left[near]]
             queue += list(left[near])
             left = left[~near]
@@ -169,7 +174,7 @@ def links(fps: DataFrame, partitions: list[list[int]], thresholds: list[int], di
             while len(at):
                 at = at[at + step < len(keys)]
                 at = at[keys[at] == keys[at + step]]
-                hit = at[np.bitwise_count(values[at] ^ values[at + step]) <= distance]
+                hit = at[_apart(values[at], values[at + step]) <= distance]
                 a.append(values[hit])
                 b.append(values[hit + step])
                 step += 1
@@ -215,6 +220,7 @@ def groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that name their group: one document of each."""
-    kept = groups(docs, shingle, distance).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group: the one that names it. Rows without a
+    ``doc_id`` can't be told apart and stay, as do rows repeated under one id."""
+    copies = groups(docs, shingle, distance).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

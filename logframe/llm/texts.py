@@ -54,6 +54,18 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, ``others``: an
+    operator can then add columns of any name and :func:`unpack` the rest."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+
+
+def unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns again, in their order."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file's content; the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:

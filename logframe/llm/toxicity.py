@@ -70,7 +70,10 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
 
 def _picked(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
     """At most ``rows`` documents of ``ids``, picked by the hash of their id."""
-    few = ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    ids = ids.select("doc_id").where("doc_id is not null").distinct()
+    # of many ids only about four times as many as wanted are sorted
+    share = int(min(1.0, 4 * rows / max(1, ids.count())) * 2**31)
+    few = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) <= share).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")  # at most ``rows`` ids
 
 
@@ -165,4 +168,5 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``."""
-    return score(docs, train_on_labels(docs, labels)).where(F.col("score") < threshold).select(*docs.columns)
+    scored = score(texts.pack(docs), train_on_labels(docs, labels))
+    return texts.unpack(scored.where(F.col("score") < threshold), docs.columns)
