@@ -15,13 +15,8 @@ def empty_attrs() -> Column:
 def entries_to_map(entries: Column, key: str = "key", value: str = "value") -> Column:
     """Array of key/value structs to a map: the empty key is dropped and the
     last occurrence of a repeated key wins. NULL gives an empty map."""
-    arr = F.coalesce(entries, F.array())
-    kept = F.filter(
-        arr,
-        lambda e, i: (e[key] != "") & ~F.exists(
-            F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))),
-            lambda later: later[key] == e[key]),
-    )
+    # session.prepare makes maps keep a repeated key's last value, in one pass
+    kept = F.filter(F.coalesce(entries, F.array()), lambda e: e[key] != "")
     pairs = F.transform(kept, lambda e: F.struct(e[key].alias("key"), e[value].alias("value")))
     return F.coalesce(F.map_from_entries(pairs).cast(ATTRS_TYPE), empty_attrs())
 

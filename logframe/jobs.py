@@ -154,21 +154,9 @@ def late_arrivals(spark, tables):
     return upkeep.late_arrivals(_logs(spark, tables))
 
 
-def _full_span(logs: DataFrame) -> tuple:
-    """[first, last] event time of a table, for jobs that cover all of it."""
-    row = logs.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def log_viewer(spark, tables):
-    """The viewer over the table's whole span, unfiltered, with no search."""
-    logs = _logs(spark, tables)
-    lo, hi = _full_span(logs)
-    if lo is None:
-        return panels.log_viewer(logs)
-    scanned = logs.filter((F.col("timestamp") >= F.lit(lo))
-                          & (F.col("timestamp") < F.lit(hi + dt.timedelta(milliseconds=1))))
-    return panels.log_viewer(filters.search_messages(filters.filter_logs(scanned), None))
+    """The viewer over the whole table, unfiltered, with no search."""
+    return panels.log_viewer(filters.search_messages(filters.filter_logs(_logs(spark, tables)), None))
 
 
 # Saved views.
@@ -229,7 +217,12 @@ def _accept_and_quarantine(spark, name: str, judged: DataFrame, accepted, reject
 
 
 def validate_events(spark, tables):
-    return label_events(_logs(spark, tables))
+    """Write valid rows and rejects as two outputs; returns both, read back,
+    with the ``error`` of each row."""
+    out = work_path(spark, "validate_events")
+    (label_events(_logs(spark, tables)).withColumn("output", F.when(F.col("error").isNull(), "valid").otherwise("rejects"))
+     .write.partitionBy("output").parquet(out))
+    return spark.read.parquet(out).drop("output")
 
 
 def encode_events(spark, tables):
@@ -358,12 +351,12 @@ def _stored_copy(spark, tables) -> str:
 
 def scan_logs(spark, tables):
     """Scan a stored copy of the table over its whole span."""
-    logs = _logs(spark, tables)
-    lo, hi = _full_span(logs)
+    micros = F.unix_micros("timestamp")
+    span = _logs(spark, tables).agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     path = _stored_copy(spark, tables)
-    if lo is None:
+    if span["lo"] is None:
         return logtable.read_logs(spark, path)
-    return logtable.scan_logs(spark, path, start=lo, end=hi + dt.timedelta(milliseconds=1))
+    return logtable.scan_logs(spark, path, start=span["lo"], end=span["hi"] + 1)
 
 
 def append_logs(spark, tables):
@@ -387,7 +380,7 @@ def logs_compaction(spark, tables):
 
 def rebuild_logs_from_topic(spark, tables):
     path = work_path(spark, "rebuilt_logs")
-    topic_stream.rebuild_logs(_messages(spark, tables), path)
+    topic_stream.rebuild_logs(_messages(spark, tables), path, f"{path}_rejects")
     return logtable.read_logs(spark, path)
 
 

@@ -30,17 +30,21 @@ from pyspark.sql import functions as F
 
 # Value buckets per doubling: a bucket spans a factor of 2**(1/256).
 BUCKETS_PER_DOUBLING = 256
+# Above every finite double's bucket: infinity and NaN.
+LAST_BUCKET = 1025 * BUCKETS_PER_DOUBLING
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],
+def percentiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],
                       names: list[str]) -> DataFrame:
     """One row per group of ``keys`` holding at least one value > 0, with a
-    column per quantile. Values that are NULL or not > 0 are ignored."""
+    column per quantile. Values that are NULL or not > 0 are ignored; infinity
+    sorts after all numbers and NaN after infinity."""
     group = list(keys) or ["_g"]
     data = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).filter(F.col("_v") > 0)
     if not keys:
         data = data.withColumn("_g", F.lit(0))
-    data = data.withColumn("_b", F.floor(F.log2("_v") * BUCKETS_PER_DOUBLING).cast("int"))
+    data = data.withColumn("_b", F.when(F.isnan("_v") | (F.col("_v") == float("inf")), LAST_BUCKET)
+                           .otherwise(F.floor(F.log2("_v") * BUCKETS_PER_DOUBLING)).cast("int"))
     counts = data.groupBy(*group, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
     totals = counts.groupBy(*group, "_b").agg(F.sum("_n").alias("_bn"))
@@ -70,44 +74,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: lis
         F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi"),
         F.first(F.col("_pos") - F.floor("_pos")).alias("_f"))
     result = picked.groupBy(*group).agg(*[
-        F.max(F.when(F.col("_q") == i, F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))).alias(n)
+        F.max(F.when(F.col("_q") == i, F.when((F.col("_f") == 0) | (F.col("_lo") == F.col("_hi")), F.col("_lo"))
+                     .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")))).alias(n)
         for i, n in enumerate(names)])
-    return result.drop("_g") if not keys else result
-
-
-# Groups with more rows than this take the distributed path above; smaller
-# groups use Spark's percentile aggregate, which is fast when a group fits
-# one task comfortably.
-HOT_GROUP_ROWS = 5_000_000
-# At most this many hot groups are listed and broadcast; there can be no
-# more than rows / HOT_GROUP_ROWS of them.
-MAX_HOT_GROUPS = 100_000
-
-
-def _spark_percentiles(data: DataFrame, keys: list[str], quantiles: list[float], names: list[str]) -> DataFrame:
-    q = F.percentile("_v", F.array(*[F.lit(p) for p in quantiles]))
-    agg = data.groupBy(*keys).agg(q.alias("_q"))
-    return agg.select(*keys, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
-
-
-def percentiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float], names: list[str],
-                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Exact continuous percentiles of ``value`` > 0 per group of ``keys``
-    (the whole input when ``keys`` is empty), one row per group with at
-    least one such value. Groups above ``hot_rows`` rows are computed by
-    :func:`exact_percentiles`; the rest by Spark's percentile aggregate."""
-    data = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).filter(F.col("_v") > 0)
-    if not keys:
-        if data.count() > hot_rows:
-            return exact_percentiles(data, [], "_v", quantiles, names)
-        return _spark_percentiles(data, [], quantiles, names)
-    hot = data.groupBy(*keys).count().filter(F.col("count") > hot_rows).drop("count")
-    hot_keys = hot.limit(MAX_HOT_GROUPS + 1).collect()
-    if not hot_keys:
-        return _spark_percentiles(data, keys, quantiles, names)
-    if len(hot_keys) > MAX_HOT_GROUPS:
-        return exact_percentiles(data, keys, "_v", quantiles, names)
-    listed = F.broadcast(data.sparkSession.createDataFrame(hot_keys, hot.schema))
-    cold = _spark_percentiles(data.join(listed, keys, "left_anti"), keys, quantiles, names)
-    warm = exact_percentiles(data.join(listed, keys, "left_semi"), keys, "_v", quantiles, names)
-    return cold.unionByName(warm)
+    # without keys there is always one row, of NULLs when no value counts
+    return result if keys else result.agg(*[F.max(n).alias(n) for n in names])

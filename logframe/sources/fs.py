@@ -4,12 +4,16 @@ written folder into place and removing folders this library wrote."""
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -49,3 +53,33 @@ class Files:
 
     def is_file(self, path: str) -> bool:
         return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isFile())
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files in ``path`` (empty when it is absent)."""
+        if not self.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs(path).listStatus(self._path(path)) if s.isFile())
+
+    def publish(self, path: str, text: str) -> bool:
+        """Create a small file whole, in one step; False when it exists already."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs(path).create(self._path(draft), False)
+        stream.write(text.encode())
+        stream.close()
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs(path).getUri(), self._conf)
+        no_options = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            context.rename(self._path(draft), self._path(path), no_options)
+            return True
+        except Py4JJavaError:
+            self.delete(draft)
+            if self.exists(path):
+                return False
+            raise

@@ -1,22 +1,27 @@
 """The day-partitioned Parquet log table: append, scan, expiry, compaction.
 
-Layout: ``<table>/day=YYYY-MM-DD/batch=<batch id>/part-*.parquet``. Each
-append writes into a hidden staging folder (names starting with '_' are
-invisible to readers) and then moves each day's folder into place with one
-rename, so readers see a batch's rows for a day all at once or not at all.
-A batch written again under the same id replaces its own folders, which
-makes replayed micro-batches idempotent. Expiry drops whole expired days
-and rewrites only the boundary day; compaction rewrites a day's many small
-batch folders as a few large files sorted by (service, timestamp, id).
+Layout: ``<table>/day=YYYY-MM-DD/batch=<folder id>/part-*.parquet``, and under
+``<table>/_versions`` one small file for each version, which lists the folders
+that hold the table's rows. Readers take the folders of the newest version.
+Writers first write new folders, which no version lists yet, and then publish
+the next version in one step, so an append, an expiry or a compaction over any
+number of days shows all at once or not at all. A writer that finds the version
+taken starts from the newer one: it withdraws only the folders it has read, so
+rows appended in the meantime stay.
+
+A version also names the batches whose rows a compaction or expiry has taken
+over, so that such a batch, written again, isn't stored twice. Folders that no
+version lists are left to the operator (:func:`unused_folders`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.functions.times import as_utc, expires, utc_day
@@ -27,60 +32,91 @@ from logframe.session import prepare
 from logframe.sources.fs import Files
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-STAGING = "_staging"
-RETIRED = "_retired"
+VERSIONS, STAGING = "_versions", "_staging"
+_ROW_COLUMNS = LOG_COLUMNS + PROVENANCE_COLUMNS
 
 
 class InvalidBatch(ValueError):
     """A batch holds at least one event that fails validation."""
 
 
-def _is_partitioned(spark: SparkSession, path: str) -> bool:
-    return any(d.startswith("day=") for d in Files(spark).list_dirs(path))
+def _version(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number and content of the newest version: ``folders`` (folder to batch
+    id) and ``absorbed`` batch ids. An absent table has version 0."""
+    files, base = Files(spark), f"{path.rstrip('/')}/{VERSIONS}"
+    numbers = [int(f.removesuffix(".json")) for f in files.list_files(base) if f.endswith(".json")]
+    if not numbers:
+        return 0, {"folders": {}, "absorbed": []}
+    return max(numbers), json.loads(files.read_text(f"{base}/{max(numbers):012d}.json"))
+
+
+def _publish(spark: SparkSession, path: str, change) -> None:
+    """Make ``change(content)`` the next version, from the newest one there is."""
+    while True:
+        number, content = _version(spark, path)
+        if Files(spark).publish(f"{path.rstrip('/')}/{VERSIONS}/{number + 1:012d}.json", json.dumps(change(content))):
+            return
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that the newest version doesn't list: withdrawn ones, and those
+    of writes that failed or are still under way."""
+    files, live = Files(spark), _version(spark, path)[1]["folders"]
+    return [f"{day}/{batch}" for day in files.list_dirs(path) if day.startswith("day=")
+            for batch in files.list_dirs(f"{path.rstrip('/')}/{day}") if f"{day}/{batch}" not in live]
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORED_LOG_SCHEMA)
+    base = path.rstrip("/")
+    return spark.read.schema(STORED_LOG_SCHEMA).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
+
+
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    return Files(spark).exists(f"{path.rstrip('/')}/{VERSIONS}")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a stored table, day and batch included. An absent or
-    empty table reads as no rows."""
+    """Every column of a stored table, day and batch folder included. An absent
+    or empty table reads as no rows."""
     prepare(spark)
-    if not _is_partitioned(spark, path):
-        return spark.createDataFrame([], STORED_LOG_SCHEMA)
-    return spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path).parquet(path)
+    return _read_folders(spark, path, sorted(_version(spark, path)[1]["folders"]))
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """The 16 log columns of a stored table, or of a plain Parquet file of
     log rows, read with an explicit schema."""
     prepare(spark)
-    if _is_partitioned(spark, path) or not Files(spark).exists(path):
+    if _is_stored(spark, path) or not Files(spark).exists(path):
         return read_stored(spark, path).select(*LOG_COLUMNS)
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
 
 
+def _bound(value) -> Column:
+    """A time bound: a datetime, ISO text, or epoch microseconds, which also
+    reach times that Python's datetime can't hold."""
+    return F.timestamp_micros(F.lit(value)) if isinstance(value, int) else F.lit(as_utc(value))
+
+
 def scan_logs(spark: SparkSession, path: str, start=None, end=None, as_of=None) -> DataFrame:
     """Rows with start <= timestamp < end; by default the hour before
     ``as_of``. On a stored table the UTC day bounds are added, so only the
-    day folders the range overlaps are listed and read."""
+    day folders the range overlaps are read."""
     prepare(spark)
     if end is None:
         if as_of is None:
             raise ValueError("give end or as_of; the wall clock is never used")
         end = as_of
     if start is None:
-        start = _ts(end) - dt.timedelta(hours=1)
-    start_c, end_c = F.lit(_ts(start)), F.lit(_ts(end))
-    in_range = (F.col("timestamp") >= start_c) & (F.col("timestamp") < end_c)
-    if _is_partitioned(spark, path):
-        table = spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path).parquet(path)
-        days = (F.col("day") >= F.lit(_ts(start).date())) & (F.col("day") <= F.lit(_ts(end).date()))
-        return table.filter(days & in_range).select(*LOG_COLUMNS)
+        start = end - 3_600_000_000 if isinstance(end, int) else as_utc(end) - dt.timedelta(hours=1)
+    in_range = (F.col("timestamp") >= _bound(start)) & (F.col("timestamp") < _bound(end))
+    if _is_stored(spark, path):
+        days = (F.col("day") >= utc_day(_bound(start))) & (F.col("day") <= utc_day(_bound(end)))
+        return read_stored(spark, path).filter(days & in_range).select(*LOG_COLUMNS)
     return spark.read.schema(LOG_SCHEMA).parquet(path).filter(in_range).select(*LOG_COLUMNS)
 
 
-def _ts(value) -> dt.datetime:
-    return as_utc(value)
-
-
 def _file_count(spark: SparkSession, approx_bytes: int) -> int:
     return max(1, math.ceil(approx_bytes / TARGET_FILE_BYTES))
 
@@ -100,40 +136,57 @@ def _sorted_by_day(df: DataFrame, partitions: int | None) -> DataFrame:
     return grouped.sortWithinPartitions("day", "service", "timestamp", "id")
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | None,
-                 invalid: bool) -> int:
-    """Stage ``rows`` (log columns, provenance optional) by day, check them,
-    then move each day's folder into place as ``batch=<batch_id>``."""
+def _write_folders(rows: DataFrame, path: str, folder: str) -> list[str]:
+    """Write rows that have a ``day`` under a new batch folder of each day;
+    returns the folders. No reader sees them yet."""
+    files, base = Files(rows.sparkSession), path.rstrip("/")
+    stage, folders = f"{base}/{STAGING}/{folder}", []
+    try:
+        rows.write.partitionBy("day").parquet(stage)
+        for day in files.list_dirs(stage):
+            if day.startswith("day="):
+                files.rename(f"{stage}/{day}", f"{base}/{day}/batch={folder}")
+                folders.append(f"{day}/batch={folder}")
+    finally:
+        files.delete(stage)
+    return folders
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: str, partitions: int | None, invalid: bool,
+                 replace: bool = False) -> int:
+    """Write ``rows`` (log columns, provenance optional) as new folders, check
+    what was written and publish it; ``replace`` withdraws all other rows."""
     spark = rows.sparkSession
     prepare(spark)
-    files = Files(spark)
-    stage = f"{path.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:6]}"
-    staged = rows.withColumn("day", utc_day(F.col("timestamp")))
-    created = not files.exists(path)
+    if batch_id in _version(spark, path)[1]["absorbed"] and not replace:
+        return 0
+    files, base = Files(spark), path.rstrip("/")
+    created, folder, published = not files.exists(path), f"{batch_id}-{uuid.uuid4().hex[:8]}", False
+    folders: list[str] = []
     try:
-        _sorted_by_day(staged, partitions).write.mode("overwrite").partitionBy("day").parquet(stage)
-        # Count and check what was staged (four columns of it), so the check
-        # covers exactly the rows that would be moved into the table.
-        written = spark.read.schema(STORED_LOG_SCHEMA).parquet(stage)
+        staged = rows.withColumn("day", utc_day(F.col("timestamp")))
+        folders = _write_folders(_sorted_by_day(staged, partitions), path, folder)
+        # Count and check what was written (four columns of it), so the check
+        # covers exactly the rows that would be published.
         checks = [F.count(F.lit(1)).alias("rows")]
         if invalid:
             checks.append(F.count_if(event_error().isNotNull()).alias("invalid"))
-        result = written.agg(*checks).first().asDict()
+        result = _read_folders(spark, path, folders).agg(*checks).first().asDict()
         if result.get("invalid", 0):
             raise InvalidBatch(f"{result['invalid']} invalid event(s); nothing written")
-        for day_dir in files.list_dirs(stage):
-            if not day_dir.startswith("day="):
-                continue
-            target = f"{path.rstrip('/')}/{day_dir}/batch={batch_id}"
-            if files.exists(target):
-                _retire(files, path, f"{day_dir}/batch={batch_id}")
-            files.rename(f"{stage}/{day_dir}", target)
-        return int(result.get("rows", 0))
+        if folders or not created:
+            _publish(spark, path, lambda now: {
+                "folders": {f: b for f, b in now["folders"].items() if b != batch_id and not replace}
+                           | dict.fromkeys(folders, batch_id),
+                "absorbed": [] if replace else now["absorbed"]})
+            published = True
+        return int(result["rows"])
     finally:
-        if files.exists(stage):
-            files.delete(stage)
-        if created and not _is_partitioned(spark, path) and files.exists(path):
-            files.delete(path)
+        if not published:
+            for name in folders:
+                files.delete(f"{base}/{name}")
+            if created and files.exists(path):
+                files.delete(path)
 
 
 def _new_batch_id() -> str:
@@ -141,19 +194,21 @@ def _new_batch_id() -> str:
 
 
 def append_logs(events: DataFrame, path: str, batch_id: str | None = None,
-                partitions: int | None = None) -> int:
+                partitions: int | None = None, replace: bool = False) -> int:
     """Append one batch of events (the 15 event columns) to the table.
 
-    The batch is validated while it is written to staging; if any row fails,
-    the staged files are removed and :class:`InvalidBatch` is raised, leaving
+    The written rows are validated before they are published; if any fails,
+    the new files are removed and :class:`InvalidBatch` is raised, leaving
     the table unchanged. An empty batch writes nothing. Returns the number of
     rows appended. ``ingested_at`` is one write time for the whole batch.
-    Writing again under the same ``batch_id`` replaces that batch's rows.
+    Writing again under the same ``batch_id`` replaces that batch's rows, or
+    changes nothing once a compaction or expiry has rewritten them. With
+    ``replace`` the batch becomes the table's whole content.
     """
     kept = EVENT_COLUMNS + [c for c in PROVENANCE_COLUMNS if c in events.columns]
     rows = (events.select(*kept)
             .withColumn("ingested_at", F.date_trunc("millisecond", F.current_timestamp())))
-    return _write_batch(rows, path, batch_id or _new_batch_id(), partitions, invalid=True)
+    return _write_batch(rows, path, batch_id or _new_batch_id(), partitions, invalid=True, replace=replace)
 
 
 def import_logs(logs: DataFrame, path: str, batch_id: str | None = None,
@@ -165,88 +220,70 @@ def import_logs(logs: DataFrame, path: str, batch_id: str | None = None,
                         invalid=False)
 
 
-def _retire(files: Files, path: str, relative: str) -> None:
-    """Move a folder of the table under its hidden ``_retired`` folder.
+def _by_day(folders: dict) -> dict[str, list[str]]:
+    days: dict[str, list[str]] = {}
+    for folder in sorted(folders):
+        days.setdefault(folder.split("/")[0], []).append(folder)
+    return days
 
-    Readers skip folders whose names start with '_', so the rows vanish
-    from the table at once; the retired files themselves are left for the
-    storage's own clean-up rules (or an operator) to remove."""
-    base = path.rstrip("/")
-    files.rename(f"{base}/{relative}", f"{base}/{RETIRED}/{uuid.uuid4().hex[:10]}/{relative}")
 
+def _rewrite(spark: SparkSession, path: str, old: list[str], keep: Column | None = None) -> list[str]:
+    """The rows of a day's folders (those that ``keep`` holds for) as few files
+    sorted by (service, timestamp, id), in a new folder."""
+    rows = _read_folders(spark, path, old).select(*_ROW_COLUMNS, "day")
+    size = sum(Files(spark).size(f"{path.rstrip('/')}/{f}") for f in old)
+    packed = (rows.filter(keep) if keep is not None else rows).repartitionByRange(_file_count(spark, size), "service", "timestamp")
+    return _write_folders(packed.sortWithinPartitions("day", "service", "timestamp", "id"), path, f"packed-{uuid.uuid4().hex[:10]}")
 
-def _day_dirs(spark: SparkSession, path: str) -> list[str]:
-    return [d for d in Files(spark).list_dirs(path) if d.startswith("day=")]
 
+def _exchange(spark: SparkSession, path: str, old: list[str], new: list[str]) -> None:
+    """Publish ``new`` folders in place of the ``old`` ones."""
+    def change(now: dict) -> dict:
+        gone = {f: b for f, b in now["folders"].items() if f in set(old)}
+        return {"folders": {f: b for f, b in now["folders"].items() if f not in gone} | {f: "" for f in new},
+                "absorbed": sorted({*now["absorbed"], *gone.values()} - {""})}
 
-def _swap_day(spark: SparkSession, path: str, day_dir: str, rewritten: DataFrame, files_out: int) -> None:
-    """Write a day's new content to staging and move it into place."""
-    files = Files(spark)
-    run = uuid.uuid4().hex[:10]
-    base = path.rstrip("/")
-    stage = f"{base}/{STAGING}/{run}"
-    (rewritten.repartitionByRange(files_out, "service", "timestamp")
-     .sortWithinPartitions("service", "timestamp", "id")
-     .write.mode("overwrite").parquet(f"{stage}/{day_dir}/batch=compacted-{run}"))
-    _retire(files, path, day_dir)
-    files.rename(f"{stage}/{day_dir}", f"{base}/{day_dir}")
-    files.delete(stage)
+    _publish(spark, path, change)
+
+
+def _iso_day(day: dt.datetime) -> tuple[int, str]:
+    return day.year, f"{day:%m-%d}"
 
 
-def _read_day(spark: SparkSession, path: str, day_dir: str) -> DataFrame:
-    return (spark.read.schema(STORED_LOG_SCHEMA).option("basePath", path)
-            .parquet(f"{path.rstrip('/')}/{day_dir}").select(*LOG_COLUMNS))
+def _folder_day(day_dir: str) -> tuple[int, str]:
+    """Year and month-day of a day folder, for years of any length."""
+    year, month, day = day_dir.removeprefix("day=").replace("%2B", "").lstrip("+").rsplit("-", 2)
+    return int(year), f"{month}-{day}"
 
 
 def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
-    """Remove expired rows. Days wholly past retention are dropped as
-    folders; the one day that straddles the cut is rewritten."""
+    """Remove expired rows. Days wholly past retention are withdrawn as
+    folders; the one day that straddles the cut is rewritten. All of it is
+    published at once."""
     prepare(spark)
-    as_of = _ts(as_of)
-    cut = as_of - dt.timedelta(days=days)
-    files = Files(spark)
-    dropped, rewritten = [], []
-    for day_dir in _day_dirs(spark, path):
-        day = dt.date.fromisoformat(day_dir[4:])
-        last_second = dt.datetime(day.year, day.month, day.day, 23, 59, 59, tzinfo=dt.timezone.utc)
-        first_second = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        if last_second <= cut:
-            _retire(files, path, day_dir)
+    cut = as_utc(as_of) - dt.timedelta(days=days)
+    dropped, rewritten, old, new = [], [], [], []
+    for day_dir, folders in _by_day(_version(spark, path)[1]["folders"]).items():
+        if _folder_day(day_dir) < _iso_day(cut):
             dropped.append(day_dir)
-        elif first_second <= cut:
-            kept = _read_day(spark, path, day_dir).filter(~expires(F.col("timestamp"), as_of, days))
-            size = files.size(f"{path.rstrip('/')}/{day_dir}")
-            _swap_day(spark, path, day_dir, kept, _file_count(spark, size))
+            old += folders
+        elif _folder_day(day_dir) == _iso_day(cut):
             rewritten.append(day_dir)
+            old += folders
+            new += _rewrite(spark, path, folders, ~expires(F.col("timestamp"), as_of, days))
+    if old:
+        _exchange(spark, path, old, new)
     return {"dropped_days": dropped, "rewritten_days": rewritten}
 
 
 def compact_logs(spark: SparkSession, path: str, days=None) -> list[str]:
     """Rewrite the chosen days (all by default) as few files sorted by
-    (service, timestamp, id), keeping every row."""
+    (service, timestamp, id), keeping every row and column."""
     prepare(spark)
-    wanted = None if days is None else {f"day={_ts(d).date().isoformat()}" for d in days}
+    wanted = None if days is None else {_iso_day(as_utc(d)) for d in days}
     done = []
-    files = Files(spark)
-    for day_dir in _day_dirs(spark, path):
-        if wanted is not None and day_dir not in wanted:
-            continue
-        size = files.size(f"{path.rstrip('/')}/{day_dir}")
-        _swap_day(spark, path, day_dir, _read_day(spark, path, day_dir), _file_count(spark, size))
-        done.append(day_dir)
+    for day_dir, folders in _by_day(_version(spark, path)[1]["folders"]).items():
+        if wanted is None or _folder_day(day_dir) in wanted:
+            _exchange(spark, path, folders, _rewrite(spark, path, folders))
+            done.append(day_dir)
     return done
-
-
-def swap_in_days(spark: SparkSession, path: str, staged: str) -> None:
-    """Make the stored table at ``staged`` the content of ``path``: each of
-    its days replaces that day whole, and days it lacks are retired."""
-    files = Files(spark)
-    base = path.rstrip("/")
-    new_days = set(_day_dirs(spark, staged))
-    for day_dir in _day_dirs(spark, path):
-        if day_dir not in new_days:
-            _retire(files, path, day_dir)
-    for day_dir in sorted(new_days):
-        if files.exists(f"{base}/{day_dir}"):
-            _retire(files, path, day_dir)
-        files.rename(f"{staged.rstrip('/')}/{day_dir}", f"{base}/{day_dir}")

@@ -252,9 +252,9 @@ def promoted_attributes(records: DataFrame) -> DataFrame:
 
 def _surviving(entries: Column) -> Column:
     """Entries with a non-empty key that no later entry repeats."""
-    arr = F.coalesce(entries, F.array())
-    return F.filter(arr, lambda e, i: (e["key"] != "") & ~F.exists(
-        F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))), lambda later: later["key"] == e["key"]))
+    placed = F.transform(F.coalesce(entries, F.array()), lambda e, i: F.struct(e["key"], F.struct(i.alias("i"), e.alias("e"))))
+    last = F.map_values(F.map_from_entries(F.filter(placed, lambda p: p["key"] != "")))
+    return F.transform(F.sort_array(last), lambda p: p["e"])
 
 
 def attribute_rows(decoded: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ UNDECODABLE = "undecodable"
 
 _RFC3339 = (
     "^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\\.([0-9]+))?"
-    "(Z|[+-][0-9]{2}:[0-9]{2})$"
+    "(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 )
 
 
@@ -51,10 +51,13 @@ def rfc3339_to_time(text: Column) -> Column:
     clock = F.regexp_extract(text, _RFC3339, 2)
     frac = F.rpad(F.substring(F.regexp_extract(text, _RFC3339, 3), 1, 3), 3, "0")
     zone = F.regexp_extract(text, _RFC3339, 4)
-    zone = F.when(zone == "Z", F.lit("+00:00")).otherwise(zone)
-    normal = F.concat(date, F.lit("T"), clock, F.lit("."), frac, zone)
-    return F.when(text.rlike(_RFC3339),
-                  F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
+    number = lambda at: F.coalesce(F.substring(zone, at, 2).try_cast("int"), F.lit(0))
+    hours, minutes = number(2), number(5)
+    local = F.try_to_timestamp(F.concat(date, F.lit("T"), clock, F.lit("."), frac, F.lit("+00:00")),
+                               F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+    offset = F.when(F.startswith(zone, F.lit("-")), -1).otherwise(1) * (hours * 60 + minutes)
+    return F.when(text.rlike(_RFC3339) & (hours < 24) & (minutes < 60),
+                  F.timestamp_micros(F.unix_micros(local) - offset.cast("bigint") * 60_000_000))
 
 
 def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:

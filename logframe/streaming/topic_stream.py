@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from logframe.schema import BACKFILL_TOPIC, EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA, WRITE_AUDIT_SCHEMA
 from logframe.session import prepare, spread
 from logframe.sources import logtable, wire
-from logframe.sources.fs import Files
 from logframe.streaming import parquet_stream, run_to_end
 
 DEFAULT_TOPICS = [INGEST_TOPIC, BACKFILL_TOPIC]
@@ -83,7 +81,7 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
                 error = None
                 break
             except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"[:1000]
+                error = f"{type(exc).__name__}: {exc}"
                 if used < attempts:
                     time.sleep(pause_s)
         audit = _audit_row(spark, writer_name, batch_id, stats["topics"] or "", int(stats["events_in"]),
@@ -107,24 +105,17 @@ def run_topic_to_logs(spark: SparkSession, source: str, out: str, topics: list[s
 
 def rebuild_logs(messages: DataFrame, path: str, rejects_path: str | None = None) -> int:
     """Replace the table at ``path`` with every accepted message of the
-    given topic rows, in one batch. Each day is swapped in whole; days the
-    new content lacks are retired. Returns the number of rows stored."""
+    given topic rows, in one batch, published in one step. Returns the number
+    of rows stored."""
     spark = messages.sparkSession
     prepare(spark)
-    files = Files(spark)
     decoded = wire.decode_wire(messages).persist()
     try:
         if rejects_path:
             (decoded.filter(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "reason", "value")
              .write.mode("overwrite").parquet(rejects_path))
-        run = uuid.uuid4().hex[:10]
-        staged = f"{path.rstrip('/')}/{logtable.STAGING}/rebuild-{run}"
-        rows = logtable.append_logs(decoded.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS),
-                                    staged, batch_id="rebuild")
+        return logtable.append_logs(decoded.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS),
+                                    path, batch_id="rebuild", replace=True)
     finally:
         decoded.unpersist()
-    logtable.swap_in_days(spark, path, staged)
-    if files.exists(staged):
-        files.delete(staged)
-    return rows

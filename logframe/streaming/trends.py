@@ -46,6 +46,9 @@ def minute_contributions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return levels, durations
 
 
+DURATIONS = "bucket_start timestamp, duration double, n bigint, day date, batch string"
+
+
 def percentiles_from_counts(durations: DataFrame, keys: list[str]) -> DataFrame:
     """Exact continuous percentiles (p50, p95, p99) per group from
     (keys..., duration, n) counts of distinct values."""
@@ -101,8 +104,9 @@ def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         levels.unpersist()
     if not days:
         return
+    Files(spark).mkdirs(f"{base}/durations")  # absent while no row has a duration
     all_levels = spark.read.parquet(f"{base}/level_counts").filter(F.col("day").isin(days))
-    all_durations = spark.read.parquet(f"{base}/durations").filter(F.col("day").isin(days))
+    all_durations = spark.read.schema(DURATIONS).parquet(f"{base}/durations").filter(F.col("day").isin(days))
     stage = f"{base}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
     (trends_of(all_levels, all_durations).repartition("day")
      .write.mode("overwrite").partitionBy("day").parquet(stage))

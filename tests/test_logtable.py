@@ -91,8 +91,64 @@ def test_compaction_keeps_every_row_in_order(spark, scratch):
     after = logtable.read_stored(spark, path)
     assert sorted(map(tuple, after.select(*[c for c in after.columns if c not in ("attrs", "day", "batch", "request_key", "record_index")]).collect())) == before
     day_dir = os.path.join(path, "day=2026-10-01")
-    batches = [d for d in os.listdir(day_dir) if d.startswith("batch=")]
+    withdrawn = logtable.unused_folders(spark, path)
+    batches = [d for d in os.listdir(day_dir) if d.startswith("batch=") and f"day=2026-10-01/{d}" not in withdrawn]
     assert len(batches) == 1
     rows = spark.read.parquet(os.path.join(day_dir, batches[0])).collect()
     keys = [(r["service"], r["timestamp"], r["id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_append_during_compaction_and_expiry_stays(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "logs")
+    logtable.append_logs(frame(spark, event(D1, id_=1)), path)
+    publish, late = logtable._exchange, iter([2, 3])
+
+    def interrupted(*args):
+        logtable.append_logs(frame(spark, event(D1, id_=next(late))), path)
+        publish(*args)
+
+    monkeypatch.setattr(logtable, "_exchange", interrupted)
+    logtable.compact_logs(spark, path)
+    assert logtable.read_logs(spark, path).count() == 2
+    logtable.expire_logs(spark, path, D1 + dt.timedelta(days=30, seconds=5))
+    assert [int(r["id"]) for r in logtable.read_logs(spark, path).collect()] == [3]
+
+
+def test_crash_before_publishing_changes_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "logs")
+    logtable.append_logs(frame(spark, event(D1), event(D2)), path)
+    monkeypatch.setattr(logtable, "_publish", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+    for job in (lambda: logtable.compact_logs(spark, path), lambda: logtable.append_logs(frame(spark, event(D1)), path)):
+        with pytest.raises(KeyboardInterrupt):
+            job()
+        assert logtable.read_logs(spark, path).count() == 2
+    assert len(logtable.unused_folders(spark, path)) == 1
+
+
+def test_batches_written_again(spark, scratch):
+    path = os.path.join(scratch, "logs")
+    logtable.append_logs(frame(spark, event(D1), event(D2)), path, batch_id="b")
+    logtable.append_logs(frame(spark, event(D1)), path, batch_id="b")
+    assert logtable.read_logs(spark, path).count() == 1
+    logtable.compact_logs(spark, path)
+    logtable.append_logs(frame(spark, event(D1)), path, batch_id="b")
+    assert logtable.read_logs(spark, path).count() == 1
+
+
+def test_compaction_keeps_where_events_came_from(spark, scratch):
+    path = os.path.join(scratch, "logs")
+    marked = frame(spark, event(D1)).withColumn("request_key", F.lit("k")).withColumn("record_index", F.lit(3))
+    logtable.append_logs(marked, path)
+    logtable.compact_logs(spark, path)
+    row = logtable.read_stored(spark, path).first()
+    assert (row["request_key"], row["record_index"]) == ("k", 3)
+
+
+def test_far_future_events_survive_upkeep(spark, scratch):
+    path = os.path.join(scratch, "logs")
+    far = frame(spark, event(D1)).withColumn("timestamp", F.timestamp_micros(F.lit(316_530_000_000_000_000)))
+    logtable.append_logs(far.union(frame(spark, event(D1))), path)
+    logtable.expire_logs(spark, path, dt.datetime(2027, 1, 1))
+    assert logtable.read_logs(spark, path).select(F.year("timestamp")).first()[0] == 12000
+    assert logtable.scan_logs(spark, path, start=0, end=2**62).count() == 1

@@ -13,14 +13,14 @@ from logframe.session import prepare
 from logframe.sources import gateway, otlp, otlp_codec
 
 ARRIVAL = dt.datetime(2026, 10, 5, 12, 0, 0, 987654, tzinfo=dt.timezone.utc)
-T0 = 1733054400000000000  # 2024-12-01 12:00:00 UTC in nanoseconds
+T0 = 1790000000000000000  # 2026-09-21 14:13:20 UTC in nanoseconds
 
 
 def kv(key, **value):
     return {"key": key, "value": value}
 
 
-def record(body="payment failed", attrs=(), severity_text="ERROR", severity_number=None, time=T0):
+def record(body="lift door stuck", attrs=(), severity_text="ERROR", severity_number=None, time=T0):
     rec = {"timeUnixNano": str(time), "severityText": severity_text, "body": {"stringValue": body},
            "attributes": list(attrs)}
     if severity_number is not None:
@@ -30,8 +30,8 @@ def record(body="payment failed", attrs=(), severity_text="ERROR", severity_numb
 
 def request(*records, resource=None):
     resource = resource if resource is not None else [
-        kv("service.name", stringValue="checkout"), kv("host.name", stringValue="node-1"),
-        kv("deployment.environment", stringValue="staging")]
+        kv("service.name", stringValue="lifts"), kv("host.name", stringValue="shaft-9"),
+        kv("deployment.environment", stringValue="tower")]
     return {"resourceLogs": [{"resource": {"attributes": resource},
                               "scopeLogs": [{"scope": {"name": "s"}, "logRecords": list(records)}]}]}
 
@@ -63,14 +63,14 @@ def outcomes(spark, rows):
 
 
 def test_one_record_maps_to_one_event(spark):
-    req = request(record(attrs=[kv("http.request.method", stringValue="POST"), kv("url.path", stringValue="/pay"),
-                                kv("http.response.status_code", intValue="500"), kv("traceId", stringValue="abc")]))
+    req = request(record(attrs=[kv("http.request.method", stringValue="DELETE"), kv("url.path", stringValue="/doors/12"),
+                                kv("http.response.status_code", intValue="409"), kv("car", stringValue="east")]))
     [e] = events(spark, json_rows(req))
-    assert (e["service"], e["host"], e["environment"]) == ("checkout", "node-1", "staging")
-    assert (e["request_method"], e["request_path"], e["response_status"]) == ("POST", "/pay", 500)
-    assert e["log_level"] == "ERROR" and e["message"] == "payment failed"
-    assert e["timestamp"] == dt.datetime(2024, 12, 1, 12, 0, 0)
-    assert e["attrs"]["traceId"] == "abc" and e["attrs"]["service.name"] == "checkout"
+    assert (e["service"], e["host"], e["environment"]) == ("lifts", "shaft-9", "tower")
+    assert (e["request_method"], e["request_path"], e["response_status"]) == ("DELETE", "/doors/12", 409)
+    assert e["log_level"] == "ERROR" and e["message"] == "lift door stuck"
+    assert e["timestamp"] == dt.datetime(2026, 9, 21, 14, 13, 20)
+    assert e["attrs"]["car"] == "east" and e["attrs"]["service.name"] == "lifts"
     assert int(e["id"]) == 0
 
 
@@ -101,7 +101,7 @@ def test_promotion_falls_through_unreadable_values(spark):
     [e] = events(spark, json_rows(req))
     assert e["response_status"] == 404
     assert e["response_duration_ms"] == 12.5
-    assert e["service"] == "checkout"
+    assert e["service"] == "lifts"
 
 
 def test_value_text(spark):
@@ -141,3 +141,12 @@ def test_undecodable_bodies(spark):
 def test_zero_time_is_arrival_time(spark):
     [e] = events(spark, json_rows(request(record(time=0))))
     assert e["timestamp"] == dt.datetime(2026, 10, 5, 12, 0, 0, 987000)
+
+
+def test_a_record_of_very_many_attributes_maps_in_one_pass(spark):
+    import time
+    many = [kv(f"key-{i}", intValue=str(i)) for i in range(60_000)] + [kv("key-5", stringValue="last")]
+    rows, began = [("otlp_http", "application/x-protobuf", as_protobuf(request(record(attrs=many))))], time.time()
+    [e] = events(spark, rows)
+    assert e["attrs"]["key-5"] == "last" and len(e["attrs"]) == 60_003
+    assert time.time() - began < 60

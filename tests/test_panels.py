@@ -1,4 +1,4 @@
-"""Dashboard panels on the five-row dashboard seed (made-up rows)."""
+"""Dashboard panels on five rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ import pytest
 from logframe.plans import panels
 from logframe.schema import LOG_SCHEMA
 
-SEED = [("INFO", 200, 45.5, "api-gateway", "/health"), ("INFO", 201, 120.0, "user-service", "/api/users"),
-        ("WARN", 404, 80.2, "api-gateway", "/api/missing"), ("ERROR", 500, 250.7, "user-service", "/api/users"),
-        ("FATAL", 502, 900.1, "payments", "/api/charge")]
+SEED = [("FATAL", 508, 1000.0, "garden", "/pump"), ("INFO", 204, 10.0, "lifts", "/doors/1"),
+        ("WARN", 429, 30.0, "lifts", "/doors/2"), ("INFO", 304, 20.0, "printing", "/trays"),
+        ("ERROR", 503, 40.0, "printing", "/trays")]
 
 
 @pytest.fixture()
@@ -27,12 +27,12 @@ def test_stat_row(seed):
     r = panels.dashboard_overview(seed).first()
     assert (r["total"], r["errors"], r["services"]) == (5, 2, 3)
     assert r["error_rate_pct"] == pytest.approx(40.0)
-    assert r["p95_ms"] == pytest.approx(770.22)
+    assert r["p95_ms"] == pytest.approx(808.0)
 
 
 def test_latency_percentiles(seed):
     [r] = panels.latency_percentiles(seed).collect()
-    assert (r["p50_ms"], r["p95_ms"], r["p99_ms"]) == pytest.approx((120.0, 770.22, 874.124))
+    assert (r["p50_ms"], r["p95_ms"], r["p99_ms"]) == pytest.approx((30.0, 808.0, 961.6))
 
 
 def test_empty_input(spark):
@@ -43,7 +43,7 @@ def test_empty_input(spark):
 
 def test_rankings(seed):
     top = [(r["rank"], r["service"], r["rows"]) for r in panels.top_services(seed).orderBy("rank").collect()]
-    assert top == [(1, "api-gateway", 2), (2, "user-service", 2), (3, "payments", 1)]
+    assert top == [(1, "lifts", 2), (2, "printing", 2), (3, "garden", 1)]
     slow = [r["request_path"] for r in panels.slowest_paths(seed).orderBy("rank").collect()]
-    assert slow[0] == "/api/charge"
+    assert slow[0] == "/pump"
     assert panels.distinct_statuses(seed).first()["statuses"] == 5

@@ -60,3 +60,11 @@ def test_message_rules(spark):
                    4: "timestamp is required", 5: "undecodable", 6: "undecodable", 7: None}
     [first] = wire.decode_wire(message_rows(spark, "{" + base + "}")).collect()
     assert first["timestamp"] == dt.datetime(2026, 10, 1, 8, 0, 0, 123000)
+
+
+def test_edges_of_rfc3339(spark):
+    from logframe.sources.wire import rfc3339_to_time
+    texts = ["2026-10-05T12:00:00Z\n", "2026-10-05T12:00:00+23:00", "2026-10-05T12:00:00.5-01:30", "2026-10-05T12:00:00+24:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [str(r[0]) for r in df.select(rfc3339_to_time(df["t"])).collect()]
+    assert got == ["None", "2026-10-04 13:00:00", "2026-10-05 13:30:00.500000", "None"]
