@@ -100,7 +100,7 @@ def _telling(positive: np.ndarray, unlabelled: np.ndarray, least_z: float, later
 
 
 def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000, unlabelled: int = 16000,
-          candidates: int = 2000, least_z: float = 4.0) -> Model:
+          candidates: int = 400, least_z: float = 4.0) -> Model:
     """Fit a model to ``docs`` (unlabelled) and those named by ``toxic``.
 
     It learns from bounded samples: ``positives`` toxic texts and ``unlabelled``
@@ -129,12 +129,12 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000
     ahead = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(F.col("p") / n_p + F.col("u") / n_u)
     names = [r["word"] for r in counts.where("p > 1").orderBy(F.desc(ahead * F.sqrt(F.col("p"))), "word")
              .select("word").limit(candidates).collect()]
-    rows = sample.select("toxic", F.array_intersect("words", F.lit(names or [""])).alias("words")).collect()
+    rows = sample.select("toxic", F.array_intersect("words", F.lit(names or [""])).alias("words")).toArrow()
     column = {w: i for i, w in enumerate(names)}
     matrix = np.zeros((len(rows), len(names)), dtype=bool)
-    for i, row in enumerate(rows):
-        matrix[i, [column[w] for w in row["words"]]] = True
-    marked = np.array([r["toxic"] for r in rows])
+    for i, found in enumerate(rows["words"]):
+        matrix[i, [column[w] for w in found.as_py()]] = True
+    marked = rows["toxic"].to_numpy()
     taken = _telling(matrix[marked], matrix[~marked], least_z) if names else []
     if not taken:
         return Model(base, {})
