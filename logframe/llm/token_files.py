@@ -30,7 +30,7 @@ _LAYOUT = {
     "parquet.page.row.count.limit": "1000",
 }
 #: Words whose ids a Python worker remembers before it starts afresh.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
