@@ -150,6 +150,10 @@ def retention_preview(spark, tables):
     return upkeep.retention_preview(_logs(spark, tables), SAMPLE_AS_OF)
 
 
+def duplicate_writes(spark, tables):
+    return writer.duplicate_writes(spark.read.parquet(f"{tables.rstrip('/')}/batch_rows.parquet"))
+
+
 def late_arrivals(spark, tables):
     return upkeep.late_arrivals(_logs(spark, tables))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logframe.schema import EVENT_COLUMNS
+
 def _ok():
     """Flushes whose write succeeded."""
     return ~F.col("write_failed")
@@ -38,3 +40,21 @@ def writer_health(audit: DataFrame) -> DataFrame:
         _sum(F.when(_ok(), F.col("events_written"))).alias("events_written"),
         _sum(F.col("decode_errors")).alias("decode_errors"),
         F.max("flushed_at").alias("last_flushed_at"))
+
+
+def duplicate_writes(batch_rows: DataFrame) -> DataFrame:
+    """Per writer batch that was written again: its rows, how many of them
+    repeat an event of an earlier write, and when its writes were.
+
+    Events are equal when all their columns are, attributes in any order; one
+    write may hold an event twice without repeating it."""
+    batch = ["writer", "batch_id"]
+    event = [*batch, *EVENT_COLUMNS]
+    rows = batch_rows.withColumn("attrs", F.sort_array(F.map_entries("attrs")))
+    events = (rows.groupBy(*event, "ingested_at").agg(F.count("*").alias("n"))
+              .groupBy(*event).agg(F.sum("n").alias("n"), F.min_by("n", "ingested_at").alias("first")))
+    counts = events.groupBy(*batch).agg(F.sum("n").alias("rows"), F.sum(F.col("n") - F.col("first")).alias("repeats"))
+    writes = batch_rows.groupBy(*batch).agg(
+        F.count_distinct("ingested_at").alias("writes"), F.min("ingested_at").alias("first_written_at"),
+        F.max("ingested_at").alias("last_written_at"))
+    return counts.filter(F.col("repeats") > 0).join(writes, batch)
