@@ -24,6 +24,7 @@ from logframe.operators.validate import label_events
 from logframe.plans import panels, upkeep, views, writer
 from logframe.session import prepare, spread, work_path
 from logframe.sources import gateway, logtable, otlp, rest, wire
+from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
 
 # Retention as of this time in the sample jobs: the table's own span ends
@@ -207,16 +208,13 @@ def filter_options(spark, tables):
 def _accept_and_quarantine(spark, name: str, judged: DataFrame, accepted, rejected) -> DataFrame:
     """Write both outputs of one judgement and return the accepted rows.
 
-    The judged frame is kept for the two writes, so every row is decoded
-    once; the accepted rows are returned as written, which also cuts the
-    lineage back to the decode."""
+    The judged rows are written once and both outputs read them from there,
+    so every row is decoded once; the accepted rows are returned as written,
+    which also cuts the lineage back to the decode."""
     out = work_path(spark, name)
-    judged = judged.persist()
-    try:
+    with written_once(judged, f"{name}-judged") as judged:
         rejected(judged).write.mode("overwrite").parquet(f"{out}/rejects")
         accepted(judged).write.mode("overwrite").parquet(f"{out}/accepted")
-    finally:
-        judged.unpersist()
     return spark.read.parquet(f"{out}/accepted")
 
 

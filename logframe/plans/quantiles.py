@@ -35,17 +35,18 @@ LAST_BUCKET = 1025 * BUCKETS_PER_DOUBLING
 
 
 def percentiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],
-                      names: list[str]) -> DataFrame:
+                names: list[str], weight: str | None = None) -> DataFrame:
     """One row per group of ``keys`` holding at least one value > 0, with a
-    column per quantile. Values that are NULL or not > 0 are ignored; infinity
+    column per quantile. A row counts ``weight`` times, or once. Values that are NULL or not > 0 are ignored; infinity
     sorts after all numbers and NaN after infinity."""
     group = list(keys) or ["_g"]
-    data = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).filter(F.col("_v") > 0)
+    data = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v"),
+                     (F.col(weight) if weight else F.lit(1)).alias("_times")).filter(F.col("_v") > 0)
     if not keys:
         data = data.withColumn("_g", F.lit(0))
     data = data.withColumn("_b", F.when(F.isnan("_v") | (F.col("_v") == float("inf")), LAST_BUCKET)
                            .otherwise(F.floor(F.log2("_v") * BUCKETS_PER_DOUBLING)).cast("int"))
-    counts = data.groupBy(*group, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = data.groupBy(*group, "_b", "_v").agg(F.sum("_times").alias("_n"))
 
     totals = counts.groupBy(*group, "_b").agg(F.sum("_n").alias("_bn"))
     in_group = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

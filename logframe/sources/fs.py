@@ -5,9 +5,13 @@ written folder into place and removing folders this library wrote."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from logframe.session import work_path
 
 
 class Files:
@@ -83,3 +87,18 @@ class Files:
             if self.exists(path):
                 return False
             raise
+
+
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as written to a new folder on shared storage, for a run that
+    derives several outputs from it. Nothing is computed twice, each output
+    reads only its own columns, and a lost executor takes no rows with it. The
+    folder is removed when the run is done."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        Files(spark).delete(path)

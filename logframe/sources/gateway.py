@@ -22,6 +22,7 @@ from logframe.operators.rows import keep
 from logframe.schema import EVENT_COLUMNS
 from logframe.session import spread
 from logframe.sources import logtable, otlp
+from logframe.sources.fs import written_once
 from logframe.sources.rest import decode_rest
 
 OUTCOME_COLUMNS = ["request_key", "protocol", "received_at", "result", "status", "error",
@@ -159,11 +160,9 @@ def write_ingest(ingest: Ingest, out: str, batch_id: str) -> int:
 
 def run_ingest(requests: DataFrame, out: str, batch_id: str = "all") -> int:
     """Judge and write every request once (see :func:`write_ingest`)."""
-    ingest = ingest_requests(spread(requests)).persist()
-    try:
-        return write_ingest(ingest, out, batch_id)
-    finally:
-        ingest.unpersist()
+    ingest = ingest_requests(spread(requests))
+    with written_once(ingest.rest, "judged-rest") as rest, written_once(ingest.otlp, "judged-otlp") as judged:
+        return write_ingest(Ingest(rest, judged), out, batch_id)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:

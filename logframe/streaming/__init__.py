@@ -17,11 +17,14 @@ from logframe.session import prepare
 from logframe.sources.fs import Files
 
 
-def parquet_stream(spark: SparkSession, schema: StructType, source: str, files_per_trigger: int) -> DataFrame:
-    """Parquet files arriving in a folder, read as a stream with an explicit
-    schema, at most ``files_per_trigger`` files per micro-batch. ``source``
-    may also name one file; its folder is then watched for that name only."""
+def open_stream(spark: SparkSession, schema: StructType, source: str | DataFrame, files_per_trigger: int) -> DataFrame:
+    """``source`` as a stream: a streaming DataFrame with the columns of
+    ``schema`` is taken as it is, whatever it reads from. A folder is watched
+    for Parquet files, at most ``files_per_trigger`` per micro-batch; the name
+    of one file watches its folder for that name only."""
     prepare(spark)
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if Files(spark).is_file(source):
         folder, _, name = source.rstrip("/").rpartition("/")
@@ -29,11 +32,14 @@ def parquet_stream(spark: SparkSession, schema: StructType, source: str, files_p
     return reader.parquet(source)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
-    """Start a stream with an available-now trigger and wait until it has
-    processed everything present at start; errors are raised here."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream. Without ``every`` it processes what is present at start;
+    this call waits for that and raises its errors. With an interval such as
+    "10 seconds" the query keeps running, one micro-batch per interval, and is
+    returned at once for the caller to await or stop."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query

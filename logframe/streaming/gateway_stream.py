@@ -17,29 +17,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logframe.functions.numbers import leading_float
 from logframe.functions.maps import merge_maps
 from logframe.schema import EVENT_COLUMNS, GATEWAY_REQUESTS_SCHEMA, INGEST_TOPIC
 from logframe.session import spread
 from logframe.sources import gateway, otlp, wire
-from logframe.streaming import parquet_stream, run_to_end
+from logframe.streaming import open_stream, run
 
 FILES_PER_TRIGGER = 64
 PUBLISH_FAILED = "publish failed"
 
 
-def requests_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def requests_stream(spark: SparkSession, source: str | DataFrame, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Received requests as a stream, read with their explicit schema."""
-    return parquet_stream(spark, GATEWAY_REQUESTS_SCHEMA, source, files_per_trigger)
+    return open_stream(spark, GATEWAY_REQUESTS_SCHEMA, source, files_per_trigger)
 
 
-def run_ingest_stream(spark: SparkSession, source: str, out: str,
-                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Ingest every request present at start; resumable from ``<out>/_checkpoint``."""
+def run_ingest_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER, every: str | None = None) -> StreamingQuery:
+    """Ingest every request; resumable from ``<out>/_checkpoint``."""
     writer = requests_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
         lambda df, epoch: gateway.run_ingest(df, out, batch_id=f"stream-{epoch}"))
-    run_to_end(writer, f"{out}/_checkpoint")
+    return run(writer, f"{out}/_checkpoint", every)
 
 
 def _finite(x):
@@ -93,12 +94,12 @@ def publish_batch(batch: DataFrame, batch_id: int, out: str, topic: str = INGEST
         ingest.unpersist()
 
 
-def run_publish_stream(spark: SparkSession, source: str, out: str,
-                       files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Publish every accepted request present at start; resumable."""
+def run_publish_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                       files_per_trigger: int = FILES_PER_TRIGGER, every: str | None = None) -> StreamingQuery:
+    """Publish every accepted request; resumable."""
     writer = requests_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
         lambda df, epoch: publish_batch(df, epoch, out))
-    run_to_end(writer, f"{out}/_checkpoint")
+    return run(writer, f"{out}/_checkpoint", every)
 
 
 def read_published(spark: SparkSession, out: str) -> DataFrame:
@@ -106,22 +107,23 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _publish_counters(counts: DataFrame, batch_id: int, out: str) -> None:
-    long = gateway.counters_long(counts)
-    long.write.mode("overwrite").parquet(f"{out.rstrip('/')}/counters")
-    (long.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    """Each batch adds its own folder, so readers always find the last values."""
+    (gateway.counters_long(counts).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").parquet(f"{out.rstrip('/')}/counter_history/batch={batch_id}"))
 
 
-def run_counters_stream(spark: SparkSession, source: str, out: str,
-                        files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+def run_counters_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER, every: str | None = None) -> StreamingQuery:
     """Running gateway counters: a one-row streaming aggregate whose state
     is checkpointed, so restarts neither lose nor double-count requests."""
     outcomes = gateway.ingest_requests(requests_stream(spark, source, files_per_trigger)).outcomes
     counts = gateway.counter_values(outcomes)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda df, epoch: _publish_counters(df, epoch, out))
-    run_to_end(writer, f"{out}/_checkpoint")
+    return run(writer, f"{out}/_checkpoint", every)
 
 
 def read_counters(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/counters")
+    """The counters after the latest micro-batch."""
+    return (spark.read.parquet(f"{out.rstrip('/')}/counter_history")
+            .groupBy("counter").agg(F.max_by("value", "batch_id").alias("value")))

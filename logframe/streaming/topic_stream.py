@@ -3,9 +3,8 @@
 The topics arrive as a folder of Parquet files with Kafka's columns
 (topic, partition, offset, timestamp, key, value). The file source reads
 them from the earliest file on the first run and resumes from its
-checkpoint; with a Kafka cluster the same code takes
-``spark.readStream.format("kafka")`` with ``subscribe`` and
-``startingOffsets=earliest`` instead.
+checkpoint. Every job here also takes a streaming DataFrame with those
+columns as its source, such as one read from a broker.
 
 The writer decodes each micro-batch on the executors, sends rejects to
 their own folder, appends accepted events to the day-partitioned log table
@@ -22,11 +21,13 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logframe.schema import BACKFILL_TOPIC, EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA, WRITE_AUDIT_SCHEMA
 from logframe.session import prepare, spread
 from logframe.sources import logtable, wire
-from logframe.streaming import parquet_stream, run_to_end
+from logframe.sources.fs import written_once
+from logframe.streaming import open_stream, run
 
 DEFAULT_TOPICS = [INGEST_TOPIC, BACKFILL_TOPIC]
 WRITE_ATTEMPTS = 3
@@ -35,20 +36,20 @@ RETRY_PAUSE_S = 0.2
 FILES_PER_TRIGGER = 64
 
 
-def subscribe(spark: SparkSession, source: str, topics: list[str] | None = None,
+def subscribe(spark: SparkSession, source: str | DataFrame, topics: list[str] | None = None,
               files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The listed topics (all ingestion topics by default) as one stream of
     (topic, partition, offset, timestamp, value), NULL values included."""
     topics = list(topics or DEFAULT_TOPICS)
-    stream = parquet_stream(spark, TOPIC_SCHEMA, source, files_per_trigger)
+    stream = open_stream(spark, TOPIC_SCHEMA, source, files_per_trigger)
     return stream.filter(F.col("topic").isin(topics)).select("topic", "partition", "offset", "timestamp", "value")
 
 
-def run_subscribe(spark: SparkSession, source: str, topics: list[str] | None, out: str) -> DataFrame:
+def run_subscribe(spark: SparkSession, source: str | DataFrame, topics: list[str] | None, out: str) -> DataFrame:
     """Copy the topics' messages to ``<out>/messages`` through the exactly-once
     file sink and return them."""
     writer = subscribe(spark, source, topics).writeStream.format("parquet").option("path", f"{out}/messages")
-    run_to_end(writer, f"{out}/_checkpoint")
+    run(writer, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/messages")
 
 
@@ -60,8 +61,10 @@ def _audit_row(spark: SparkSession, writer_name: str, batch_id: int, topics: str
 
 
 def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
-                attempts: int = WRITE_ATTEMPTS, pause_s: float = RETRY_PAUSE_S) -> None:
-    """Decode one batch of messages and store it (see the module notes)."""
+                attempts: int = WRITE_ATTEMPTS, pause_s: float = RETRY_PAUSE_S, stop_on_reject: bool = False) -> None:
+    """Decode one batch of messages and store it (see the module notes). With
+    ``stop_on_reject``, a message that can't be decoded stops the stream before
+    anything of its batch is stored."""
     spark = batch.sparkSession
     base = out.rstrip("/")
     decoded = wire.decode_wire(spread(batch)).persist()
@@ -73,6 +76,9 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
             F.count_if(F.col("reason").isNull()).alias("events_in"),
             F.count_if(F.col("reason").isNotNull()).alias("decode_errors"),
             F.array_join(F.array_sort(F.collect_set("topic")), ",").alias("topics")).first()
+        if stop_on_reject and stats["decode_errors"]:
+            raise ValueError(f"batch {batch_id}: {stats['decode_errors']} messages can't be decoded, "
+                             f"see {base}/rejects/batch={batch_id}")
         events = decoded.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         written, error, used = 0, None, 0
         for used in range(1, attempts + 1):
@@ -93,14 +99,15 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
         decoded.unpersist()
 
 
-def run_topic_to_logs(spark: SparkSession, source: str, out: str, topics: list[str] | None = None,
-                      writer_name: str = "writer-0", files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Consume the topics to the end of what is present and store them under
-    ``<out>/logs`` (rejects and audit beside it)."""
+def run_topic_to_logs(spark: SparkSession, source: str | DataFrame, out: str, topics: list[str] | None = None,
+                      writer_name: str = "writer-0", files_per_trigger: int = FILES_PER_TRIGGER,
+                      every: str | None = None, stop_on_reject: bool = False) -> StreamingQuery:
+    """Consume the topics and store them under ``<out>/logs`` (rejects and audit
+    beside it); see :func:`logframe.streaming.run` for ``every``."""
     stream = subscribe(spark, source, topics, files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, epoch: store_batch(df, epoch, out, writer_name))
-    run_to_end(writer, f"{out}/_checkpoint")
+        lambda df, epoch: store_batch(df, epoch, out, writer_name, stop_on_reject=stop_on_reject))
+    return run(writer, f"{out}/_checkpoint", every)
 
 
 def rebuild_logs(messages: DataFrame, path: str, rejects_path: str | None = None) -> int:
@@ -109,13 +116,10 @@ def rebuild_logs(messages: DataFrame, path: str, rejects_path: str | None = None
     of rows stored."""
     spark = messages.sparkSession
     prepare(spark)
-    decoded = wire.decode_wire(messages).persist()
-    try:
+    with written_once(wire.decode_wire(messages), "decoded-topic") as decoded:
         if rejects_path:
             (decoded.filter(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "reason", "value")
              .write.mode("overwrite").parquet(rejects_path))
         return logtable.append_logs(decoded.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS),
                                     path, batch_id="rebuild", replace=True)
-    finally:
-        decoded.unpersist()

@@ -10,8 +10,8 @@ Both are exact and add up across batches, so no row is ever held in state
 and late rows simply add to their own day. After the contributions are
 written, the trends of only the days the batch touched are recomputed from
 those days' contributions and swapped in per day. Exact percentiles come
-from the duration counts: a running count per minute locates the ranks
-floor(p*(n-1)) and ceil(p*(n-1)), which are interpolated linearly.
+from the duration counts (:mod:`logframe.plans.quantiles`). Days are written
+with a rebalance, so a busy day is split over several tasks.
 
 A replayed batch overwrites its own contributions (same batch id) and
 recomputes the same days, so it is idempotent. No watermark is used.
@@ -21,15 +21,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logframe.functions.levels import is_error_level
 from logframe.functions.times import bucket_start, utc_day
-from logframe.plans.panels import QUANTILES
+from logframe.plans.panels import PERCENTILE_NAMES, QUANTILES
+from logframe.plans.quantiles import percentiles
 from logframe.schema import LOG_SCHEMA
 from logframe.sources.fs import Files
-from logframe.streaming import parquet_stream, run_to_end
+from logframe.streaming import open_stream, run
 
 FILES_PER_TRIGGER = 64
 
@@ -49,44 +51,19 @@ def minute_contributions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 DURATIONS = "bucket_start timestamp, duration double, n bigint, day date, batch string"
 
 
-def percentiles_from_counts(durations: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact continuous percentiles (p50, p95, p99) per group from
-    (keys..., duration, n) counts of distinct values."""
-    w = Window.partitionBy(*keys).orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = durations.withColumn("upto", F.sum("n").over(w)).withColumn("before", F.col("upto") - F.col("n"))
-    total = Window.partitionBy(*keys)
-    ranked = ranked.withColumn("count", F.sum("n").over(total))
-
-    def at(rank):
-        return (F.col("before") <= rank) & (rank < F.col("upto"))
-
-    cols = []
-    for i, p in enumerate(QUANTILES):
-        pos = F.lit(p) * (F.col("count") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        cols += [F.max(F.when(at(lo), F.col("duration"))).alias(f"lo{i}"),
-                 F.max(F.when(at(hi), F.col("duration"))).alias(f"hi{i}"),
-                 F.max(pos - lo).alias(f"f{i}")]
-    agg = ranked.groupBy(*keys).agg(*cols)
-    names = ["p50_ms", "p95_ms", "p99_ms"]
-    return agg.select(*keys, *[(F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"f{i}")).alias(n)
-                               for i, n in enumerate(names)])
-
-
 def trends_of(levels: DataFrame, durations: DataFrame) -> DataFrame:
     """Minute trends (rows, errors, p50, p95, p99) from contributions."""
     counts = levels.groupBy("day", "bucket_start").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(is_error_level(F.col("log_level")), F.col("rows"))), F.lit(0))
         .cast("bigint").alias("errors"))
-    merged = durations.groupBy("day", "bucket_start", "duration").agg(F.sum("n").alias("n"))
-    pct = percentiles_from_counts(merged, ["day", "bucket_start"])
+    pct = percentiles(durations, ["day", "bucket_start"], "duration", QUANTILES, PERCENTILE_NAMES, weight="n")
     return counts.join(pct, ["day", "bucket_start"], "left")
 
 
 def _write_contribution(df: DataFrame, path: str, batch_id: int) -> None:
-    """One file per day touched: contributions are pre-aggregated and small."""
-    (df.withColumn("batch", F.lit(str(batch_id))).repartition("day").write.mode("overwrite")
+    """Few files per day touched: small days are joined in one task, large ones split."""
+    (df.withColumn("batch", F.lit(str(batch_id))).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
 
 
@@ -108,7 +85,7 @@ def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     all_levels = spark.read.parquet(f"{base}/level_counts").filter(F.col("day").isin(days))
     all_durations = spark.read.schema(DURATIONS).parquet(f"{base}/durations").filter(F.col("day").isin(days))
     stage = f"{base}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-    (trends_of(all_levels, all_durations).repartition("day")
+    (trends_of(all_levels, all_durations).hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(stage))
     files = Files(spark)
     for day_dir in files.list_dirs(stage):
@@ -121,13 +98,13 @@ def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     files.delete(stage)
 
 
-def run_trends_stream(spark: SparkSession, source: str, out: str,
-                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Follow the log rows at ``source`` (in arrival order) to the end of
-    what is present and keep ``<out>/trends`` current."""
-    stream = parquet_stream(spark, LOG_SCHEMA, source, files_per_trigger)
+def run_trends_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER, every: str | None = None) -> StreamingQuery:
+    """Follow the log rows of ``source`` (in arrival order) and keep
+    ``<out>/trends`` current; see :func:`logframe.streaming.run` for ``every``."""
+    stream = open_stream(spark, LOG_SCHEMA, source, files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: update_batch(df, epoch, out))
-    run_to_end(writer, f"{out}/_checkpoint")
+    return run(writer, f"{out}/_checkpoint", every)
 
 
 def read_trends(spark: SparkSession, out: str) -> DataFrame:

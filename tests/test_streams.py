@@ -6,12 +6,13 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logframe import jobs
 from logframe.plans import panels
-from logframe.schema import EVENT_COLUMNS
+from logframe.schema import EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA
 from logframe.sources import gateway, logtable, wire
 from logframe.streaming import gateway_stream, topic_stream, trends
 from tests.compare import rows_of_spark, same_rows
@@ -135,3 +136,33 @@ def test_subscribe_resumes_without_repeats(spark, data_dir, scratch):
     got = topic_stream.run_subscribe(spark, inbox, None, out)
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     assert got.count() == jobs.table(spark, tables, "topic_messages").count()
+
+
+def test_a_running_stream_takes_up_new_files_of_any_source(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    parts = split_table(spark, tables, "topic_messages", ["timestamp", "topic", "partition", "offset"], 2,
+                        os.path.join(scratch, "parts"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    feed(parts, inbox, 1)
+    source = spark.readStream.schema(TOPIC_SCHEMA).parquet(inbox)
+    query = topic_stream.run_topic_to_logs(spark, source, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = logtable.read_logs(spark, f"{out}/logs").count()
+        feed(parts, inbox, 2)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert 0 < first < logtable.read_logs(spark, f"{out}/logs").count() == jobs.decode_events(spark, tables).count()
+    assert spark.read.parquet(f"{out}/write_audit").count() == 2
+
+
+def test_a_writer_can_stop_at_a_message_it_cannot_decode(spark, scratch):
+    # an unreadable message made up for the test
+    bad = spark.createDataFrame([(INGEST_TOPIC, 0, 7, None, None, b"{not json")], TOPIC_SCHEMA)
+    out = os.path.join(scratch, "out")
+    with pytest.raises(ValueError, match="1 messages can't be decoded"):
+        topic_stream.store_batch(bad, 0, out, "writer-0", stop_on_reject=True)
+    assert not os.path.exists(f"{out}/logs")
+    assert [r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()] == [7]
