@@ -61,10 +61,15 @@ def _keys_of(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
     the start and size of the surroundings, as start * 4096 * length + size."""
     reach = length - _anchor_width(length) + 1
     step = -(-reach // _CLASSES)
+    served = lowest = -1  # an anchor near a chunk's end serves windows of the next chunk too
     for base in range(0, len(text) - length + 1, _CHUNK):
         data = np.frombuffer(text, dtype=np.uint8)[base:base + _CHUNK + length - 1]
         for anchor, first, last in zip(*(x.tolist() for x in _anchors(data, length))):
-            for group in range((anchor - last) // step, (anchor - first) // step + 1):
+            highest = (anchor - first) // step
+            if base + anchor == served:
+                highest = min(highest, lowest - 1)
+            served, lowest = base + anchor, (anchor - last) // step
+            for group in range(lowest, highest + 1):
                 late = base + anchor - group * step
                 early = base + anchor - min(group * step + step, reach) + 1
                 start, end = max(early, 0), min(late + length, len(text))

@@ -133,6 +133,14 @@ def test_repeated_strings_match_all_windows(odd_docs):
         assert (row.n_bytes, row.n_removed) == (len(source[i]), len(source[i]) - len(want[i][0]))
 
 
+def test_long_unique_texts_stay_whole(spark):
+    parts = [random.Random(i).randbytes(n // 2).hex() for i, n in enumerate([2**21 - 250, 500, 2**21 + 5000])]
+    text = f"{parts[0]}<{parts[1]}>{parts[2]}"
+    rows = spark.createDataFrame([(1, text), (2, f"[{parts[1]}]")], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(rows).collect()}
+    assert got == {1: f"{parts[0]}<>{parts[2]}", 2: "[]"}
+
+
 def test_suffix_search_matches_brute_force():
     rng = random.Random(1)
     for _ in range(100):
