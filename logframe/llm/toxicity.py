@@ -15,11 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from logframe.llm import texts
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Pairs of text and feature that are added up at a time.
+_PAIRS = 1 << 20
 
 
 def features(text: str | None) -> set[str]:
@@ -77,15 +80,46 @@ def _picked(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")  # at most ``rows`` ids
 
 
-def _telling(positive: np.ndarray, unlabelled: np.ndarray, least_z: float, later: float = 0.25) -> list[int]:
-    """Columns that tell toxic texts from unlabelled ones by ``least_z`` standard
-    errors. The best column is taken first; texts that hold it count only the
+@dataclass
+class _Holdings:
+    """Which of ``texts`` texts holds which of ``features`` features, as pairs of
+    their numbers: most texts hold few of them, so a full matrix would be waste."""
+    text: np.ndarray
+    feature: np.ndarray
+    texts: int
+    features: int
+
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray, features: int) -> _Holdings:
+        sizes = pc.list_value_length(lists).to_numpy()
+        return cls(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), pc.list_flatten(lists).to_numpy(), len(sizes), features)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The weight of all texts that hold a feature, for each feature."""
+        total = np.zeros(self.features)
+        for at in range(0, len(self.text), _PAIRS):
+            part = slice(at, at + _PAIRS)
+            total += np.bincount(self.feature[part], weights[self.text[part]], self.features)
+        return total
+
+    def matrix(self, chosen: list[int]) -> np.ndarray:
+        """0/1 columns of the chosen features."""
+        column = np.full(self.features, -1)
+        column[chosen] = np.arange(len(chosen))
+        kept = column[self.feature] >= 0
+        out = np.zeros((self.texts, len(chosen)), dtype=bool)
+        out[self.text[kept], column[self.feature[kept]]] = True
+        return out
+
+
+def _telling(positive: _Holdings, unlabelled: _Holdings, least_z: float, later: float = 0.25) -> list[int]:
+    """Features that tell toxic texts from unlabelled ones by ``least_z`` standard
+    errors. The best one is taken first; texts that hold it count only the
     share ``later`` from then on, so that words which merely accompany it, as in
     copies of one text, aren't taken as well."""
-    taken, p, u = [], np.ones(len(positive)), np.ones(len(unlabelled))
-    positive, unlabelled = positive.astype(np.float32), unlabelled.astype(np.float32)
-    while len(taken) < positive.shape[1]:
-        of_p, of_u, n_p, n_u = p @ positive, u @ unlabelled, p.sum(), u.sum()
+    taken, p, u = [], np.ones(positive.texts), np.ones(unlabelled.texts)
+    while len(taken) < positive.features:
+        of_p, of_u, n_p, n_u = positive.sums(p), unlabelled.sums(u), p.sum(), u.sum()
         pooled = (of_p + of_u + 1) / (n_p + n_u + 2)
         # one text less: rare words prove little
         z = ((of_p - 1) / n_p - of_u / n_u) / np.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
@@ -94,18 +128,18 @@ def _telling(positive: np.ndarray, unlabelled: np.ndarray, least_z: float, later
         if z[best] < least_z:
             break
         taken.append(best)
-        p[positive[:, best] > 0] *= later
-        u[unlabelled[:, best] > 0] *= later
+        p[positive.text[positive.feature == best]] *= later
+        u[unlabelled.text[unlabelled.feature == best]] *= later
     return taken
 
 
 def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000, unlabelled: int = 16000,
-          candidates: int = 400, least_z: float = 4.0) -> Model:
+          candidates: int = 2000, least_z: float = 4.0) -> Model:
     """Fit a model to ``docs`` (unlabelled) and those named by ``toxic``.
 
     It learns from bounded samples: ``positives`` toxic texts and ``unlabelled``
     ones, and picks its features from the ``candidates`` that set them apart
-    most. Without toxic texts, or without such a feature, every text scores the
+    most, where texts with the same words count once. Without toxic texts, or without such a feature, every text scores the
     prior."""
     prior = min(max(prior, 1e-6), 1 - 1e-6)
 
@@ -124,21 +158,27 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000
     base = float(np.log(prior / (1 - prior)))
     if not n_p or not n_u:
         return Model(base, {})
-    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+    once = sample.distinct()  # many copies of one text would fill all places with its words
+    different = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
+    counts = once.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
-    ahead = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(F.col("p") / n_p + F.col("u") / n_u)
+    of_p, of_u = F.col("p") / different[True], F.col("u") / different[False]
+    ahead = (of_p - of_u) / F.sqrt(of_p + of_u)
     names = [r["word"] for r in counts.where("p > 1").orderBy(F.desc(ahead * F.sqrt(F.col("p"))), "word")
              .select("word").limit(candidates).collect()]
-    rows = sample.select("toxic", F.array_intersect("words", F.lit(names or [""])).alias("words")).toArrow()
     column = {w: i for i, w in enumerate(names)}
-    matrix = np.zeros((len(rows), len(names)), dtype=bool)
-    for i, found in enumerate(rows["words"]):
-        matrix[i, [column[w] for w in found.as_py()]] = True
-    marked = rows["toxic"].to_numpy()
-    taken = _telling(matrix[marked], matrix[~marked], least_z) if names else []
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [[column[w] for w in words if w in column] for words in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(held, type=pa.list_(pa.int32()))], names=["toxic", "held"])
+
+    rows = sample.mapInArrow(numbered, "toxic boolean, held array<int>").toArrow()
+    positive, others = (_Holdings.of(rows.filter(mask)["held"], len(names)) for mask in (rows["toxic"], pc.invert(rows["toxic"])))
+    taken = _telling(positive, others, least_z) if names else []
     if not taken:
         return Model(base, {})
-    bias, weights = fit(matrix[marked][:, taken], matrix[~marked][:, taken], prior)
+    bias, weights = fit(positive.matrix(taken), others.matrix(taken), prior)
     return Model(bias, dict(zip([names[i] for i in taken], weights.tolist())))
 
 

@@ -194,6 +194,15 @@ def test_toxicity_is_learnt_from_positive_and_unlabelled_texts(spark):
     assert {r.doc_id for r in scored if r.doc_id >= 600}.isdisjoint(wrong)
 
 
+def test_copies_of_a_toxic_text_hide_no_other_toxic_words(spark):
+    # made-up words: one long text in many copies, and an insult in texts of its own
+    copied = prose(5000, 4000)
+    docs = [(i, prose(i, 40) + " zzurk" if i % 16 == 8 else copied if i % 4 == 0 else prose(i, 40)) for i in range(1600)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1600)], "doc_id long, toxic int")
+    assert "zzurk" in toxicity.train_on_labels(table, labels).weights
+
+
 def test_toxicity_without_labels_or_documents(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.remove_toxic(odd_docs, none).count() == odd_docs.count()
