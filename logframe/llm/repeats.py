@@ -7,7 +7,8 @@ anchor that it shares with all windows of nearly the same offset. Keys that
 occur once hold no repeat. A key whose surroundings are equal everywhere is one
 repeated string. The distinct surroundings of each other key are searched with
 a Burrows-Wheeler transform (:mod:`logframe.llm.suffixes`), and what is found
-is carried back to every place where they occur.
+is carried back to every place where they occur. Where a key has more of them
+than one search should hold, their windows are keyed anew by nearer offsets.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from logframe.llm import suffixes, texts
 
 #: Classes of anchor offsets: more mean more keys, each with fewer surroundings.
 _CLASSES = 5
+#: How many times more there are for keys with too many surroundings for one search.
+_FINER = 8
 #: Windows of one text that are handled at a time, and bytes of one search.
 _CHUNK, _BLOCK_BYTES = 1 << 21, 1 << 20
 _MIX, _SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -56,11 +59,11 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return (low - (least[first] & low)).astype(np.int64), first, np.r_[first[1:], windows] - 1
 
 
-def _keys_of(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+def _keys_of(text: bytes, length: int, classes: int = _CLASSES) -> Iterator[tuple[int, int, int]]:
     """``core``, ``around`` (hashes) and ``place`` for every class of windows:
     the start and size of the surroundings, as start * 4096 * length + size."""
     reach = length - _anchor_width(length) + 1
-    step = -(-reach // _CLASSES)
+    step = -(-reach // classes)
     served = lowest = -1  # an anchor near a chunk's end serves windows of the next chunk too
     for base in range(0, len(text) - length + 1, _CHUNK):
         data = np.frombuffer(text, dtype=np.uint8)[base:base + _CHUNK + length - 1]
@@ -77,6 +80,20 @@ def _keys_of(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
                        xxhash.xxh3_64_intdigest(text[start:end], group), start * (2 * length) + end - start)
 
 
+def _most(length: int) -> int:
+    """Surroundings of one key that are searched together."""
+    return _BLOCK_BYTES // length
+
+
+def _wrapped(number: int) -> int:
+    """As a signed number of 64 bits."""
+    return (number + 2**63) % 2**64 - 2**63
+
+
+def _by_core(strings: DataFrame) -> DataFrame:
+    return strings.select("core", "around", "copies", "origin", "string").repartition("core").sortWithinPartitions("core")
+
+
 def _signed(values) -> pa.Array:
     return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
@@ -128,6 +145,44 @@ def _search(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "core long, around long, begin long, end long")
 
 
+def _search_divided(strings: DataFrame, length: int, classes: int) -> DataFrame:
+    """What :func:`_search` finds, for keys with any number of surroundings.
+
+    Windows are keyed by ``classes`` classes of offsets, so equal ones still meet.
+    Keys that remain too large are divided again, down to classes of one offset,
+    where all surroundings of a key are the same window."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for of_core, of_around, copies, origin, string in zip(*(batch[c].to_pylist() for c in names)):
+                for core, around, place in _keys_of(string, length, classes):
+                    start, size = divmod(place, 2 * length)
+                    out.append((_wrapped(core), _wrapped(around), of_core, of_around, start, size, copies, _wrapped(origin + start)))
+            columns = zip(*out) if out else [[]] * 8
+            yield pa.RecordBatch.from_arrays([pa.array(x, type=pa.int64()) for x in columns], names=fields)
+
+    names = ["core", "around", "copies", "origin", "string"]
+    fields = ["core", "around", "of_core", "of_around", "start", "size", "copies", "origin"]
+    strings = texts.save(strings.select(names), "divided-strings")
+    places = texts.save(strings.mapInArrow(run, ", ".join(f"{c} long" for c in fields)), "divided-places")
+    # one place can lie in several surroundings, which makes no repeat
+    copies = F.greatest(F.max("copies"), F.when(F.min("origin") != F.max("origin"), 2).otherwise(1))
+    different = places.groupBy("core", "around").agg(
+        copies.alias("copies"), F.min(F.struct("of_core", "of_around", "start", "size", "origin")).alias("at"))
+    cores = different.groupBy("core").agg(F.count("*").alias("n"), F.max("copies").alias("most")).where("n > 1 or most > 1")
+    wanted = different.join(cores.select("core", (F.col("n") > _most(length)).alias("many")), "core").select(
+        "core", "around", "copies", "many", "at.*")
+    whole = strings.select(F.col("core").alias("of_core"), F.col("around").alias("of_around"), "string")
+    parts = texts.save(wanted.join(whole, ["of_core", "of_around"]).select(
+        "core", "around", "copies", "origin", "many", F.expr("substring(string, int(start + 1), int(size))").alias("string")), "divided-parts")
+    runs = _search(_by_core(parts.where("not many")), length)
+    if not parts.where("many").isEmpty():
+        runs = runs.union(_search_divided(parts.where("many"), length, classes * _FINER))
+    return places.join(texts.save(runs, "divided-runs"), ["core", "around"]).select(
+        F.col("of_core").alias("core"), F.col("of_around").alias("around"),
+        (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).distinct()
+
+
 def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of each wanted surroundings, read from one document it is in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +193,7 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                     raw = text.encode()
                     for x in items:
                         start, size = divmod(x["place"], 2 * length)
-                        out.append((x["core"], x["around"], x["copies"], (doc + start + 2**63) % 2**64 - 2**63, raw[start:start + size]))
+                        out.append((x["core"], x["around"], x["copies"], _wrapped(doc + start), raw[start:start + size]))
                 core, around, copies, origin, string = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(x, type=pa.int64()) for x in (core, around, copies, origin)), pa.array(string, type=pa.binary())],
@@ -158,11 +213,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = _keyed(docs)
     places = texts.save(_places(keyed, length), "places")
     cores = places.groupBy("core").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied")).where("n > 1")
-    repeated = texts.save(places.join(cores.select("core", "varied"), "core"), "repeated-places")
-    varied = repeated.where("varied").groupBy("core", "around").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "place")).alias("at"))
-    strings = _cut_out(keyed, varied.select("core", "around", "copies", "at.*"), length)
-    runs = texts.save(_search(strings.repartition("core").sortWithinPartitions("core"), length), "repeated-runs")
+    many = F.col("varied") & (F.col("n") > _most(length))
+    repeated = texts.save(places.join(cores.select("core", "varied", many.alias("many")), "core"), "repeated-places")
+
+    def strings(of: DataFrame) -> DataFrame:
+        different = of.groupBy("core", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "place")).alias("at"))
+        return _cut_out(keyed, different.select("core", "around", "copies", "at.*"), length)
+
+    runs = _search(_by_core(strings(repeated.where("varied and not many"))), length)
+    if not repeated.where("many").isEmpty():
+        runs = runs.union(_search_divided(strings(repeated.where("many")), length, _CLASSES * _FINER))
+    runs = texts.save(runs, "repeated-runs")
     start, size = F.floor(F.col("place") / (2 * length)), F.col("place") % (2 * length)
     spans = (repeated.where("not varied").select("doc", start.alias("begin"), (start + size).alias("end"))
              .union(repeated.where("varied").join(runs, ["core", "around"])

@@ -133,6 +133,23 @@ def test_repeated_strings_match_all_windows(odd_docs):
         assert (row.n_bytes, row.n_removed) == (len(source[i]), len(source[i]) - len(want[i][0]))
 
 
+def test_strings_in_many_surroundings_are_searched_in_small_groups(spark, monkeypatch):
+    shared, search, most = prose(300, 200).encode()[:400].decode("utf-8", "ignore"), repeats._search, []
+
+    def watched(rows, length):
+        most.append(rows.groupBy("core").count().agg({"count": "max"}).first()[0] or 0)
+        return search(rows, length)
+
+    monkeypatch.setattr(repeats, "_search", watched)
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 4000)
+    docs = [(i, prose(i, 60) + shared + "ab"[i % 2] * (i % 5) + prose(i + 100, 60)) for i in range(60)]
+    docs += [(60, shared + shared + prose(60, 9)), (61, "x" * 900), (62, docs[7][1])]
+    rows = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 390).collect()
+    want = repeated({r.doc_id: r.text.encode() for r in rows}, 390)
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in rows} == want
+    assert max(most) <= 4000 // 390
+
+
 def test_long_unique_texts_stay_whole(spark):
     parts = [random.Random(i).randbytes(n // 2).hex() for i, n in enumerate([2**21 - 250, 500, 2**21 + 5000])]
     text = f"{parts[0]}<{parts[1]}>{parts[2]}"
