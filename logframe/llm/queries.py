@@ -6,10 +6,12 @@ returns one row per document, page, conversation or match.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logframe import session
-from logframe.llm import (byte_bpe, chat, decontaminate, lattice, pages, repeats, simhash, texts, token_files, topk,
+from logframe.llm import (byte_bpe, chat, decontaminate, lattice, manifest, pages, repeats, simhash, texts, token_files, topk,
                           toxicity)
 
 
@@ -84,3 +86,18 @@ def repeated_strings_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Remove every 400-byte string that occurs twice, and describe what is left."""
     found = repeats.remove_repeats(texts.read_documents(spark, tables).select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Commit to all documents with one root digest and check every document
+    against it. A fifth of them are checked with their capitals lost, so every
+    run shows that a changed text is noticed."""
+    text = F.when(texts.fold(F.col("doc_id"), 5) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = texts.read_documents(spark, tables).select(
+        "doc_id", "source", manifest.row_digest(*fields, F.col("text")).alias("leaf"), manifest.row_digest(*fields, text).alias("seen"))
+    proven = manifest.prove(leaves).withColumn("folded_root", manifest.fold(F.col("seen"), F.col("path")))
+    root = F.col("roots")[1]
+    return proven.select("doc_id", "leaf", F.col("roots")[0].alias("subroot"), root.alias("root"),
+                         manifest.path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == root).alias("verified"))
