@@ -11,7 +11,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logframe import session
-from logframe.llm import (byte_bpe, chat, decontaminate, lattice, manifest, pages, repeats, simhash, texts, token_files, topk,
+from logframe.llm import (byte_bpe, chat, decontaminate, lattice, manifest, mixing, pages, repeats, simhash, texts, token_files, topk,
                           toxicity)
 
 
@@ -88,6 +88,13 @@ def repeated_strings_removed(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix all documents so that their sources' words stand to each other as
+    1 to 2 to 3, no source being used more than three times."""
+    docs = texts.read_documents(spark, tables).select("doc_id", "source", mixing.word_count("text").alias("size"))
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """Commit to all documents with one root digest and check every document
     against it. A fifth of them are checked with their capitals lost, so every

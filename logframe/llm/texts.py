@@ -4,6 +4,7 @@ rows that hold whole texts, and access to tokenizer files."""
 from __future__ import annotations
 
 import gc
+import itertools
 import os
 import re
 import string
@@ -33,6 +34,12 @@ def ascii_words(text: str) -> list[str]:
     return _WORD.findall(text) if _OTHER_SPACE.search(text) else text.split()
 
 
+def first_words(text: str, count: int) -> str:
+    """The text up to the end of its word number ``count``."""
+    last = next(itertools.islice(_WORD.finditer(text), count - 1, None), None) if count > 0 else None
+    return text[:last.end()] if last else ""
+
+
 def lower_ascii(text: str) -> str:
     """Lower-case A-Z only, whatever the other letters are."""
     return text.lower() if text.isascii() else text.translate(_LOWER)
