@@ -11,8 +11,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logframe import session
-from logframe.llm import (byte_bpe, chat, decontaminate, lattice, manifest, mixing, pages, repeats, simhash, texts, token_files, topk,
-                          toxicity)
+from logframe.llm import (byte_bpe, chat, decontaminate, lattice, manifest, mixing, negatives, pages, repeats, simhash, texts, token_files,
+                          topk, toxicity)
 
 
 def token_files_written(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,6 +88,16 @@ def repeated_strings_removed(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives, among all vectors, of every fiftieth one. Every seventh
+    vector's label is moved on by one first: near vectors tend to share their
+    label, which would leave hardly any negatives near a positive."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = texts.prepare(spark).read.parquet(f"{tables}/embeddings.parquet").withColumn("label", moved)
+    items = negatives.labelled_vectors(rows)
+    return negatives.mine(items, items.where("vec_id % 50 = 0"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix all documents so that their sources' words stand to each other as
     1 to 2 to 3, no source being used more than three times."""
