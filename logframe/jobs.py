@@ -21,7 +21,7 @@ from logframe import schema
 from logframe.operators import filters
 from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
-from logframe.plans import panels, upkeep, views, writer
+from logframe.plans import incidents, panels, patterns, timelines, upkeep, views, writer
 from logframe.session import prepare, spread, work_path
 from logframe.sources import gateway, logtable, otlp, rest, wire
 from logframe.sources.fs import written_once
@@ -152,7 +152,25 @@ def retention_preview(spark, tables):
 
 
 def duplicate_writes(spark, tables):
-    return writer.duplicate_writes(spark.read.parquet(f"{tables.rstrip('/')}/batch_rows.parquet"))
+    return writer.duplicate_writes(table(spark, tables, "batch_rows"))
+
+
+def batch_reconciliation(spark, tables):
+    return writer.batch_reconciliation(table(spark, tables, "write_audit"), table(spark, tables, "batch_rows"))
+
+
+# Investigation: incidents, requests and recurring messages.
+
+def error_incidents(spark, tables):
+    return incidents.error_incidents(_logs(spark, tables))
+
+
+def request_timelines(spark, tables):
+    return timelines.request_timelines(_logs(spark, tables))
+
+
+def message_patterns(spark, tables):
+    return patterns.message_patterns(_logs(spark, tables))
 
 
 def late_arrivals(spark, tables):

@@ -152,9 +152,55 @@ QUERIES: dict[str, str] = {
                                CAST(coalesce(sum(decode_errors), 0) AS BIGINT) AS decode_errors,
                                max(flushed_at) AS last_flushed_at
                         FROM write_audit GROUP BY 1""",
+    "error_incidents": f"""
+        SELECT service, min(timestamp) AS started_at, max(timestamp) AS ended_at, CAST(count(*) AS BIGINT) AS errors,
+               CAST(count_if(log_level = 'FATAL') AS BIGINT) AS fatals,
+               CAST(count(DISTINCT host) FILTER (WHERE host <> '') AS BIGINT) AS hosts
+        FROM (SELECT *, sum(opens) OVER (PARTITION BY service ORDER BY timestamp, opens DESC ROWS UNBOUNDED PRECEDING) AS incident
+              FROM (SELECT *, CAST(coalesce(epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (
+                               PARTITION BY service ORDER BY timestamp)) >= 600000000, true) AS INTEGER) AS opens
+                    FROM logs WHERE {_ERROR}))
+        GROUP BY service, incident""",
+    "request_timelines": f"""
+        WITH rows AS (SELECT * FROM logs WHERE request_id <> ''),
+             visits AS (SELECT request_id, service, min(timestamp) AS first FROM rows GROUP BY 1, 2),
+             failures AS (SELECT request_id, service, row_number() OVER (PARTITION BY request_id
+                                                                         ORDER BY timestamp, service) AS n
+                          FROM rows WHERE {_ERROR}),
+             requests AS (SELECT request_id, count(*) AS rows, count_if({_ERROR}) AS errors,
+                                 min(timestamp) AS started_at, max(timestamp) AS ended_at FROM rows GROUP BY 1)
+        SELECT r.request_id, CAST(r.rows AS BIGINT) AS rows, CAST(r.errors AS BIGINT) AS errors, r.started_at, r.ended_at,
+               (epoch_us(r.ended_at) - epoch_us(r.started_at)) // 1000 AS elapsed_ms,
+               (SELECT list(v.service ORDER BY v.first, v.service) FROM visits v WHERE v.request_id = r.request_id) AS services,
+               f.service AS failed_service
+        FROM requests r LEFT JOIN failures f ON f.request_id = r.request_id AND f.n = 1""",
+    "message_patterns": r"""
+        SELECT log_level, pattern, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT service) AS BIGINT) AS services,
+               min(timestamp) AS first_seen, max(timestamp) AS last_seen
+        FROM (SELECT *, regexp_replace(split_part(regexp_replace(message,
+                  '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+                  '', 'g'), chr(10), 1), '[A-Za-z]*[0-9][0-9A-Za-z]*', '#', 'g') AS pattern FROM logs)
+        GROUP BY 1, 2""",
+    "batch_reconciliation": """
+        WITH events AS (SELECT writer, batch_id, ingested_at,
+                               min(ingested_at) OVER (PARTITION BY writer, batch_id, timestamp, id, log_level, message, service, host,
+                                   environment, request_id, client_ip, user_agent, request_method, request_path, response_status,
+                                   response_duration_ms, list_sort(map_entries(attrs))) AS first FROM batch_rows),
+             stored AS (SELECT writer, batch_id, count_if(ingested_at = first) AS stored, count_if(ingested_at > first) AS repeats
+                        FROM events GROUP BY 1, 2),
+             promised AS (SELECT writer, batch_id, coalesce(max(events_written) FILTER (WHERE NOT write_failed), 0) AS expected
+                          FROM write_audit GROUP BY 1, 2)
+        SELECT writer, batch_id, CAST(expected AS BIGINT) AS expected, CAST(coalesce(stored, 0) AS BIGINT) AS stored,
+               CAST(coalesce(repeats, 0) AS BIGINT) AS repeats,
+               CASE WHEN expected IS NULL THEN 'unaudited' WHEN coalesce(stored, 0) < expected THEN 'short'
+                    WHEN coalesce(stored, 0) > expected THEN 'surplus' ELSE 'complete' END AS status
+        FROM promised FULL JOIN stored USING (writer, batch_id)""",
 }
 
 
+# Columns whose value is any of several, which the statements above leave out.
+OPEN_COLUMNS: dict[str, list[str]] = {"message_patterns": ["example"]}
+
 # Queries that return whole log rows, stated without attrs (see above);
 # the tests compare them with the job's rows minus that column.
 ROWS_WITHOUT_ATTRS: dict[str, str] = {

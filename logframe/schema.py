@@ -89,6 +89,12 @@ WRITE_AUDIT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+BATCH_ROWS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("writer", T.StringType()),
+    *LOG_SCHEMA.fields,
+])
+
 DASHBOARD_VIEWS_SCHEMA = T.StructType([
     T.StructField("view_id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -117,6 +123,7 @@ TABLE_SCHEMAS = {
     "gateway_requests": GATEWAY_REQUESTS_SCHEMA,
     "topic_messages": TOPIC_SCHEMA,
     "write_audit": WRITE_AUDIT_SCHEMA,
+    "batch_rows": BATCH_ROWS_SCHEMA,
     "dashboard_views": DASHBOARD_VIEWS_SCHEMA,
 }
 

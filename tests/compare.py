@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["logs", "gateway_requests", "topic_messages", "write_audit", "dashboard_views"]
+TABLES = ["logs", "gateway_requests", "topic_messages", "write_audit", "batch_rows", "dashboard_views"]
 
 
 def duck(tables_dir: str):

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from logframe import jobs
-from logframe.plans.reference_sql import QUERIES, ROWS_WITHOUT_ATTRS
+from logframe.plans.reference_sql import OPEN_COLUMNS, QUERIES, ROWS_WITHOUT_ATTRS
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_sql(spark, sf001, name):
-    got = rows_of_spark(getattr(jobs, name)(spark, sf001))
+    result = getattr(jobs, name)(spark, sf001)
+    got = rows_of_spark(result.drop(*OPEN_COLUMNS.get(name, [])))
     want = rows_of_duck(duck(sf001), QUERIES[name])
     ok, why = same_rows(got, want)
     assert ok, why
