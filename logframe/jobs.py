@@ -23,7 +23,7 @@ from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
 from logframe.plans import incidents, panels, patterns, timelines, upkeep, views, writer
 from logframe.session import prepare, spread, work_path
-from logframe.sources import gateway, logtable, otlp, rest, wire
+from logframe.sources import dedup, gateway, logtable, otlp, rest, wire
 from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
 
@@ -398,6 +398,13 @@ def logs_compaction(spark, tables):
     return logtable.read_logs(spark, path)
 
 
+def logs_deduplication(spark, tables):
+    """Clean a stored copy of the table and return its rows."""
+    path = _stored_copy(spark, tables)
+    dedup.deduplicate_logs(spark, path)
+    return logtable.read_logs(spark, path)
+
+
 def rebuild_logs_from_topic(spark, tables):
     path = work_path(spark, "rebuilt_logs")
     topic_stream.rebuild_logs(_messages(spark, tables), path, f"{path}_rejects")

@@ -276,6 +276,16 @@ def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
     return {"dropped_days": dropped, "rewritten_days": rewritten}
 
 
+def rewrite_days(spark: SparkSession, path: str, days: list[str], change) -> None:
+    """Put ``change(rows)`` in place of the rows of ``days`` (as ISO text), all
+    days at once. Rows that arrive in the meantime stay as they are."""
+    prepare(spark)
+    by_day = _by_day(_version(spark, path)[1]["folders"])
+    old = [f for day, folders in by_day.items() if day.removeprefix("day=").replace("%2B", "+") in days for f in folders]
+    rows = change(_read_folders(spark, path, old).select(*_ROW_COLUMNS, "day"))
+    _exchange(spark, path, old, _write_folders(_sorted_by_day(rows, None), path, f"packed-{uuid.uuid4().hex[:10]}"))
+
+
 def compact_logs(spark: SparkSession, path: str, days=None) -> list[str]:
     """Rewrite the chosen days (all by default) as few files sorted by
     (service, timestamp, id), keeping every row and column."""
