@@ -23,7 +23,7 @@ from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
 from logframe.plans import incidents, panels, patterns, timelines, upkeep, views, writer
 from logframe.session import prepare, spread, work_path
-from logframe.sources import dedup, gateway, logtable, otlp, rest, wire
+from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, rest, wire
 from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
 
@@ -257,6 +257,12 @@ def export_rest(spark, tables):
     return wire.export_rest(_logs(spark, tables))
 
 
+def export_otlp(spark, tables):
+    """Write OTLP request bodies, and the rows that can't be sent beside them."""
+    return _accept_and_quarantine(spark, "export_otlp", otlp_export.log_records(spread(_logs(spark, tables))),
+                                  otlp_export.export_requests, otlp_export.rejected_rows)
+
+
 def decode_events(spark, tables):
     return _accept_and_quarantine(
         spark, "decode_events", wire.decode_wire(_messages(spark, tables)),
