@@ -242,7 +242,7 @@ def validate_events(spark, tables):
     out = work_path(spark, "validate_events")
     (label_events(_logs(spark, tables)).withColumn("output", F.when(F.col("error").isNull(), "valid").otherwise("rejects"))
      .write.partitionBy("output").parquet(out))
-    return spark.read.parquet(out).drop("output")
+    return spark.read.schema(schema.LABELLED_SCHEMA).parquet(out).drop("output")
 
 
 def encode_events(spark, tables):
@@ -430,6 +430,18 @@ def topic_to_logs_stream(spark, tables):
     return logtable.read_logs(spark, f"{out}/logs")
 
 
+def writer_service_stream(spark, tables):
+    """Run the writer until it has read every message, stop it, and report its
+    progress."""
+    out = work_path(spark, "writer_service")
+    query = topic_stream.start_writer(spark, f"{tables.rstrip('/')}/topic_messages.parquet", out)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return topic_stream.read_progress(spark, out)
+
+
 def gateway_ingest_stream(spark, tables):
     out = work_path(spark, "gateway_ingest_stream")
     gateway_stream.run_ingest_stream(spark, f"{tables.rstrip('/')}/gateway_requests.parquet", out)

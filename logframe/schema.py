@@ -47,6 +47,9 @@ LOG_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Log rows with the first validation check that each fails, NULL when valid.
+LABELLED_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("error", T.StringType())])
+
 # Where a stored row came from, when the writer knows: the ingest request
 # and the record's position in it. NULL for rows appended without them.
 PROVENANCE_COLUMNS = ["request_key", "record_index"]

@@ -11,7 +11,8 @@ their own folder, appends accepted events to the day-partitioned log table
 with up to three attempts, and writes one audit row per batch. The stream
 commits a batch only after its write succeeded; a batch that fails every
 attempt stops the query uncommitted, so it is read again on restart and
-its output, written under the same batch id, replaces itself.
+its output, written under the same batch id, replaces itself. Each stored
+batch also leaves the progress it made in every partition.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logframe.schema import BACKFILL_TOPIC, EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA, WRITE_AUDIT_SCHEMA
 from logframe.session import prepare, spread
 from logframe.sources import logtable, wire
-from logframe.sources.fs import written_once
+from logframe.sources.fs import Files, written_once
 from logframe.streaming import open_stream, run
 
 DEFAULT_TOPICS = [INGEST_TOPIC, BACKFILL_TOPIC]
 WRITE_ATTEMPTS = 3
 RETRY_PAUSE_S = 0.2
+FLUSH_EVENTS, FLUSH_INTERVAL = 50, "1 second"
+PROGRESS = "topic string, partition int, next_offset long, messages long, events_written long, rejected long"
 # Source files per micro-batch; each batch is one write to the table.
 FILES_PER_TRIGGER = 64
 
@@ -60,26 +63,47 @@ def _audit_row(spark: SparkSession, writer_name: str, batch_id: int, topics: str
     return spark.createDataFrame([row], WRITE_AUDIT_SCHEMA)
 
 
-def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
-                attempts: int = WRITE_ATTEMPTS, pause_s: float = RETRY_PAUSE_S, stop_on_reject: bool = False) -> None:
-    """Decode one batch of messages and store it (see the module notes). With
-    ``stop_on_reject``, a message that can't be decoded stops the stream before
-    anything of its batch is stored."""
+class RejectedMessage(ValueError):
+    """A message that can't be stored, in a stream that is to stop at one."""
+
+
+def _before_first_reject(decoded: DataFrame) -> tuple[DataFrame, str | None]:
+    """The messages ahead of each partition's first rejected one, and where and
+    why the first of these was rejected."""
+    place = ["topic", "partition"]
+    first = (decoded.filter(F.col("reason").isNotNull()).groupBy(*place)
+             .agg(F.min("offset").alias("stop"), F.min_by("reason", "offset").alias("why"))).orderBy(*place).collect()
+    if not first:
+        return decoded, None
+    stops = F.broadcast(decoded.sparkSession.createDataFrame([r[:3] for r in first], "topic string, partition int, stop long"))
+    ahead = decoded.join(stops, place, "left").filter(F.col("stop").isNull() | (F.col("offset") < F.col("stop"))).drop("stop")
+    r = first[0]
+    return ahead, f"topic {r['topic']}, partition {r['partition']}, offset {r['stop']}: {r['why']}"
+
+
+def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str, attempts: int = WRITE_ATTEMPTS,
+                pause_s: float = RETRY_PAUSE_S, on_error: str = "reject") -> None:
+    """Decode one batch of messages and store it (see the module notes).
+
+    With ``on_error`` "fail", a message that can't be stored raises
+    :class:`RejectedMessage`, once the messages ahead of it are stored. It and
+    all later ones of its partition are not. The batch stays uncommitted, so a
+    restart reads it again and replaces what it stored."""
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error is 'reject' or 'fail'")
     spark = batch.sparkSession
     base = out.rstrip("/")
     decoded = wire.decode_wire(spread(batch)).persist()
     try:
-        (decoded.filter(F.col("reason").isNotNull())
+        kept, stopped_at = _before_first_reject(decoded) if on_error == "fail" else (decoded, None)
+        (kept.filter(F.col("reason").isNotNull())
          .select("topic", "partition", "offset", "reason", "value")
          .write.mode("overwrite").parquet(f"{base}/rejects/batch={batch_id}"))
-        stats = decoded.agg(
+        stats = kept.agg(
             F.count_if(F.col("reason").isNull()).alias("events_in"),
             F.count_if(F.col("reason").isNotNull()).alias("decode_errors"),
             F.array_join(F.array_sort(F.collect_set("topic")), ",").alias("topics")).first()
-        if stop_on_reject and stats["decode_errors"]:
-            raise ValueError(f"batch {batch_id}: {stats['decode_errors']} messages can't be decoded, "
-                             f"see {base}/rejects/batch={batch_id}")
-        events = decoded.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        events = kept.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         written, error, used = 0, None, 0
         for used in range(1, attempts + 1):
             try:
@@ -95,21 +119,55 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, writer_name: str,
         audit.write.mode("overwrite").parquet(f"{base}/write_audit/batch={batch_id}")
         if error is not None:
             raise RuntimeError(f"batch {batch_id} failed after {used} attempts: {error}")
+        if stopped_at:
+            raise RejectedMessage(stopped_at)
+        (decoded.groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("reason").isNull()).alias("events_written"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{base}/progress/batch={batch_id}"))
     finally:
         decoded.unpersist()
 
 
 def run_topic_to_logs(spark: SparkSession, source: str | DataFrame, out: str, topics: list[str] | None = None,
                       writer_name: str = "writer-0", files_per_trigger: int = FILES_PER_TRIGGER,
-                      every: str | None = None, stop_on_reject: bool = False) -> StreamingQuery:
-    """Consume the topics and store them under ``<out>/logs`` (rejects and audit
-    beside it); see :func:`logframe.streaming.run` for ``every``."""
+                      every: str | None = None, on_error: str = "reject", attempts: int = WRITE_ATTEMPTS) -> StreamingQuery:
+    """Consume the topics and store them under ``<out>/logs`` (rejects, audit and
+    progress beside it); see :func:`logframe.streaming.run` for ``every``."""
+    Files(spark).mkdirs(f"{out.rstrip('/')}/progress")
     stream = subscribe(spark, source, topics, files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, epoch: store_batch(df, epoch, out, writer_name, stop_on_reject=stop_on_reject))
+        lambda df, epoch: store_batch(df, epoch, out, writer_name, attempts, on_error=on_error))
     return run(writer, f"{out}/_checkpoint", every)
 
 
+def flush_options(events: int = FLUSH_EVENTS, interval: str = FLUSH_INTERVAL) -> dict[str, str]:
+    """Options for reading a broker's topics, so that a micro-batch starts once
+    ``events`` messages wait or the oldest has waited for ``interval``."""
+    return {"startingOffsets": "earliest", "minOffsetsPerTrigger": str(events), "maxTriggerDelay": interval}
+
+
+def start_writer(spark: SparkSession, source: str | DataFrame, out: str, topics: list[str] | None = None,
+                 writer_name: str = "writer-0", flush_interval: str = FLUSH_INTERVAL, attempts: int = WRITE_ATTEMPTS,
+                 on_error: str = "reject") -> StreamingQuery:
+    """Run the writer as a service: it waits for messages when there are none
+    and ends only when the returned query is stopped or, with ``on_error``
+    "fail", at the first message that can't be stored.
+
+    Whatever has arrived within ``flush_interval`` is stored together. How many
+    messages a broker's stream waits for is set where it is opened, with
+    :func:`flush_options`. Start it again with the same ``out`` to go on."""
+    return run_topic_to_logs(spark, source, out, topics, writer_name, every=flush_interval, on_error=on_error, attempts=attempts)
+
+
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
+    """How far the writer has come in each partition of each topic: the offset
+    it reads next, and the messages it has read, stored and refused."""
+    counts = ["messages", "events_written", "rejected"]
+    stored = spark.read.schema(PROGRESS).parquet(f"{out.rstrip('/')}/progress")
+    return stored.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"), *(F.sum(c).alias(c) for c in counts))
+
+
 def rebuild_logs(messages: DataFrame, path: str, rejects_path: str | None = None) -> int:
     """Replace the table at ``path`` with every accepted message of the
     given topic rows, in one batch, published in one step. Returns the number

@@ -1,20 +1,16 @@
 """Per-minute trends of the log table, kept current as rows arrive.
 
-Each micro-batch is reduced on the executors to two small contributions,
-written under ``batch=<id>`` inside their UTC event day:
-
-* ``level_counts``: rows per (minute, level);
-* ``durations``: rows per (minute, duration) for durations > 0.
-
-Both are exact and add up across batches, so no row is ever held in state
-and late rows simply add to their own day. After the contributions are
-written, the trends of only the days the batch touched are recomputed from
-those days' contributions and swapped in per day. Exact percentiles come
-from the duration counts (:mod:`logframe.plans.quantiles`). Days are written
-with a rebalance, so a busy day is split over several tasks.
-
-A replayed batch overwrites its own contributions (same batch id) and
-recomputes the same days, so it is idempotent. No watermark is used.
+Each micro-batch is reduced on the executors to two small sums inside each UTC
+event day: rows per (minute, level), and rows per (minute, duration) for
+durations > 0. They are added to what the day had before, so no row is held in
+state, late rows simply add to their own day, and a batch reads one merged set
+of sums however many came before it. The day's trends follow from them; exact
+percentiles come from the duration counts (:mod:`logframe.plans.quantiles`).
+
+Sums and trends of a day are written beside the earlier ones and appear in one
+step, as ``day=<day>/version=<batch>-<id>``; readers take the newest. A replayed
+batch starts from the versions before it, so it is idempotent. No watermark is
+used.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from logframe.functions.times import bucket_start, utc_day
 from logframe.plans.panels import PERCENTILE_NAMES, QUANTILES
 from logframe.plans.quantiles import percentiles
 from logframe.schema import LOG_SCHEMA
-from logframe.sources.fs import Files
+from logframe.sources.fs import Files, written_once
 from logframe.streaming import open_stream, run
 
 FILES_PER_TRIGGER = 64
@@ -48,7 +44,10 @@ def minute_contributions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return levels, durations
 
 
-DURATIONS = "bucket_start timestamp, duration double, n bigint, day date, batch string"
+LEVELS = "bucket_start timestamp, log_level string, rows bigint, day date, version string"
+DURATIONS = "bucket_start timestamp, duration double, n bigint, day date, version string"
+TRENDS = ("bucket_start timestamp, rows bigint, errors bigint, p50_ms double, p95_ms double, p99_ms double, "
+          "day date, version string")
 
 
 def trends_of(levels: DataFrame, durations: DataFrame) -> DataFrame:
@@ -61,41 +60,71 @@ def trends_of(levels: DataFrame, durations: DataFrame) -> DataFrame:
     return counts.join(pct, ["day", "bucket_start"], "left")
 
 
-def _write_contribution(df: DataFrame, path: str, batch_id: int) -> None:
-    """Few files per day touched: small days are joined in one task, large ones split."""
-    (df.withColumn("batch", F.lit(str(batch_id))).hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
-
-
-def update_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Add one micro-batch of log rows and refresh the days it touched."""
-    spark = batch.sparkSession
-    base = out.rstrip("/")
-    levels, durations = minute_contributions(batch)
-    levels = levels.persist()
-    try:
-        _write_contribution(levels, f"{base}/level_counts", batch_id)
-        _write_contribution(durations, f"{base}/durations", batch_id)
-        days = [r["day"] for r in levels.select("day").distinct().collect()]
-    finally:
-        levels.unpersist()
-    if not days:
-        return
-    Files(spark).mkdirs(f"{base}/durations")  # absent while no row has a duration
-    all_levels = spark.read.parquet(f"{base}/level_counts").filter(F.col("day").isin(days))
-    all_durations = spark.read.schema(DURATIONS).parquet(f"{base}/durations").filter(F.col("day").isin(days))
-    stage = f"{base}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-    (trends_of(all_levels, all_durations).hint("rebalance", "day")
-     .write.mode("overwrite").partitionBy("day").parquet(stage))
-    files = Files(spark)
-    for day_dir in files.list_dirs(stage):
-        if not day_dir.startswith("day="):
-            continue
-        target = f"{base}/trends/{day_dir}"
-        if files.exists(target):
-            files.rename(target, f"{base}/_retired/{uuid.uuid4().hex[:10]}/{day_dir}")
-        files.rename(f"{stage}/{day_dir}", target)
+def _batch_of(version: str) -> int:
+    return int(version.removeprefix("version=").split("-")[0])
+
+
+def _newest(files: Files, path: str, days: list[str] | None = None, before: int | None = None) -> list[str]:
+    """The newest version's folder of each day, of those from batches ``before`` one."""
+    found = []
+    for day in days if days is not None else files.list_dirs(path):
+        versions = [v for v in files.list_dirs(f"{path}/{day}") if v.startswith("version=")]
+        if before is not None:
+            versions = [v for v in versions if _batch_of(v) < before]
+        if versions:
+            found.append(f"{path}/{day}/{max(versions, key=lambda v: (_batch_of(v), v))}")
+    return found
+
+
+def _read(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _publish(df: DataFrame, path: str, batch_id: int) -> list[str]:
+    """Write a new version of every day in ``df``: few files for each day, small
+    days joined in one task, large ones split. Returns the new folders."""
+    files, name, folders = Files(df.sparkSession), f"{batch_id}-{uuid.uuid4().hex[:8]}", []
+    stage = f"{path}/_staging/{name}"
+    df.drop("version").hint("rebalance", "day").write.partitionBy("day").parquet(stage)
+    for day in files.list_dirs(stage):
+        if day.startswith("day="):
+            folders.append(f"{path}/{day}/version={name}")
+            files.rename(f"{stage}/{day}", folders[-1])
     files.delete(stage)
+    return folders
+
+
+def update_batch(batch: DataFrame, batch_id: int, out: str, written: dict[str, list[str]] | None = None) -> None:
+    """Add one micro-batch of log rows and refresh the days it touched.
+
+    ``written`` remembers the folders of earlier calls by day; all but each
+    day's last two versions are then removed."""
+    spark, base, files = batch.sparkSession, out.rstrip("/"), Files(batch.sparkSession)
+    new, totals = minute_contributions(batch), []
+    for name, part, schema, n in (("level_counts", new[0], LEVELS, "rows"), ("durations", new[1], DURATIONS, "n")):
+        path = f"{base}/{name}"
+        with written_once(part, name) as part:
+            days = [f"day={r[0]}" for r in part.select(F.col("day").cast("string")).distinct().collect()]
+            earlier = _read(spark, path, schema, _newest(files, path, days, batch_id)).drop("version")
+            keys = [c for c in part.columns if c != n]
+            folders = _publish(part.unionByName(earlier).groupBy(*keys).agg(F.sum(n).alias(n)), path, batch_id)
+        if name == "level_counts":
+            touched = days
+        totals.append(_read(spark, path, schema, _newest(files, path, touched, batch_id + 1)))
+        _forget(files, written, folders)
+    if touched:
+        _forget(files, written, _publish(trends_of(*totals), f"{base}/trends", batch_id))
+
+
+def _forget(files: Files, written: dict[str, list[str]] | None, folders: list[str]) -> None:
+    """Remove versions written by this run that two newer ones have replaced."""
+    for folder in folders if written is not None else []:
+        versions = written.setdefault(folder.rpartition("/")[0], [])
+        versions.append(folder)
+        while len(versions) > 2:
+            files.delete(versions.pop(0))
 
 
 def run_trends_stream(spark: SparkSession, source: str | DataFrame, out: str,
@@ -103,16 +132,18 @@ def run_trends_stream(spark: SparkSession, source: str | DataFrame, out: str,
     """Follow the log rows of ``source`` (in arrival order) and keep
     ``<out>/trends`` current; see :func:`logframe.streaming.run` for ``every``."""
     stream = open_stream(spark, LOG_SCHEMA, source, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: update_batch(df, epoch, out))
+    written: dict[str, list[str]] = {}
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: update_batch(df, epoch, out, written))
     return run(writer, f"{out}/_checkpoint", every)
 
 
 def read_trends(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(f"{out.rstrip('/')}/trends")
+    path = f"{out.rstrip('/')}/trends"
+    return (_read(spark, path, TRENDS, _newest(Files(spark), path))
             .select("bucket_start", "rows", "errors", "p50_ms", "p95_ms", "p99_ms"))
 
 
 def read_level_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows per (minute, level) over all batches so far."""
-    return (spark.read.parquet(f"{out.rstrip('/')}/level_counts")
-            .groupBy("bucket_start", "log_level").agg(F.sum("rows").cast("bigint").alias("rows")))
+    path = f"{out.rstrip('/')}/level_counts"
+    return _read(spark, path, LEVELS, _newest(Files(spark), path)).select("bucket_start", "log_level", "rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logframe import jobs
 from logframe.plans import panels
-from logframe.schema import EVENT_COLUMNS, INGEST_TOPIC, TOPIC_SCHEMA
+from logframe.schema import EVENT_COLUMNS, INGEST_TOPIC, LOG_SCHEMA, TOPIC_SCHEMA
 from logframe.sources import gateway, logtable, wire
 from logframe.streaming import gateway_stream, topic_stream, trends
 from tests.compare import rows_of_spark, same_rows
@@ -158,11 +158,72 @@ def test_a_running_stream_takes_up_new_files_of_any_source(spark, data_dir, scra
     assert spark.read.parquet(f"{out}/write_audit").count() == 2
 
 
-def test_a_writer_can_stop_at_a_message_it_cannot_decode(spark, scratch):
-    # an unreadable message made up for the test
-    bad = spark.createDataFrame([(INGEST_TOPIC, 0, 7, None, None, b"{not json")], TOPIC_SCHEMA)
-    out = os.path.join(scratch, "out")
-    with pytest.raises(ValueError, match="1 messages can't be decoded"):
-        topic_stream.store_batch(bad, 0, out, "writer-0", stop_on_reject=True)
-    assert not os.path.exists(f"{out}/logs")
-    assert [r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()] == [7]
+def messages(spark, values: dict) -> object:
+    """Made-up messages: (partition, offset) to the event's message, or None
+    for one that can't be read."""
+    def event(text):
+        return b"{not json" if text is None else (
+            b'{"timestamp": "2026-10-01T00:00:00Z", "message": "%s", "service": "s"}' % text.encode())
+
+    rows = [(INGEST_TOPIC, partition, offset, None, None, event(text)) for (partition, offset), text in values.items()]
+    return spark.createDataFrame(rows, TOPIC_SCHEMA)
+
+
+def test_a_writer_fails_at_a_message_and_meets_it_again(spark, scratch):
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    messages(spark, {(0, 5): "a", (0, 6): "b"}).coalesce(1).write.parquet(inbox)
+    topic_stream.run_topic_to_logs(spark, inbox, out, on_error="fail")
+    messages(spark, {(0, 7): "c", (0, 8): None, (0, 9): "later", (1, 3): "d", (1, 4): "e"}).coalesce(1).write.mode("append").parquet(inbox)
+    stored = lambda: sorted(r[0] for r in logtable.read_logs(spark, f"{out}/logs").select("message").collect())
+    for _ in range(2):  # a restart meets the message again and stores nothing twice
+        with pytest.raises(Exception, match=f"topic {INGEST_TOPIC}, partition 0, offset 8: "):
+            topic_stream.run_topic_to_logs(spark, inbox, out, on_error="fail")
+        assert stored() == ["a", "b", "c", "d", "e"]
+        assert [tuple(r)[1:] for r in topic_stream.read_progress(spark, out).collect()] == [(0, 7, 2, 2, 0)]
+    topic_stream.run_topic_to_logs(spark, inbox, out)
+    assert stored() == ["a", "b", "c", "d", "e", "later"]
+    assert sorted(tuple(r)[1:] for r in topic_stream.read_progress(spark, out).collect()) == [(0, 10, 5, 4, 1), (1, 5, 2, 2, 0)]
+    assert [r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()] == [8]
+    with pytest.raises(ValueError):
+        topic_stream.store_batch(messages(spark, {(0, 1): "a"}), 9, out, "w", on_error="ignore")
+
+
+def test_a_writer_service_waits_for_messages(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    parts = split_table(spark, tables, "topic_messages", ["timestamp", "topic", "partition", "offset"], 3,
+                        os.path.join(scratch, "parts"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for upto in (1, 3):  # stopped and started again between the parts
+        feed(parts, inbox, upto)
+        query = topic_stream.start_writer(spark, inbox, out)
+        try:
+            query.processAllAvailable()
+            assert query.isActive
+        finally:
+            query.stop()
+    accepted = jobs.decode_events(spark, tables).groupBy("topic", "partition").agg(F.count("*").alias("events"))
+    want = (jobs.table(spark, tables, "topic_messages").groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("next"), F.count("*").alias("n")).join(accepted, ["topic", "partition"], "left")
+            .select("topic", "partition", "next", "n", F.coalesce("events", F.lit(0)).alias("events"), F.expr("n - coalesce(events, 0)").alias("refused")))
+    assert rows_of_spark(topic_stream.read_progress(spark, out)) == rows_of_spark(want)
+    assert rows_of_spark(jobs.writer_service_stream(spark, tables)) == rows_of_spark(want)
+
+
+def test_streams_and_validation_of_an_empty_table(spark, scratch):
+    logs = os.path.join(scratch, "logs.parquet")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(logs)
+    assert jobs.validate_events(spark, scratch).count() == 0
+    assert jobs.live_trends_stream(spark, scratch).count() == 0
+
+
+def test_trends_of_replayed_and_long_runs(spark, data_dir, scratch):
+    logs = jobs.table(spark, os.path.join(data_dir, "sf0.001"), "logs").where("timestamp < '2026-10-20'")
+    written: dict = {}
+    for batch in (0, 1, 2, 2, 3):  # the third batch is replayed
+        trends.update_batch(logs.where(F.pmod(F.xxhash64("message", "timestamp"), F.lit(4)) == batch), batch, scratch, written)
+    volume = rows_of_spark(panels.volume_by_level(logs))
+    assert rows_of_spark(trends.read_level_counts(spark, scratch)) == volume
+    want = panels.latency_percentiles(logs)
+    got = trends.read_trends(spark, scratch).where("p50_ms is not null").select(*want.columns)
+    ok, why = same_rows(rows_of_spark(got), rows_of_spark(want))
+    assert ok, why
