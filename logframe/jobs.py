@@ -21,8 +21,8 @@ from logframe import schema
 from logframe.operators import filters
 from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
-from logframe.plans import incidents, panels, patterns, timelines, upkeep, views, writer
-from logframe.session import prepare, spread, work_path
+from logframe.plans import incidents, panels, patterns, throughput, timelines, upkeep, views, writer
+from logframe.session import checkpoint_root, prepare, spread, work_path
 from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, rest, wire
 from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
@@ -356,6 +356,14 @@ def gateway_ingest(spark, tables):
     return gateway.read_ingested(spark, out)
 
 
+def ingest_throughput(spark, tables):
+    """Time the ingest of each format and record the figures for this folder's
+    scale, named after it, below the checkpoint folder."""
+    figures = throughput.measure_ingest(lambda: _requests(spark, tables))
+    throughput.record(figures, f"{checkpoint_root(spark)}/ingest-throughput", tables.rstrip("/").rpartition("/")[2])
+    return figures
+
+
 # Writer audit.
 
 def writer_counters(spark, tables):
