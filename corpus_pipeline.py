@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logframe.llm import byte_bpe, decontaminate, repeats, simhash, texts, toxicity
 
 
+#: Shortest string that counts as shared: some 50 words of English take 300
+#: bytes, and hardly ever less than this.
+SHARED_BYTES = 240
+
+
 def toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     texts.prepare(spark)
     return toxicity.remove_toxic(docs, spark.read.parquet(f"{tables}/labels.parquet"))
@@ -26,7 +31,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def shared_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without the strings they share; ``n_chars`` follows, if there is one."""
     texts.prepare(spark)
-    return repeats.without_repeats(docs)
+    return repeats.without_repeats(docs, SHARED_BYTES)
 
 
 def benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -19,16 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from logframe.llm import suffixes, texts
 
-#: Classes of anchor offsets: more mean more keys, each with fewer surroundings.
-_CLASSES = 5
+#: Anchor offsets of one class, about: fewer mean more keys, each with fewer surroundings.
+_STEP = 74
 #: How many times more there are for keys with too many surroundings for one search.
 _FINER = 8
 #: Windows of one text that are handled at a time, and bytes of one search.
 _CHUNK, _BLOCK_BYTES = 1 << 21, 1 << 20
+#: Searches of one task, about.
+_TASK_BLOCKS = 4
 _MIX, _SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -59,7 +61,11 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return (low - (least[first] & low)).astype(np.int64), first, np.r_[first[1:], windows] - 1
 
 
-def _keys_of(text: bytes, length: int, classes: int = _CLASSES) -> Iterator[tuple[int, int, int]]:
+def _classes(length: int) -> int:
+    return -(-(length - _anchor_width(length) + 1) // _STEP)
+
+
+def _keys_of(text: bytes, length: int, classes: int) -> Iterator[tuple[int, int, int]]:
     """``core``, ``around`` (hashes) and ``place`` for every class of windows:
     the start and size of the surroundings, as start * 4096 * length + size."""
     reach = length - _anchor_width(length) + 1
@@ -90,8 +96,21 @@ def _wrapped(number: int) -> int:
     return (number + 2**63) % 2**64 - 2**63
 
 
-def _by_core(strings: DataFrame) -> DataFrame:
-    return strings.select("core", "around", "copies", "origin", "string").repartition("core").sortWithinPartitions("core")
+def _by_core(strings: DataFrame, rows: int, length: int) -> DataFrame:
+    """Strings grouped by ``core``, in parts of a few searches each; there are
+    ``rows`` of them at most."""
+    parts = max(1, -(-rows * length // (_TASK_BLOCKS * _BLOCK_BYTES)))
+    return strings.select("core", "around", "copies", "origin", "string").repartition(parts, "core").sortWithinPartitions("core")
+
+
+def _joined(runs: DataFrame) -> DataFrame:
+    """One row for each surroundings, with all its ``runs``."""
+    return runs.groupBy("core", "around").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
+
+
+def _shifted(start: Column) -> Column:
+    """The runs at their place, relative to ``start``."""
+    return F.transform("runs", lambda r: F.struct((start + r["begin"]).alias("begin"), (start + r["end"]).alias("end")))
 
 
 def _signed(values) -> pa.Array:
@@ -105,7 +124,7 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
                 rows = batch.slice(at, 100)
                 core, around, place, doc = [], [], [], []
                 for key, text in zip(rows["doc"].to_pylist(), rows["text"].to_pylist()):
-                    for c, a, p in _keys_of((text or "").encode(), length):
+                    for c, a, p in _keys_of((text or "").encode(), length, _classes(length)):
                         core.append(c)
                         around.append(a)
                         place.append(p)
@@ -170,17 +189,19 @@ def _search_divided(strings: DataFrame, length: int, classes: int) -> DataFrame:
     different = places.groupBy("core", "around").agg(
         copies.alias("copies"), F.min(F.struct("of_core", "of_around", "start", "size", "origin")).alias("at"))
     cores = different.groupBy("core").agg(F.count("*").alias("n"), F.max("copies").alias("most")).where("n > 1 or most > 1")
+    cores = texts.save(cores, "divided-cores")
     wanted = different.join(cores.select("core", (F.col("n") > _most(length)).alias("many")), "core").select(
         "core", "around", "copies", "many", "at.*")
     whole = strings.select(F.col("core").alias("of_core"), F.col("around").alias("of_around"), "string")
     parts = texts.save(wanted.join(whole, ["of_core", "of_around"]).select(
         "core", "around", "copies", "origin", "many", F.expr("substring(string, int(start + 1), int(size))").alias("string")), "divided-parts")
-    runs = _search(_by_core(parts.where("not many")), length)
+    runs = _search(_by_core(parts.where("not many"), parts.count(), length), length)
     if not parts.where("many").isEmpty():
         runs = runs.union(_search_divided(parts.where("many"), length, classes * _FINER))
-    return places.join(texts.save(runs, "divided-runs"), ["core", "around"]).select(
-        F.col("of_core").alias("core"), F.col("of_around").alias("around"),
-        (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).distinct()
+    return (places.join(texts.save(_joined(runs), "divided-runs"), ["core", "around"])
+            .groupBy(F.col("of_core").alias("core"), F.col("of_around").alias("around"))
+            .agg(F.array_distinct(F.flatten(F.collect_set(_shifted(F.col("start"))))).alias("runs"))
+            .select("core", "around", F.inline("runs")))
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -212,23 +233,26 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """``doc`` (hash of id and text) and ``spans``, its repeated byte ranges."""
     keyed = _keyed(docs)
     places = texts.save(_places(keyed, length), "places")
-    cores = places.groupBy("core").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied")).where("n > 1")
+    # written, so that the join can deal out a core that most places share
+    cores = texts.save(places.groupBy("core").agg(
+        F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied")).where("n > 1"), "repeated-cores")
     many = F.col("varied") & (F.col("n") > _most(length))
+    few = cores.where(F.col("varied") & ~many).agg(F.sum("n")).first()[0] or 0
     repeated = texts.save(places.join(cores.select("core", "varied", many.alias("many")), "core"), "repeated-places")
 
     def strings(of: DataFrame) -> DataFrame:
         different = of.groupBy("core", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "place")).alias("at"))
         return _cut_out(keyed, different.select("core", "around", "copies", "at.*"), length)
 
-    runs = _search(_by_core(strings(repeated.where("varied and not many"))), length)
+    runs = _search(_by_core(strings(repeated.where("varied and not many")), few, length), length)
     if not repeated.where("many").isEmpty():
-        runs = runs.union(_search_divided(strings(repeated.where("many")), length, _CLASSES * _FINER))
-    runs = texts.save(runs, "repeated-runs")
+        runs = runs.union(_search_divided(strings(repeated.where("many")), length, _classes(length) * _FINER))
+    runs = texts.save(_joined(runs), "repeated-runs")
     start, size = F.floor(F.col("place") / (2 * length)), F.col("place") % (2 * length)
-    spans = (repeated.where("not varied").select("doc", start.alias("begin"), (start + size).alias("end"))
-             .union(repeated.where("varied").join(runs, ["core", "around"])
-                    .select("doc", (start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end"))))
-    return spans.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    whole = F.array(F.struct(start.alias("begin"), (start + size).alias("end")))
+    spans = (repeated.where("not varied").select("doc", whole.alias("spans"))
+             .union(repeated.where("varied").join(runs, ["core", "around"]).select("doc", _shifted(start).alias("spans"))))
+    return spans.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
