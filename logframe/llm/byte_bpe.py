@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import re
 import zlib
@@ -18,6 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: No match of the split pattern goes on from a visible character to white space.
 _SAFE_CUT = re.compile(r"(?<=[!-~])(?=[ \n])")
 _PIECE_CHARS = 50_000
+#: White space as the split pattern sees it, in runs too long for its engine.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 _codecs: dict[int, "Codec"] = {}
 
@@ -29,9 +32,10 @@ class Codec:
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=pattern, special_tokens={},
-            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={}, mergeable_ranks=merges)
+        self._unsplit = functools.cache(
+            lambda: tiktoken.Encoding("unsplit", pat_str="(?s:.+)", special_tokens={}, mergeable_ranks=merges))
 
     @classmethod
     def cached(cls, ranks: bytes) -> "Codec":
@@ -45,7 +49,15 @@ class Codec:
         if len(text) <= _PIECE_CHARS:
             return self._encoding.encode_ordinary(text)
         ids: list[int] = []
-        for piece in pieces(text):
+        start = 0
+        for run in _LONG_SPACE.finditer(text):
+            # the pattern leaves the last one to what follows
+            end = run.end() - (run.end() < len(text))
+            for piece in pieces(text[start:run.start()]):
+                ids += self._encoding.encode_ordinary(piece)
+            ids += self._unsplit().encode_ordinary(text[run.start():end])
+            start = end
+        for piece in pieces(text[start:]):
             ids += self._encoding.encode_ordinary(piece)
         return ids
 

@@ -2,9 +2,9 @@
 
 A document leaks a benchmark text when tiles, long common word runs that don't
 overlap, cover most of that text, in whatever order they come. Windows of words
-with equal Karp-Rabin hashes are the seeds; seeds on one diagonal make a match.
-The longest match is marked again and again, and matches that overlap it are
-cut to what is still free.
+with equal Karp-Rabin hashes are the seeds, and find the benchmark texts worth
+tiling. Then the longest common run of words that is still free is marked again
+and again, in both texts.
 
 The benchmark is taken in blocks of bounded size. Each block is sent to all
 tasks and compared with every document, so no document is shuffled.
@@ -12,7 +12,6 @@ tasks and compared with every document, so no document is shuffled.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 
@@ -43,28 +42,53 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def tiles(item_at: np.ndarray, doc_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling from the seeds (``item_at``, ``doc_at``) where windows of
-    ``size`` words agree: (start in the item, start in the document, length)."""
-    order = np.lexsort((item_at, doc_at - item_at))
-    item_at, shift = item_at[order], (doc_at - item_at)[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(shift) != 0) | (np.diff(item_at) != 1)])
-    lengths = np.diff(np.r_[first, len(shift)]) + size - 1
-    heap = [(-int(n), int(i), int(i + s)) for n, i, s in zip(lengths, item_at[first], shift[first])]
-    heapq.heapify(heap)
-    item_used, doc_used, marked = set(), set(), []
-    while heap:
-        length, i, j = heapq.heappop(heap)
-        free = [i + n not in item_used and j + n not in doc_used for n in range(-length)]
-        if all(free):
-            marked.append((i, j, -length))
-            item_used.update(range(i, i - length))
-            doc_used.update(range(j, j - length))
-            continue
-        edges = np.flatnonzero(np.diff(np.r_[False, free, False].astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if b - a >= size:
-                heapq.heappush(heap, (a - b, i + a, j + a))
+def _sums(ids: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    return np.r_[np.uint64(0), np.cumsum(ids.astype(np.uint64) * powers[:len(ids)], dtype=np.uint64)]
+
+
+def tiles(item: np.ndarray, doc: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling of two texts given as word numbers: (start in the item,
+    start in the document, length), the longest common run that is still free
+    first; of equal ones the first in the item, then in the document.
+
+    Runs of any length are compared by Karp-Rabin hashes taken from running
+    sums, and the longest is found by halving, so memory grows with the two
+    texts and not with their product. A word numbered 0 matches nothing."""
+    top = max(len(item), len(doc)) + 1
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(top, _FACTOR, dtype=np.uint64)], dtype=np.uint64)
+    used = item == 0, doc == 0
+    sums = _sums(item, powers), _sums(doc, powers)
+
+    def runs(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Starts and hashes of the free runs of a length in both texts."""
+        out = []
+        for total, taken in zip(sums, used):
+            taken = np.r_[0, np.cumsum(taken)]
+            at = np.flatnonzero(taken[length:] == taken[:len(taken) - length])
+            out.append((at, (total[at + length] - total[at]) * powers[top - at]))
+        return out
+
+    marked, longest = [], min(len(item), len(doc))
+    while longest >= size:
+        low, high = size - 1, longest  # a common run of length low exists, if low >= size
+        while low < high:
+            middle = (low + high + 1) // 2
+            (_, a), (_, b) = runs(middle)
+            low, high = (middle, high) if np.isin(a, b).any() else (low, middle - 1)
+        if low < size:
+            break
+        (item_at, a), (doc_at, b) = runs(low)
+        both = np.isin(b, a)
+        places: dict[int, list[int]] = {}
+        for j, h in zip(doc_at[both][::-1].tolist(), b[both][::-1].tolist()):
+            places.setdefault(h, []).append(j)
+        for i, h in zip(item_at.tolist(), a.tolist()):
+            while h in places and places[h] and not used[0][i:i + low].any():
+                j = places[h].pop()
+                if not used[1][j:j + low].any() and (item[i:i + low] == doc[j:j + low]).all():
+                    marked.append((i, j, low))
+                    used[0][i:i + low] = used[1][j:j + low] = True
+        longest = low - 1
     return marked
 
 
@@ -76,7 +100,8 @@ class Block:
         split = [words(t) for _, t in items]
         self.size, self.lengths = size, np.array([len(w) for w in split])
         self.numbers = {w: n for n, w in enumerate(dict.fromkeys(w for ws in split for w in ws), 1)}
-        hashes = [window_hashes(np.array([self.numbers[w] for w in ws], dtype=np.int64), size) for ws in split]
+        self.words = [np.array([self.numbers[w] for w in ws], dtype=np.int64) for ws in split]
+        hashes = [window_hashes(ids, size) for ids in self.words]
         item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
         at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(h)) for h in hashes)]).astype(np.int64)
         flat = np.concatenate([np.empty(0, np.uint64), *hashes])
@@ -91,30 +116,37 @@ class Block:
         full = np.flatnonzero(known[self.size:] - known[:-self.size] == self.size) if len(ids) >= self.size else ids[:0]
         if not len(full):
             return []
-        hashes = window_hashes(ids, self.size)[full]
+        # each different hash meets the index once, however often either text repeats it
+        hashes, which = np.unique(window_hashes(ids, self.size)[full], return_inverse=True)
         low, high = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, side="right")
         n = high - low
-        if not n.any():
-            return []
         seed = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        item, item_at, doc_at = self.item[seed], self.at[seed], np.repeat(full, n)
+        item, item_at, hash_of = self.item[seed], self.at[seed], np.repeat(np.arange(len(hashes)), n)
         order = np.argsort(item, kind="stable")
-        item, item_at, doc_at = item[order], item_at[order], doc_at[order]
-        starts = np.flatnonzero(np.r_[True, item[1:] != item[:-1]])
+        item, item_at, hash_of = item[order], item_at[order], hash_of[order]
+        starts = np.flatnonzero(np.r_[True, item[1:] != item[:-1]]) if len(item) else item
         out = []
         for a, b in zip(starts, np.r_[starts[1:], len(item)]):
             length = self.lengths[item[a]]
-            reach = np.zeros(length + 1, dtype=np.int64)  # no tiling covers more than all seeds together
-            at = np.unique(item_at[a:b])
-            reach[at] += 1
-            reach[at + self.size] -= 1
-            if (np.cumsum(reach)[:-1] > 0).sum() < coverage * length:
+            if self._reach(item_at[a:b], length).sum() < coverage * length:  # no tiling covers more than all seeds together
                 continue
-            covered = sum(t[2] for t in tiles(item_at[a:b], doc_at[a:b], self.size))
+            shared = np.zeros(len(hashes), dtype=bool)
+            shared[hash_of[a:b]] = True
+            at = np.flatnonzero(self._reach(full[shared[which]], len(ids)))
+            near = np.zeros(len(at) + (np.diff(at) > 1).sum(), dtype=np.int64)  # a zero parts what doesn't touch
+            near[np.arange(len(at)) + np.r_[0, np.cumsum(np.diff(at) > 1)]] = ids[at]
+            covered = sum(t[2] for t in tiles(self.words[item[a]], near, self.size))
             if covered >= coverage * length:
                 out.append((self.items[item[a]], covered, int(length)))
         return out
 
+    def _reach(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The words that lie in windows starting ``at`` these places."""
+        edges = np.zeros(length + 1, dtype=np.int64)
+        edges[at] += 1
+        edges[at + self.size] -= 1
+        return np.cumsum(edges)[:-1] > 0
+
 
 def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, coverage: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered`` and ``n_words`` (of the item) for every

@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from logframe.llm import boosting
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+_UNREAD = (r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe|select|button)\b"
+           r".*?(?:</(?P=raw)\s*>|\Z)")
+_TOKEN = re.compile(_UNREAD + r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
+                    r"|(?P<text>[^<]+|<)", re.S | re.I)
+#: After the last ">" no tag can end, so none is looked for.
+_TAIL = re.compile(_UNREAD + "|(?P<text>[^<]+|<)|(?P<tag>(?!))", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(class|id|role|data-truth)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLOCKS = ("html head body header footer nav aside main article section div form fieldset dialog figure figcaption address "
            "h1 h2 h3 h4 h5 h6 p blockquote pre ul ol li dl dt dd table thead tbody tfoot tr td th details summary").split()
@@ -61,6 +64,15 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _tokens(source: str) -> Iterator[re.Match]:
+    last = source.rfind(">")
+    for token in _TOKEN.finditer(source):
+        yield token
+        if token.end() > last:
+            yield from _TAIL.finditer(source, token.end())
+            return
+
+
 def parse(source: str | None) -> Page:
     """Read a page with its faults: unclosed, unopened and wrongly nested tags."""
     page, open_, text, in_link = Page(), [0], [], False
@@ -71,7 +83,7 @@ def parse(source: str | None) -> Page:
             page.blocks.append((open_[-1], whole))
         text.clear()
 
-    for token in _TOKEN.finditer(source or ""):
+    for token in _tokens(source or ""):
         if (words := token["text"]) is not None:
             text.append(words)
             if in_link:
@@ -214,14 +226,30 @@ def _rewritten(source: str, others: list[str], rng: random.Random) -> str | None
     return source[:found.start()] + article + source[found.end():]
 
 
+def _assembled(pages: DataFrame, sample: int) -> list[str]:
+    """Made-up pages around the texts of some that don't mark their article."""
+    few = pages.where(F.length("html") < 50_000).orderBy(F.xxhash64("url", "page_id")).limit(sample).select("html").collect()
+    found = [text for r in few for _, text in parse(r["html"]).blocks] or ["some text of a page"]
+    found = [html.escape(text) for text in sorted(found, key=len)]
+    short, long = found[:len(found) // 2] or found, found[len(found) // 2:]  # articles have the long ones
+    rng, made = random.Random(1), []
+    for _ in range(sample):
+        links = "".join(f'<a href="/">{text}</a>' for text in rng.choices(short, k=rng.randint(1, 5)))
+        article = "".join(f"<p>{text}</p>" for text in rng.choices(long, k=rng.randint(1, 9)))
+        made.append(f"<html><body><nav>{links}</nav><article>{article}</article><footer><p>{rng.choice(short)}</p></footer></body></html>")
+    return made
+
+
 def train(pages: DataFrame, sample: int = 300, copies: int = 6) -> boosting.Trees:
     """Trees from at most ``sample`` pages (by hash of their address and number)
-    that mark their article, each rewritten ``copies`` times."""
+    that mark their article, each rewritten ``copies`` times. Where no page does,
+    as in an empty table, articles are put together from the pages' texts."""
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") < 50_000))
     few = marked.select("page_id", "url").distinct().orderBy(F.xxhash64("url", "page_id"), "page_id", "url").limit(sample)
     keys = [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("page_id", "url")]
     sources = sorted(r["html"] for r in marked.select("page_id", "url", "html").alias("p")
                      .join(F.broadcast(few).alias("f"), keys, "left_semi").select("html").limit(2 * sample).collect())
+    sources = sources or _assembled(pages, sample)
     rng = random.Random(0)
     others = [text for s in sources for _, text in parse(s).blocks][:20_000] or ["text"]
     rows, labels = [np.empty((0, 14 + 2 * len(_HINTS)))], []
@@ -232,8 +260,6 @@ def train(pages: DataFrame, sample: int = 300, copies: int = 6) -> boosting.Tree
             inside[i] = page.truth[i] == "yes" or (inside[page.parent[i]] and page.truth[i] != "no")
         rows.append(node_features(page))
         labels += inside
-    if not labels:
-        raise ValueError("no page marks its article, so there is nothing to learn from")
     return boosting.fit(np.concatenate(rows), np.array(labels, dtype=float))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,10 @@ _LAYOUT = {
 _REMEMBERED_WORDS = 1_000_000
 
 
+#: Marks that the vocabulary's split pattern keeps apart from the letters before them.
+_STOPS = ".,;:!?"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen.
 
@@ -48,14 +53,24 @@ class WordEncoder:
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         split = [texts.ascii_words(t) for t in batch]
-        new = list(set().union(*split).difference(self._ids))
+        new = set().union(*split).difference(self._ids)
         if len(self._ids) + len(new) > _REMEMBERED_WORDS:
             self._ids = {}
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            words = new[at:at + 10_000]
-            for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            new = set().union(*split)
+        # "Word," has the ids of "word" and of ",": most new words need no encoding
+        parts = {}
+        for word in new:
+            letters = word.rstrip(_STOPS)
+            if letters.isalpha() and (letters != word or word.isascii() and not word.islower()):
+                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters):]
+        plain = new.difference(parts).union(*parts.values()).difference(self._ids)
+        words = list(plain)
+        for at in range(0, len(words), 10_000):
+            some = words[at:at + 10_000]
+            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._ids[word] = array("I", found.ids).tobytes()
+        for word, (letters, stops) in parts.items():
+            self._ids[word] = self._ids[letters] + self._ids[stops]
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4") for words in split]
 
 

@@ -10,6 +10,7 @@ model from fitting the unlabelled texts one by one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,14 +134,32 @@ def _telling(positive: _Holdings, unlabelled: _Holdings, least_z: float, later:
     return taken
 
 
+def _held_by(docs: DataFrame, wanted: frozenset[str]) -> Counter:
+    """How many of all texts hold each of the ``wanted`` features; '' counts the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                held.update(features(text) & shared.value)
+            held[""] += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(list(held), type=pa.string()), pa.array(list(held.values()), type=pa.int64())],
+                                         names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return Counter({r["word"]: r["n"] for r in counts.collect()})
+
+
 def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000, unlabelled: int = 16000,
           candidates: int = 2000, least_z: float = 4.0) -> Model:
     """Fit a model to ``docs`` (unlabelled) and those named by ``toxic``.
 
-    It learns from bounded samples: ``positives`` toxic texts and ``unlabelled``
-    ones, and picks its features from the ``candidates`` that set them apart
-    most, where texts with the same words count once. Without toxic texts, or without such a feature, every text scores the
-    prior."""
+    It is fitted to bounded samples: ``positives`` toxic texts and ``unlabelled``
+    ones. Its features come from the ``candidates`` that set the toxic texts,
+    those with the same words counted once, apart most from all texts of
+    ``docs``. Without toxic texts, or without such a feature, every text scores
+    the prior."""
     prior = min(max(prior, 1e-6), 1 - 1e-6)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,14 +177,18 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, positives: int = 4000
     base = float(np.log(prior / (1 - prior)))
     if not n_p or not n_u:
         return Model(base, {})
-    once = sample.distinct()  # many copies of one text would fill all places with its words
-    different = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
-    counts = once.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
-    of_p, of_u = F.col("p") / different[True], F.col("u") / different[False]
-    ahead = (of_p - of_u) / F.sqrt(of_p + of_u)
-    names = [r["word"] for r in counts.where("p > 1").orderBy(F.desc(ahead * F.sqrt(F.col("p"))), "word")
-             .select("word").limit(candidates).collect()]
+    once = sample.where("toxic").distinct()  # many copies of one text would fill all places with its words
+    different = once.count()
+    # no word can be among the candidates that far fewer toxic texts hold than so many others
+    common = (once.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
+              .orderBy(F.desc("count"), "word").limit(25 * candidates).collect())
+    everywhere = _held_by(docs, frozenset(r["word"] for r in common))
+
+    def ahead(row) -> float:
+        of_p, of_u = row["count"] / different, everywhere[row["word"]] / everywhere[""]
+        return (of_p - of_u) / (of_p + of_u) ** 0.5 * row["count"] ** 0.5
+
+    names = [r["word"] for r in sorted(common, key=lambda r: (-ahead(r), r["word"]))[:candidates]]
     column = {w: i for i, w in enumerate(names)}
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

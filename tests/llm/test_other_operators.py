@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -69,3 +70,22 @@ def test_pages_keep_the_article_alone(spark):
     assert got[90] == got[91] == ""
     first, last = got[93].split("\n")
     assert first.endswith(". R&D x") and len(last.split()) == 45
+
+
+def test_pages_without_a_marked_article(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert pages.extract(empty, pages.train(empty)).count() == 0
+    long = " ".join(["word"] * 60)
+    rows = [(i, f"u{i}", f"<body><nav><a href='/'>Home</a></nav><div class='post-content'><p>{i} {long}</p><p>{long}</p></div>") for i in range(20)]
+    table = spark.createDataFrame(rows, empty.schema)
+    got = {r.page_id: r.text for r in pages.extract(table, pages.train(table)).collect()}
+    assert got == {i: f"{i} {long}\n{long}" for i in range(20)}
+
+
+def test_unclosed_tags_are_read_in_one_pass():
+    start = time.monotonic()
+    for damaged in ("<a " * 350_000, "<p>text</p>" + "<div x='" * 120_000, "<p>text</p><script>" + "a<b " * 250_000):
+        assert pages.parse(damaged).blocks
+    assert time.monotonic() - start < 20
+    assert [t for _, t in pages.parse("<p>one</p>two <b three").blocks] == ["one", "two <b three"]
+    assert [t for _, t in pages.parse("<p>one</p><script>var two").blocks] == ["one"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -63,6 +64,14 @@ def test_long_texts_are_cut_where_it_changes_nothing():
     assert [i for p in parts for i in codec.encode(p)] == codec.encode(text)
 
 
+def test_long_white_space_is_encoded_as_the_pattern_splits_it():
+    codec = byte_bpe.Codec(texts.tokenizer_file(RANKS))
+    for text in ("a" + " " * 60_000, " \n" * 30_000 + "b" + "x " * 40_000, "\u3000" * 70_000 + " z", "one  two " * 9000):
+        assert codec.encode(text) == codec._encoding.encode_ordinary(text)
+    huge = "x" + " " * 1_200_000 + "y"  # more than the pattern's engine can take
+    assert codec.decode(codec.encode(huge)) == huge.encode()
+
+
 def test_simhash_groups_match_all_pairs(odd_docs, odd_texts):
     got = {r.doc_id: (r.fp % 2**64, r.component_id) for r in simhash.groups(odd_docs).where("doc_id is not null").collect()}
     prints = {i: simhash.fingerprint(t or "") for i, t in odd_texts.items()}
@@ -239,11 +248,38 @@ def test_reordered_benchmark_texts_are_found(spark, odd_docs, no_docs):
     assert decontaminate.leaks(no_docs, benchmark).count() == 0
 
 
+def numbered(*texts) -> list[np.ndarray]:
+    numbers = {w: i for i, w in enumerate(sorted(set("".join(texts))), 1)}
+    return [np.array([numbers[w] for w in t]) for t in texts]
+
+
 def test_tiles_take_the_longest_match_first():
-    item, doc = "a b c d e f g h".split(), "x c d e f g h a b c d y".split()
-    seeds = [(i, j) for i in range(7) for j in range(11) if item[i:i + 2] == doc[j:j + 2]]
-    found = decontaminate.tiles(*np.array(seeds).T, 2)
-    assert found == [(2, 1, 6), (0, 7, 2)]
+    assert decontaminate.tiles(*numbered("abcdefgh", "xcdefghabcdy"), 2) == [(2, 1, 6), (0, 7, 2)]
+
+
+def test_tiles_match_a_search_of_all_runs():
+    rng = random.Random(8)
+    for _ in range(300):
+        item, doc = numbered("".join(rng.choices("ab", k=rng.randint(0, 14))), "".join(rng.choices("abc", k=rng.randint(0, 20))))
+        doc[doc == 3] = 0  # a word the item doesn't have
+        want, free = [], (np.ones(len(item), bool), np.ones(len(doc), bool))
+        while True:
+            runs = [(-n, i, j) for i in range(len(item)) for j in range(len(doc)) for n in range(2, len(item) - i + 1)
+                    if free[0][i:i + n].all() and free[1][j:j + n].all() and item[i:i + n].tolist() == doc[j:j + n].tolist()]
+            if not runs:
+                break
+            n, i, j = min(runs)
+            want.append((i, j, -n))
+            free[0][i:i - n] = free[1][j:j - n] = False
+        assert decontaminate.tiles(item, doc, 2) == want
+
+
+def test_texts_that_repeat_one_word_are_tiled_in_little_memory():
+    block = decontaminate.Block([(1, "no " * 2000), (2, "yes no " * 3000), (3, prose(3, 50))], 5)
+    start = time.monotonic()
+    assert block.leaks("no " * 20_000, 0.8) == [(1, 2000, 2000)]
+    assert block.leaks("no yes " * 20_000 + prose(3, 50), 0.8) == [(2, 6000, 6000), (3, 50, 50)]
+    assert time.monotonic() - start < 20
 
 
 def test_operators_take_empty_tables(no_docs):
