@@ -198,10 +198,8 @@ def _search_divided(strings: DataFrame, length: int, classes: int) -> DataFrame:
     runs = _search(_by_core(parts.where("not many"), parts.count(), length), length)
     if not parts.where("many").isEmpty():
         runs = runs.union(_search_divided(parts.where("many"), length, classes * _FINER))
-    return (places.join(texts.save(_joined(runs), "divided-runs"), ["core", "around"])
-            .groupBy(F.col("of_core").alias("core"), F.col("of_around").alias("around"))
-            .agg(F.array_distinct(F.flatten(F.collect_set(_shifted(F.col("start"))))).alias("runs"))
-            .select("core", "around", F.inline("runs")))
+    return places.join(texts.save(_joined(runs), "divided-runs"), ["core", "around"]).select(
+        F.col("of_core").alias("core"), F.col("of_around").alias("around"), F.inline(_shifted(F.col("start"))))
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -252,7 +250,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = F.array(F.struct(start.alias("begin"), (start + size).alias("end")))
     spans = (repeated.where("not varied").select("doc", whole.alias("spans"))
              .union(repeated.where("varied").join(runs, ["core", "around"]).select("doc", _shifted(start).alias("spans"))))
-    return spans.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"))
+    return spans.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
