@@ -128,7 +128,7 @@ def test_one_bad_record_rejects_the_request_and_empty_requests_pass(spark):
 def test_undecodable_bodies(spark):
     unknown = request(record())
     unknown["resourceLogs"][0]["surprise"] = 1
-    got = outcomes(spark, [("otlp_http", "application/x-protobuf", b"not-proto"),
+    got = outcomes(spark, [("otlp_http", "application/x-protobuf", b"\xff\xfe made-up junk"),
                            ("otlp_http", "Application/JSON; charset=utf-8", json.dumps(unknown).encode()),
                            ("otlp_http", None, b""),
                            ("otlp_http", "application/json", b"{")])
