@@ -174,13 +174,6 @@ QUERIES: dict[str, str] = {
                (SELECT list(v.service ORDER BY v.first, v.service) FROM visits v WHERE v.request_id = r.request_id) AS services,
                f.service AS failed_service
         FROM requests r LEFT JOIN failures f ON f.request_id = r.request_id AND f.n = 1""",
-    "message_patterns": r"""
-        SELECT log_level, pattern, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT service) AS BIGINT) AS services,
-               min(timestamp) AS first_seen, max(timestamp) AS last_seen
-        FROM (SELECT *, regexp_replace(split_part(regexp_replace(message,
-                  '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
-                  '', 'g'), chr(10), 1), '[A-Za-z]*[0-9][0-9A-Za-z]*', '#', 'g') AS pattern FROM logs)
-        GROUP BY 1, 2""",
     "batch_reconciliation": """
         WITH events AS (SELECT writer, batch_id, ingested_at,
                                min(ingested_at) OVER (PARTITION BY writer, batch_id, timestamp, id, log_level, message, service, host,
@@ -198,8 +191,14 @@ QUERIES: dict[str, str] = {
 }
 
 
-# Columns whose value is any of several, which the statements above leave out.
-OPEN_COLUMNS: dict[str, list[str]] = {"message_patterns": ["example"]}
+# Message patterns without their example, which may be any of several messages.
+MESSAGE_PATTERNS = r"""
+    SELECT log_level, pattern, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT service) AS BIGINT) AS services,
+           min(timestamp) AS first_seen, max(timestamp) AS last_seen
+    FROM (SELECT *, regexp_replace(split_part(regexp_replace(message,
+              '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+              '', 'g'), chr(10), 1), '[A-Za-z]*[0-9][0-9A-Za-z]*', '#', 'g') AS pattern FROM logs)
+    GROUP BY 1, 2"""
 
 # Queries that return whole log rows, stated without attrs (see above);
 # the tests compare them with the job's rows minus that column.
