@@ -21,7 +21,7 @@ from logframe import schema
 from logframe.operators import filters
 from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
-from logframe.plans import incidents, panels, patterns, throughput, timelines, upkeep, views, writer
+from logframe.plans import anomalies, incidents, panels, patterns, throughput, timelines, upkeep, upstreams, views, writer
 from logframe.session import checkpoint_root, prepare, spread, work_path
 from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, rest, wire
 from logframe.sources.fs import written_once
@@ -173,6 +173,14 @@ def message_patterns(spark, tables):
     return patterns.message_patterns(_logs(spark, tables))
 
 
+def failing_upstreams(spark, tables):
+    return upstreams.failing_upstreams(_logs(spark, tables))
+
+
+def volume_anomalies(spark, tables):
+    return anomalies.volume_anomalies(_logs(spark, tables))
+
+
 def late_arrivals(spark, tables):
     return upkeep.late_arrivals(_logs(spark, tables))
 

@@ -35,6 +35,11 @@ _VIEW_MATCH = """
    AND (v.search IS NULL OR v.search = '' OR contains(lower(l.message), lower(v.search)))
 """
 
+# Unicode white space at both ends of a text.
+_ENDS = (r"^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+         r"|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$")
+_HOUR = "to_timestamp(floor(epoch_us(timestamp) / 3600000000.0) * 3600)"
+
 QUERIES: dict[str, str] = {
     "total_logs": "SELECT CAST(count(*) AS BIGINT) AS total FROM logs",
     "error_count": f"SELECT CAST(count_if({_ERROR}) AS BIGINT) AS errors FROM logs",
@@ -188,6 +193,33 @@ QUERIES: dict[str, str] = {
                CASE WHEN expected IS NULL THEN 'unaudited' WHEN coalesce(stored, 0) < expected THEN 'short'
                     WHEN coalesce(stored, 0) > expected THEN 'surplus' ELSE 'complete' END AS status
         FROM promised FULL JOIN stored USING (writer, batch_id)""",
+    "failing_upstreams": f"""
+        WITH trimmed AS (SELECT {_HOUR} AS hour_start, regexp_replace(service, '{_ENDS}', '', 'g') AS service, message, log_level FROM logs),
+             names AS (SELECT DISTINCT service AS upstream FROM trimmed WHERE service <> ''),
+             errors AS (SELECT * FROM trimmed WHERE {_ERROR}),
+             own AS (SELECT hour_start, service AS upstream, count(*) AS own_errors FROM errors GROUP BY 1, 2)
+        SELECT hour_start, upstream, CAST(count(*) AS BIGINT) AS errors, CAST(count(DISTINCT service) AS BIGINT) AS services,
+               CAST(coalesce(any_value(own_errors), 0) AS BIGINT) AS own_errors
+        FROM errors JOIN names ON service <> upstream AND contains(message, upstream)
+             AND regexp_matches(message, '(^|[^0-9A-Za-z_-])' || regexp_escape(upstream) || '($|[^0-9A-Za-z_-])')
+             LEFT JOIN own USING (hour_start, upstream)
+        GROUP BY 1, 2""",
+    "volume_anomalies": f"""
+        WITH counts AS (SELECT service, {_HOUR} AS hour_start, count(*) AS n FROM logs GROUP BY 1, 2),
+             spans AS (SELECT service, min(timestamp) AS since FROM logs GROUP BY 1),
+             hours AS (SELECT DISTINCT service, hour_start + to_days(CAST(d AS INTEGER)) AS hour_start, since
+                       FROM counts JOIN spans USING (service), range(8) AS days(d)),
+             judged AS (SELECT h.service, h.hour_start, h.since,
+                               coalesce(sum(n) FILTER (WHERE c.hour_start = h.hour_start), 0) AS rows,
+                               list_sort(list_resize(coalesce(list(n) FILTER (WHERE c.hour_start < h.hour_start), []), 7, 0))[4] AS expected
+                        FROM hours h LEFT JOIN counts c ON c.service = h.service AND c.hour_start BETWEEN h.hour_start - INTERVAL 7 DAY AND h.hour_start
+                             AND (epoch(h.hour_start) - epoch(c.hour_start)) % 86400 = 0
+                        GROUP BY 1, 2, 3)
+        SELECT service, hour_start, CAST(rows AS BIGINT) AS rows, CAST(expected AS BIGINT) AS expected,
+               CASE WHEN rows > expected THEN 'surge' ELSE 'drop' END AS kind
+        FROM judged
+        WHERE (rows - expected) * (rows - expected) > 9 * (expected + 1) AND hour_start >= since + INTERVAL 7 DAY
+          AND hour_start + INTERVAL 1 HOUR <= (SELECT max(ingested_at) FROM logs)""",
 }
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from logframe.plans.anomalies import volume_anomalies
 from logframe.plans.incidents import error_incidents
 from logframe.plans.patterns import message_patterns
 from logframe.plans.timelines import request_timelines
+from logframe.plans.upstreams import failing_upstreams
 from logframe.plans.writer import batch_reconciliation
 from logframe.schema import BATCH_ROWS_SCHEMA, LOG_SCHEMA, WRITE_AUDIT_SCHEMA
 
@@ -102,3 +105,44 @@ def test_all_states_of_a_batch(spark):
                    ("w", 4): (None, 1, 0, "unaudited"), ("v", 1): (None, 1, 0, "unaudited"), ("w", 5): (0, 0, 0, "complete"),
                    ("w", 6): (1, 0, 0, "short")}
     assert sum(s + r for _, s, r, _ in got.values()) == rows.agg(F.count("*")).first()[0]
+
+
+def test_upstreams_are_named_whole(spark):
+    names = ["api", "auth", "auth-db", " auth ", "Billing Core", "支付", "支付 api", r"a\Eb", "*", ""]
+    rows = [log(0, n, "INFO") for n in names]
+    rows += [log(1, "api", message=m) for m in (
+        "auth: auth failed", "auth-db is down", "auth_db preauth auth2", "no Billing Core, no Billing core", "xBilling Core",
+        r"call of a\Eb failed", "连接支付失败", "api itself", "支付 api", "5*3 and 5 * 3", "")]
+    rows += [log(2, "auth ", "FATAL", message="(auth) and api"), log(3, "x", "INFO", message="auth"), log(601, "", message="auth")]
+    got = {(r.hour_start.minute, r.hour_start.hour, r.upstream): tuple(r)[2:] for r in failing_upstreams(logs(spark, rows)).collect()}
+    assert got == {(0, 23, "auth"): (1, 1, 1), (0, 23, "auth-db"): (1, 1, 0), (0, 23, "Billing Core"): (1, 1, 0), (0, 23, r"a\Eb"): (1, 1, 0),
+                   (0, 23, "支付"): (2, 1, 0), (0, 23, "支付 api"): (1, 1, 0), (0, 23, "*"): (1, 1, 0), (0, 23, "api"): (1, 1, 11),
+                   (0, 0, "auth"): (1, 1, 0)}
+    assert failing_upstreams(logs(spark, [])).count() == 0
+
+
+def usual(rows, as_of):
+    """Unusual hours from a walk over every hour of each service."""
+    hour, out = dt.timedelta(hours=1), set()
+    for service in {r[4] for r in rows}:
+        times = [r[0] for r in rows if r[4] == service]
+        counts = Counter(t.replace(minute=0, second=0, microsecond=0) for t in times)
+        at = min(counts)
+        while at + hour <= as_of:
+            expected = sorted(counts[at - dt.timedelta(days=d)] for d in range(1, 8))[3]
+            if at >= min(times) + dt.timedelta(days=7) and (counts[at] - expected) ** 2 > 9 * (expected + 1):
+                out.add((service, at, counts[at], expected, "surge" if counts[at] > expected else "drop"))
+            at += hour
+    return out
+
+
+def test_unusual_hours_match_a_walk(spark):
+    rng = random.Random(2)
+    rows = [log(day * 86400 + rng.choice([0, 599, 600, 4000]), service) for day in range(20) for service, n in (("steady", 60), ("new", 45))
+            for _ in range(n * (5 if rng.random() < 0.1 else 1)) if (service, day) not in {("steady", 12), ("new", 1)} and day < 17]
+    rows += [log(18 * 86400, "burst")] * 3 + [log(0, "burst")] + [log(9 * 86400, "burst")] * 4
+    for days in (16, 30):
+        as_of = NIGHT + dt.timedelta(days=days)
+        found = {naive(r) for r in volume_anomalies(logs(spark, rows), as_of).collect()}
+        assert found == usual(rows, as_of) and {r[4] for r in found} == {"surge", "drop"}
+    assert volume_anomalies(logs(spark, [])).count() == 0
