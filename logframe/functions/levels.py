@@ -25,6 +25,14 @@ def normalize_level(text: Column) -> Column:
     return F.when(trimmed == "", F.lit("INFO")).otherwise(upper_each_char(trimmed))
 
 
+def rename_level(level: Column, names: dict[str, str] | None) -> Column:
+    """A normalised level under the name that ``names`` gives it, if any."""
+    if not names:
+        return level
+    table = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+    return F.coalesce(F.try_element_at(table, level), level)
+
+
 def is_valid_level(level: Column) -> Column:
     """True for DEBUG, INFO, WARN, ERROR and FATAL after trim and upper-case."""
     return upper_each_char(trim_unicode(level)).isin(LEVELS)

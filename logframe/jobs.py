@@ -23,7 +23,7 @@ from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
 from logframe.plans import anomalies, incidents, panels, patterns, throughput, timelines, upkeep, upstreams, views, writer
 from logframe.session import checkpoint_root, prepare, spread, work_path
-from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, rest, wire
+from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, replay, rest, wire
 from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
 
@@ -364,6 +364,15 @@ def gateway_ingest(spark, tables):
     return gateway.read_ingested(spark, out)
 
 
+def replay_rejects(spark, tables):
+    """Ingest every request into a new stored table, replay what was rejected
+    and return the events recovered by that."""
+    out = work_path(spark, "replay_rejects")
+    gateway.run_ingest(_requests(spark, tables), out)
+    replay.replay_rejects(spark, out)
+    return replay.read_recovered(spark, out)
+
+
 def ingest_throughput(spark, tables):
     """Time the ingest of each format and record the figures for this folder's
     scale, named after it, below the checkpoint folder."""

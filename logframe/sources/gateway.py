@@ -29,9 +29,9 @@ OUTCOME_COLUMNS = ["request_key", "protocol", "received_at", "result", "status",
                    "detail", "accepted_records"]
 
 
-def judge_rest(requests: DataFrame) -> DataFrame:
+def judge_rest(requests: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
     """REST requests, one row each, with outcome and event columns."""
-    d = decode_rest(requests.filter(F.col("protocol") == "rest"))
+    d = decode_rest(requests.filter(F.col("protocol") == "rest"), levels=levels)
     return d.withColumns({
         "status": F.when(F.col("error").isNull(), F.lit(201)).otherwise(F.lit(400)),
         "detail": F.col("details"),
@@ -39,9 +39,9 @@ def judge_rest(requests: DataFrame) -> DataFrame:
     })
 
 
-def judge_otlp(requests: DataFrame) -> DataFrame:
+def judge_otlp(requests: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
     """OTLP requests, one row each, with outcome columns and records."""
-    judged = otlp.judge_requests(otlp.decode_otlp(requests), decodable_only=False)
+    judged = otlp.judge_requests(otlp.decode_otlp(requests), decodable_only=False, levels=levels)
     error = (F.when(~F.col("otlp.ok"), F.col("otlp.error"))
              .when(F.col("failed_index").isNotNull(), F.lit(otlp.MAPPING_FAILED)))
     return judged.withColumns({
@@ -61,8 +61,8 @@ def _outcomes(judged: DataFrame) -> DataFrame:
 
 
 def rejects_of(judged: DataFrame) -> DataFrame:
-    """Rejected requests of a judged frame: key, protocol, time, reason, details, body."""
-    return keep(judged.select("request_key", "protocol", "received_at", F.col("error").alias("reason"),
+    """Rejected requests of a judged frame, as received, with reason and details."""
+    return keep(judged.select("request_key", "protocol", "content_type", "received_at", F.col("error").alias("reason"),
                               F.col("detail").alias("details"), "body"), F.col("reason").isNotNull())
 
 
@@ -104,9 +104,10 @@ class Ingest:
         self.otlp.unpersist()
 
 
-def ingest_requests(requests: DataFrame) -> Ingest:
-    """Judge every request row once; see :class:`Ingest`."""
-    return Ingest(judge_rest(requests), judge_otlp(requests))
+def ingest_requests(requests: DataFrame, levels: dict[str, str] | None = None) -> Ingest:
+    """Judge every request row once; see :class:`Ingest`. ``levels`` renames
+    level names before they are checked."""
+    return Ingest(judge_rest(requests, levels), judge_otlp(requests, levels))
 
 
 def request_outcomes(requests: DataFrame) -> DataFrame:

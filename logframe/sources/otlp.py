@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import logframe
-from logframe.functions.levels import otlp_level
+from logframe.functions.levels import normalize_level, otlp_level, rename_level
 from logframe.functions.maps import entries_to_map, first_present, merge_maps
 from logframe.functions.numbers import leading_float, leading_status
 from logframe.functions.times import nanos_to_time
@@ -145,10 +145,14 @@ def record_error(rec: Column, received_at: Column) -> Column:
     return validation_error(rec["body"], service, level, ts)
 
 
-def judge_requests(decoded: DataFrame, decodable_only: bool = True) -> DataFrame:
+def judge_requests(decoded: DataFrame, decodable_only: bool = True, levels: dict[str, str] | None = None) -> DataFrame:
     """Requests with ``failed_index``/``failed_error`` of the first failing
-    record (NULL when every record passes) and ``record_count``."""
+    record (NULL when every record passes) and ``record_count``. ``levels``
+    renames the levels that records state as text before they are checked."""
     recs = with_records(decoded, decodable_only)
+    if levels:
+        recs = recs.withColumn("records", F.transform("records", lambda r: r.withField(
+            "severity_text", F.when(r["severity_text"] != "", rename_level(normalize_level(r["severity_text"]), levels)))))
     checked = F.transform(
         F.col("records"),
         lambda r, i: F.struct(i.alias("i"), record_error(r, F.col("received_at")).alias("e")))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logframe.functions import jsonvalue as J
-from logframe.functions.levels import normalize_level
+from logframe.functions.levels import normalize_level, rename_level
 from logframe.functions.maps import merge_maps
 from logframe.functions.times import millis_to_time
 from logframe.operators.rows import keep
@@ -45,11 +45,13 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_at") -> DataFrame:
+def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_at",
+                levels: dict[str, str] | None = None) -> DataFrame:
     """Add ``decoded`` (bool), ``error``/``details`` and the 15 event columns.
 
     ``error`` is NULL for an accepted body, 'invalid json' when the body does
     not decode, else 'validation failed' with the failed check in ``details``.
+    ``levels`` renames level names before they are checked.
     """
     v = J.parse(F.col(body).cast("string"))
     staged = df.withColumn("_v", v).withColumn("_root", J.as_object(F.col("_v")))
@@ -95,7 +97,7 @@ def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_
     events = staged.withColumns({
         "timestamp": millis_to_time(F.col("_ts"), F.col(received_at)),
         "id": F.col("_id"),
-        "log_level": normalize_level(F.col("_level")),
+        "log_level": rename_level(normalize_level(F.col("_level")), levels),
         "response_status": F.pmod(F.col("_status"), F.lit(65536)).cast("int"),
         "attrs": merge_maps(F.col("_src_extra"), F.col("_meta_extra")),
     })
