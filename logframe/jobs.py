@@ -23,7 +23,7 @@ from logframe.operators.rows import keep
 from logframe.operators.validate import label_events
 from logframe.plans import anomalies, incidents, panels, patterns, throughput, timelines, upkeep, upstreams, views, writer
 from logframe.session import checkpoint_root, prepare, spread, work_path
-from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, replay, rest, wire
+from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, replay, rest, rollup, wire
 from logframe.sources.fs import written_once
 from logframe.streaming import gateway_stream, topic_stream, trends
 
@@ -423,6 +423,14 @@ def logs_retention(spark, tables):
     return logtable.read_logs(spark, path)
 
 
+def retention_rollup(spark, tables):
+    """Expire a stored copy of the table as of its latest write; returns the
+    hourly trends kept of the rows that went."""
+    path = _stored_copy(spark, tables)
+    rollup.roll_up_expired(spark, path, f"{path}_rollup")
+    return rollup.read_rollup(spark, f"{path}_rollup")
+
+
 def logs_compaction(spark, tables):
     path = _stored_copy(spark, tables)
     logtable.compact_logs(spark, path)

@@ -204,6 +204,18 @@ QUERIES: dict[str, str] = {
              AND regexp_matches(message, '(^|[^0-9A-Za-z_-])' || regexp_escape(upstream) || '($|[^0-9A-Za-z_-])')
              LEFT JOIN own USING (hour_start, upstream)
         GROUP BY 1, 2""",
+    "retention_rollup": f"""
+        WITH expired AS (SELECT {_HOUR} AS hour_start, service, environment, log_level, response_duration_ms AS d,
+                                isfinite(response_duration_ms) AND response_duration_ms > 0 AS timed
+                         FROM logs WHERE floor(epoch_us(timestamp) / 1000000.0) * 1000000 + 30 * 86400000000
+                                         <= (SELECT epoch_us(max(ingested_at)) FROM logs)),
+             sized AS (SELECT *, CASE WHEN timed THEN list_min(list_filter(range(64), lambda b: d <= pow(2.0, b))) END AS b FROM expired),
+             counts AS (SELECT hour_start, service, environment, log_level, b, count(*) AS n, count_if(timed) AS timed,
+                               sum(d) FILTER (WHERE timed) AS total, max(d) FILTER (WHERE timed) AS longest FROM sized GROUP BY ALL)
+        SELECT hour_start, service, environment, log_level, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(timed) AS BIGINT) AS timed,
+               sum(total) AS total_ms, max(longest) AS max_ms,
+               coalesce(map_from_entries(list((CAST(b AS INTEGER), n) ORDER BY b) FILTER (WHERE b IS NOT NULL)), MAP {{}}) AS latency_counts
+        FROM counts GROUP BY 1, 2, 3, 4""",
     "volume_anomalies": f"""
         WITH counts AS (SELECT service, {_HOUR} AS hour_start, count(*) AS n FROM logs GROUP BY 1, 2),
              spans AS (SELECT service, min(timestamp) AS since FROM logs GROUP BY 1),

@@ -40,6 +40,10 @@ class InvalidBatch(ValueError):
     """A batch holds at least one event that fails validation."""
 
 
+class Conflict(RuntimeError):
+    """Another writer changed the same days first; nothing was published."""
+
+
 def _version(spark: SparkSession, path: str) -> tuple[int, dict]:
     """Number and content of the newest version: ``folders`` (folder to batch
     id) and ``absorbed`` batch ids. An absent table has version 0."""
@@ -236,10 +240,16 @@ def _rewrite(spark: SparkSession, path: str, old: list[str], keep: Column | None
     return _write_folders(packed.sortWithinPartitions("day", "service", "timestamp", "id"), path, f"packed-{uuid.uuid4().hex[:10]}")
 
 
-def _exchange(spark: SparkSession, path: str, old: list[str], new: list[str]) -> None:
-    """Publish ``new`` folders in place of the ``old`` ones."""
+def _exchange(spark: SparkSession, path: str, old: list[str], new: list[str], archive: str = "") -> None:
+    """Publish ``new`` folders in place of the ``old`` ones. With the id of an
+    ``archive`` of the rows that go, the version names it among the batches taken
+    over; nothing is published if another writer has withdrawn a folder since."""
     def change(now: dict) -> dict:
         gone = {f: b for f, b in now["folders"].items() if f in set(old)}
+        if archive:
+            if len(gone) < len(old):
+                raise Conflict("another writer rewrote days that were being archived; run again")
+            gone[""] = archive
         return {"folders": {f: b for f, b in now["folders"].items() if f not in gone} | {f: "" for f in new},
                 "absorbed": sorted({*now["absorbed"], *gone.values()} - {""})}
 
@@ -256,10 +266,18 @@ def _folder_day(day_dir: str) -> tuple[int, str]:
     return int(year), f"{month}-{day}"
 
 
-def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
+def absorbed_batches(spark: SparkSession, path: str) -> set[str]:
+    """Ids of the batches and archives whose rows later versions have taken over."""
+    return set(_version(spark, path)[1]["absorbed"])
+
+
+def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30, archive=None) -> dict:
     """Remove expired rows. Days wholly past retention are withdrawn as
     folders; the one day that straddles the cut is rewritten. All of it is
-    published at once."""
+    published at once.
+
+    ``archive(rows)`` is given the expired rows before they go and returns an id.
+    :func:`absorbed_batches` holds that id from the moment they are gone."""
     prepare(spark)
     cut = as_utc(as_of) - dt.timedelta(days=days)
     dropped, rewritten, old, new = [], [], [], []
@@ -272,7 +290,8 @@ def expire_logs(spark: SparkSession, path: str, as_of, days: int = 30) -> dict:
             old += folders
             new += _rewrite(spark, path, folders, ~expires(F.col("timestamp"), as_of, days))
     if old:
-        _exchange(spark, path, old, new)
+        gone = archive(_read_folders(spark, path, old).filter(expires(F.col("timestamp"), as_of, days))) if archive else ""
+        _exchange(spark, path, old, new, gone)
     return {"dropped_days": dropped, "rewritten_days": rewritten}
 
 
