@@ -25,7 +25,7 @@ from logframe.plans import anomalies, incidents, panels, patterns, throughput, t
 from logframe.session import checkpoint_root, prepare, spread, work_path
 from logframe.sources import dedup, gateway, logtable, otlp, otlp_export, replay, rest, rollup, wire
 from logframe.sources.fs import written_once
-from logframe.streaming import gateway_stream, topic_stream, trends
+from logframe.streaming import alerts, gateway_stream, topic_stream, trends
 
 # Retention as of this time in the sample jobs: the table's own span ends
 # mid-November 2026, so 30 days back cuts through October.
@@ -493,6 +493,12 @@ def gateway_counters_stream(spark, tables):
     return gateway_stream.read_counters(spark, out)
 
 
+def view_alerts_stream(spark, tables):
+    out = work_path(spark, "view_alerts")
+    alerts.run_alerts_stream(spark, f"{tables.rstrip('/')}/logs.parquet", table(spark, tables, "dashboard_views"), out)
+    return alerts.read_alerts(spark, out)
+
+
 def live_trends_stream(spark, tables):
     out = work_path(spark, "live_trends")
     trends.run_trends_stream(spark, f"{tables.rstrip('/')}/logs.parquet", out)

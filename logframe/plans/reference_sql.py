@@ -216,6 +216,15 @@ QUERIES: dict[str, str] = {
                sum(total) AS total_ms, max(longest) AS max_ms,
                coalesce(map_from_entries(list((CAST(b AS INTEGER), n) ORDER BY b) FILTER (WHERE b IS NOT NULL)), MAP {{}}) AS latency_counts
         FROM counts GROUP BY 1, 2, 3, 4""",
+    "view_alerts_stream": f"""
+        WITH counts AS (SELECT v.view_id, {_MINUTE} AS minute, count(*) AS n, count_if({_ERROR}) AS errors {_VIEW_MATCH} GROUP BY 1, 2),
+             minutes AS (SELECT view_id, minute + to_minutes(k) AS m, sum(n) AS n, sum(errors) AS errors
+                         FROM counts, range(1, 11) AS later(k) GROUP BY 1, 2),
+             breached AS (SELECT view_id, m, 100.0 * errors / n AS pct,
+                                 m - to_minutes(row_number() OVER (PARTITION BY view_id ORDER BY m)) AS run
+                          FROM minutes WHERE 100 * errors > 20 * n)
+        SELECT view_id, min(m) AS started_at, max(m) + INTERVAL 1 MINUTE AS ended_at, max(pct) AS peak_pct
+        FROM breached GROUP BY view_id, run HAVING count(*) >= 5""",
     "volume_anomalies": f"""
         WITH counts AS (SELECT service, {_HOUR} AS hour_start, count(*) AS n FROM logs GROUP BY 1, 2),
              spans AS (SELECT service, min(timestamp) AS since FROM logs GROUP BY 1),

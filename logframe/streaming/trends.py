@@ -15,8 +15,6 @@ used.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +25,7 @@ from logframe.plans.panels import PERCENTILE_NAMES, QUANTILES
 from logframe.plans.quantiles import percentiles
 from logframe.schema import LOG_SCHEMA
 from logframe.sources.fs import Files, written_once
-from logframe.streaming import open_stream, run
+from logframe.streaming import daily, open_stream, run
 
 FILES_PER_TRIGGER = 64
 
@@ -60,42 +58,6 @@ def trends_of(levels: DataFrame, durations: DataFrame) -> DataFrame:
     return counts.join(pct, ["day", "bucket_start"], "left")
 
 
-def _batch_of(version: str) -> int:
-    return int(version.removeprefix("version=").split("-")[0])
-
-
-def _newest(files: Files, path: str, days: list[str] | None = None, before: int | None = None) -> list[str]:
-    """The newest version's folder of each day, of those from batches ``before`` one."""
-    found = []
-    for day in days if days is not None else files.list_dirs(path):
-        versions = [v for v in files.list_dirs(f"{path}/{day}") if v.startswith("version=")]
-        if before is not None:
-            versions = [v for v in versions if _batch_of(v) < before]
-        if versions:
-            found.append(f"{path}/{day}/{max(versions, key=lambda v: (_batch_of(v), v))}")
-    return found
-
-
-def _read(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-
-def _publish(df: DataFrame, path: str, batch_id: int) -> list[str]:
-    """Write a new version of every day in ``df``: few files for each day, small
-    days joined in one task, large ones split. Returns the new folders."""
-    files, name, folders = Files(df.sparkSession), f"{batch_id}-{uuid.uuid4().hex[:8]}", []
-    stage = f"{path}/_staging/{name}"
-    df.drop("version").hint("rebalance", "day").write.partitionBy("day").parquet(stage)
-    for day in files.list_dirs(stage):
-        if day.startswith("day="):
-            folders.append(f"{path}/{day}/version={name}")
-            files.rename(f"{stage}/{day}", folders[-1])
-    files.delete(stage)
-    return folders
-
-
 def update_batch(batch: DataFrame, batch_id: int, out: str, written: dict[str, list[str]] | None = None) -> None:
     """Add one micro-batch of log rows and refresh the days it touched.
 
@@ -106,25 +68,13 @@ def update_batch(batch: DataFrame, batch_id: int, out: str, written: dict[str, l
     for name, part, schema, n in (("level_counts", new[0], LEVELS, "rows"), ("durations", new[1], DURATIONS, "n")):
         path = f"{base}/{name}"
         with written_once(part, name) as part:
-            days = [f"day={r[0]}" for r in part.select(F.col("day").cast("string")).distinct().collect()]
-            earlier = _read(spark, path, schema, _newest(files, path, days, batch_id)).drop("version")
-            keys = [c for c in part.columns if c != n]
-            folders = _publish(part.unionByName(earlier).groupBy(*keys).agg(F.sum(n).alias(n)), path, batch_id)
+            days, folders = daily.add(part, path, schema, [n], batch_id)
         if name == "level_counts":
             touched = days
-        totals.append(_read(spark, path, schema, _newest(files, path, touched, batch_id + 1)))
-        _forget(files, written, folders)
+        totals.append(daily.read(spark, path, schema, daily.newest(files, path, touched, batch_id + 1)))
+        daily.forget(files, written, folders)
     if touched:
-        _forget(files, written, _publish(trends_of(*totals), f"{base}/trends", batch_id))
-
-
-def _forget(files: Files, written: dict[str, list[str]] | None, folders: list[str]) -> None:
-    """Remove versions written by this run that two newer ones have replaced."""
-    for folder in folders if written is not None else []:
-        versions = written.setdefault(folder.rpartition("/")[0], [])
-        versions.append(folder)
-        while len(versions) > 2:
-            files.delete(versions.pop(0))
+        daily.forget(files, written, daily.publish(trends_of(*totals), f"{base}/trends", batch_id))
 
 
 def run_trends_stream(spark: SparkSession, source: str | DataFrame, out: str,
@@ -139,11 +89,11 @@ def run_trends_stream(spark: SparkSession, source: str | DataFrame, out: str,
 
 def read_trends(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out.rstrip('/')}/trends"
-    return (_read(spark, path, TRENDS, _newest(Files(spark), path))
+    return (daily.read(spark, path, TRENDS, daily.newest(Files(spark), path))
             .select("bucket_start", "rows", "errors", "p50_ms", "p95_ms", "p99_ms"))
 
 
 def read_level_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows per (minute, level) over all batches so far."""
     path = f"{out.rstrip('/')}/level_counts"
-    return _read(spark, path, LEVELS, _newest(Files(spark), path)).select("bucket_start", "log_level", "rows")
+    return daily.read(spark, path, LEVELS, daily.newest(Files(spark), path)).select("bucket_start", "log_level", "rows")
