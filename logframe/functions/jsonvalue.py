@@ -31,12 +31,25 @@ def as_object(v: Column) -> Column:
     return v.try_cast(OBJECT)
 
 
-def members(obj: Column, names: list[str]) -> Column:
+def text_of_member(text: Column, name: str) -> Column:
+    """The JSON text of an object's last member called ``name``, ignoring case."""
+    entries = F.filter(F.map_entries(F.from_json(text, "map<string,string>")), lambda e: F.lower(e["key"]) == name.lower())
+    return F.try_element_at(entries, F.lit(-1))["value"]
+
+
+def members(obj: Column, names: list[str], text: Column) -> Column:
     """The members of an object whose names, ignoring case, are in
     ``names``, as a map keyed by the lower-case name. Of members whose names
-    differ only in case, the last one wins. One pass over the object."""
+    differ only in case, the last one wins. One pass over the object.
+
+    A parsed object has its members in order of name. Only for one with such
+    names is the order taken from its JSON ``text``."""
     wanted = [n.lower() for n in names]
-    entries = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]).isin(wanted))
+    found = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]).isin(wanted))
+    distinct = F.size(F.array_distinct(F.transform(found, lambda e: F.lower(e["key"]))))
+    written = F.filter(F.json_object_keys(text), lambda k: F.lower(k).isin(wanted))
+    entries = F.when(F.size(found) == distinct, found).otherwise(F.coalesce(
+        F.transform(written, lambda k: F.struct(k.alias("key"), F.try_element_at(obj, k).alias("value"))), found))
     return F.aggregate(
         entries, F.create_map().cast(OBJECT),
         lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, _v: k != F.lower(e["key"])),
@@ -48,11 +61,6 @@ def get(found: Column, name: str) -> Column:
     return F.try_element_at(found, F.lit(name.lower()))
 
 
-def member(obj: Column, name: str) -> Column:
-    """The member whose name equals ``name`` ignoring case; NULL if absent."""
-    return get(members(obj, [name]), name)
-
-
 def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 

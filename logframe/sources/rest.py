@@ -53,19 +53,21 @@ def decode_rest(df: DataFrame, body: str = "body", received_at: str = "received_
     not decode, else 'validation failed' with the failed check in ``details``.
     ``levels`` renames level names before they are checked.
     """
-    v = J.parse(F.col(body).cast("string"))
+    text = F.col(body).cast("string")
+    v = J.parse(text)
     staged = df.withColumn("_v", v).withColumn("_root", J.as_object(F.col("_v")))
     root = F.col("_root")
     top_ok = F.col("_v").isNotNull() & (root.isNotNull() | F.is_variant_null(F.col("_v")))
     root_map = F.coalesce(root, F.create_map().cast(J.OBJECT))
     # Each object's members are looked up once, into a small map keyed by
     # lower-case name; every field below reads that map.
-    staged = staged.withColumn("_r", J.members(root_map, _ROOT_NAMES))
+    staged = staged.withColumn("_r", J.members(root_map, _ROOT_NAMES, text))
     r = F.col("_r")
     meta_ok, meta = J.obj(J.get(r, "metadata"))
     src_ok, src = J.obj(J.get(r, "source"))
     staged = staged.withColumns({"_meta_ok": meta_ok, "_src_ok": src_ok,
-                                 "_meta": J.members(meta, _META_NAMES), "_src": J.members(src, _SOURCE_NAMES)})
+                                 "_meta": J.members(meta, _META_NAMES, J.text_of_member(text, "metadata")),
+                                 "_src": J.members(src, _SOURCE_NAMES, J.text_of_member(text, "source"))})
     meta, src = F.col("_meta"), F.col("_src")
 
     checks = [top_ok, F.col("_meta_ok"), F.col("_src_ok")]

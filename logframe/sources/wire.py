@@ -71,7 +71,7 @@ def decode_wire(df: DataFrame, value: str = "value") -> DataFrame:
     root_map = F.coalesce(F.col("_root"), F.create_map().cast(J.OBJECT))
     # The message's members are looked up once, into a map keyed by
     # lower-case name; every column below reads that map.
-    staged = staged.withColumn("_r", J.members(root_map, EVENT_COLUMNS))
+    staged = staged.withColumn("_r", J.members(root_map, EVENT_COLUMNS, text))
     root_map = F.col("_r")
     checks = [F.col(value).isNotNull(), F.col("_single"), F.col("_root").isNotNull()]
     cols = {}

@@ -108,6 +108,17 @@ def test_decoder_leniency(spark):
     assert r["attrs"] == {}
 
 
+@pytest.mark.parametrize("text, message, service", [
+    ('{"message": "first", "Message": "last", "source": {"service": "s"}}', "last", "s"),
+    ('{"Message": "first", "message": "last", "source": {"SERVICE": "a", "service": "b", "Service": "c"}} {"message": 1', "last", "c"),
+    ('{"message": "1", "MESSAGE": "2", "message": "3", "Source": {"service": "old"}, "source": {"service": "b", "SERVICE": "new"}}', "3", "new"),
+    ('{"source": {"Service": "x", "service": "y", "extra": {"A": "1", "a": "2"}}, "message": "m"}', "m", "y"),
+])
+def test_last_of_names_that_differ_in_case_wins(spark, text, message, service):
+    r = one(spark, text)
+    assert (r["error"], r["message"], r["service"]) == (None, message, service)
+
+
 def test_no_metadata_gives_zero_values(spark):
     r = one(spark, body())
     assert r["error"] is None
