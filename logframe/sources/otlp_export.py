@@ -1,8 +1,10 @@
 """Stored events as OTLP log export requests in JSON form.
 
 Each event becomes the JSON text of one log record in Spark. Tasks then only
-join texts: every partition packs its records into as few bodies as their size
-allows, grouped by service within a body, and no row is shuffled.
+join texts: every partition packs its records into bodies of a moderate size,
+grouped by service within a body, and no row is shuffled. Writers and readers of
+columnar files hold hundreds or thousands of rows at once, so bodies stay far
+below the largest size that a receiver takes.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ _VALUE = "struct<stringValue:string,intValue:string,doubleValue:double>"
 #: Bytes of a body around its resources, and of a resource around its parts.
 _OPEN, _CLOSE = b'{"resourceLogs":[', b"]}"
 _SCOPE, _END = b',"scopeLogs":[{"logRecords":[', b"]}]}"
+#: Bytes of a body that holds several events.
+BODY_SIZE = 64 * 1024
+#: Writer option: bodies of one Parquet row group, which is what a reader holds at once.
+ROW_GROUP = {"parquet.block.row.count.limit": 256}
 
 
 def export_error() -> Column:
@@ -66,9 +72,10 @@ def log_records(logs: DataFrame, limit: int = MAX_HTTP_BODY) -> DataFrame:
             .withColumn("error", F.coalesce("error", F.when(size > limit, f"event is larger than {limit} bytes"))))
 
 
-def export_requests(records: DataFrame, limit: int = MAX_HTTP_BODY) -> DataFrame:
+def export_requests(records: DataFrame, limit: int = BODY_SIZE) -> DataFrame:
     """The exportable rows of :func:`log_records` as request bodies of at most
-    ``limit`` bytes: ``body`` and its number of ``records``."""
+    ``limit`` bytes: ``body`` and its number of ``records``. A larger event has a
+    body of its own."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         resources: dict[bytes, list[bytes]] = {}
         size = count = 0

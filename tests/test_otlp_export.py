@@ -76,3 +76,14 @@ def test_small_bodies_and_refused_rows(spark):
     refused = otlp_export.rejected_rows(records).collect()
     assert len(refused) == len(bad) and all(r.error for r in refused)
     assert otlp_export.export_requests(records.where("false")).count() == 0
+
+
+def test_bodies_stay_moderate_around_large_events(spark):
+    logs = spark.range(3000).select(*[
+        (F.when(F.col("id") == 7, F.repeat(F.lit("x"), 300_000)).otherwise(F.repeat(F.lit("y"), 500)) if f.name == "message"
+         else F.lit("s") if f.name == "service" else F.lit("INFO") if f.name == "log_level"
+         else F.lit("2026-10-01").cast("timestamp") if f.name == "timestamp" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LOG_SCHEMA]).fillna("").fillna(0)
+    bodies = otlp_export.export_requests(otlp_export.log_records(logs.coalesce(1))).collect()
+    assert sum(b.records for b in bodies) == 3000
+    assert [b.records for b in bodies if len(b.body) > otlp_export.BODY_SIZE] == [1]
