@@ -16,6 +16,9 @@ Plan per request row, with no shuffle anywhere:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +59,9 @@ def _decode_udf():
     cloudpickle.register_pickle_by_value(logframe)
 
     @F.arrow_udf(otlp_codec.DECODED_DDL)
-    def decode(bodies, routes):
-        return otlp_codec.decode_batch(bodies, routes)
+    def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for bodies, routes in batches:
+            yield from otlp_codec.decode_batch(bodies, routes)
 
     return decode
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 from google.protobuf import json_format
 
 from logframe.schema import GATEWAY_REQUESTS_SCHEMA
@@ -150,3 +151,12 @@ def test_a_record_of_very_many_attributes_maps_in_one_pass(spark):
     [e] = events(spark, rows)
     assert e["attrs"]["key-5"] == "last" and len(e["attrs"]) == 60_003
     assert time.time() - began < 60
+
+
+def test_many_requests_are_decoded_a_part_at_a_time():
+    bodies = [as_protobuf(request(record(f"door {i}"))) for i in range(50)]
+    parts = list(otlp_codec.decode_batch(pa.array([*bodies, None]), pa.array(["protobuf"] * 51), part_bytes=10 * len(bodies[0])))
+    assert max(map(len, parts)) <= 10
+    decoded = [r for part in parts for r in part.to_pylist()]
+    assert decoded.pop() is None
+    assert [r["resources"][0]["scopes"][0]["records"][0]["body"] for r in decoded] == [f"door {i}" for i in range(50)]
