@@ -116,7 +116,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
 
 def rejects_by_reason(outcomes: DataFrame) -> DataFrame:
     """Rejected requests per (protocol, error, detail)."""
-    return (outcomes.filter(F.col("result") == "error")
+    return (keep(outcomes, F.col("result") == "error")
             .groupBy("protocol", "error", "detail").agg(F.count(F.lit(1)).alias("requests")))
 
 

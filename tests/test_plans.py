@@ -35,3 +35,8 @@ def test_json_paths_have_no_python(spark, sf001):
 def test_registered_views(spark, sf001):
     assert "logs" in jobs.register_tables(spark, sf001)
     assert spark.sql("SELECT count(*) AS n FROM logs").first()["n"] == jobs.table(spark, sf001, "logs").count()
+
+
+def test_each_request_is_judged_once_to_count_rejects(spark, sf001):
+    text = plan(jobs.rejects_by_reason(spark, sf001))
+    assert text.count("ArrowEvalPython [") == 1
