@@ -119,8 +119,9 @@ def with_records(decoded: DataFrame, decodable_only: bool = True) -> DataFrame:
 
 def flatten_otlp(decoded: DataFrame) -> DataFrame:
     """One row per log record of every decodable request."""
-    recs = with_records(decoded).select(
-        "request_key", "received_at", F.posexplode("records").alias("record_index", "r"))
+    ok = keep(decoded.select("request_key", "received_at", "otlp"), F.col("otlp.ok"))
+    # exploded as an expression: for a column, Spark first filters by its size, which builds all records twice
+    recs = ok.select("request_key", "received_at", F.posexplode(_record_array(F.col("otlp"))).alias("record_index", "r"))
     return recs.select(
         "request_key",
         F.col("r.resource_index").cast("int").alias("resource_index"),

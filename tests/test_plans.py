@@ -40,3 +40,8 @@ def test_registered_views(spark, sf001):
 def test_each_request_is_judged_once_to_count_rejects(spark, sf001):
     text = plan(jobs.rejects_by_reason(spark, sf001))
     assert text.count("ArrowEvalPython [") == 1
+
+
+def test_records_are_built_once_to_flatten_requests(spark, sf001):
+    text = plan(jobs.flatten_otlp(spark, sf001))
+    assert "Filter (size(" not in text
