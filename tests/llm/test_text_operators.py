@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logframe import session
-from logframe.llm import (byte_bpe, decontaminate, graph, lattice, repeats, simhash, suffixes, texts, token_files,
+from logframe.llm import (byte_bpe, decontaminate, graph, lattice, queries, repeats, simhash, suffixes, texts, token_files,
                           toxicity)
 from tests.llm.conftest import prose
 
@@ -159,6 +160,22 @@ def test_strings_in_many_surroundings_are_searched_in_small_groups(spark, monkey
     assert max(most) <= 4000 // 390
 
 
+def test_remaining_texts_are_returned_and_short_strings_searched(spark, tmp_path, monkeypatch):
+    search, longest = repeats._search, []
+
+    def watched(rows, length):
+        longest.append(rows.agg(F.max(F.length("string"))).first()[0] or 0)
+        return search(rows, length)
+
+    monkeypatch.setattr(repeats, "_search", watched)
+    shared = prose(300, 200)[:700]
+    docs = [(i, f"{prose(i, 60)}{i}{shared}{i}{prose(i + 100, 60)}") for i in range(5)] + [(5, None), (6, "short")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in queries.repeated_strings_removed(spark, str(tmp_path)).collect()}
+    assert got == {i: text and text.replace(shared, "") for i, text in docs}
+    assert 0 < max(longest) < 200
+
+
 def test_long_unique_texts_stay_whole(spark):
     parts = [random.Random(i).randbytes(n // 2).hex() for i, n in enumerate([2**21 - 250, 500, 2**21 + 5000])]
     text = f"{parts[0]}<{parts[1]}>{parts[2]}"
