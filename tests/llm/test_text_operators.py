@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ def test_token_files_hold_what_the_tokenizer_says(spark, odd_docs):
         start += len(ids)
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    encoder, strings = token_files.WordEncoder(texts.tokenizer_file(WORD_BPE)), []
+    plain = encoder._tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, some, **options):
+            strings.extend(some)
+            return plain.encode_batch_fast(some, **options)
+
+    encoder._tokenizer = Counting()
+    letters = ["".join(x) for x in itertools.product("abcdefghijkl", repeat=3)]
+    batch = ["", " ".join(letters), "Abc, ABC! abc's", "\u0130stanbul \u00e9t\u00e9 e\u0301t\u00e9 x9y"]
+    ids, ends = encoder.encode(pa.array(batch))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [plain.encode(t, add_special_tokens=False).ids for t in batch]
+    assert len(strings) < len(letters) / 4
+
+
 def test_an_empty_token_file_reads_as_empty(spark, no_docs):
     path = session.work_path(spark, "tokens")
     token_files.write(no_docs, path, texts.tokenizer_file(WORD_BPE))
