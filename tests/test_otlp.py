@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from google.protobuf import json_format
+from pyspark.sql import functions as F
 
 from logframe.schema import GATEWAY_REQUESTS_SCHEMA
 from logframe.session import prepare
@@ -160,3 +162,14 @@ def test_many_requests_are_decoded_a_part_at_a_time():
     decoded = [r for part in parts for r in part.to_pylist()]
     assert decoded.pop() is None
     assert [r["resources"][0]["scopes"][0]["records"][0]["body"] for r in decoded] == [f"door {i}" for i in range(50)]
+
+
+def test_python_workers_get_large_bodies_a_few_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            yield pa.array([bodies.nbytes] * len(bodies), type=pa.int64())
+
+    bodies = prepare(spark).range(0, 60, 1, 1).select(F.repeat(F.lit("x"), F.lit(300_000) + F.col("id").cast("int")).cast("binary").alias("body"))
+    sizes = [r[0] for r in bodies.select(batch_bytes("body")).collect()]
+    assert len(sizes) == 60 and max(sizes) < 2_000_000
